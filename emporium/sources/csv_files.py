@@ -35,10 +35,12 @@ def read_text_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return df.toDF(*[c.lstrip(_BOM) for c in df.columns])
 
 
-def split_typed(text: DataFrame, schema: T.StructType, file_col: str = "source_file") -> tuple[DataFrame, DataFrame]:
+def split_typed(text: DataFrame, schema: T.StructType, file_col: str = "source_file",
+                required: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(good rows typed by ``schema``, malformed rows as text with their source file).
 
-    Columns are bound by name; a declared column the files lack is read as null.
+    Columns are bound by name; a declared column the files lack is read as null. A row is
+    malformed when a non-empty field does not cast or a ``required`` field is empty.
     """
     present = set(text.columns)
     src = text.withColumn(file_col, F.input_file_name())
@@ -47,6 +49,7 @@ def split_typed(text: DataFrame, schema: T.StructType, file_col: str = "source_f
              for f in schema.fields}
     failures = [raw[f.name].isNotNull() & typed[f.name].isNull() for f in schema.fields
                 if not isinstance(f.dataType, T.StringType)]
+    failures += [raw[name].isNull() for name in required]
     bad = reduce(lambda a, b: a | b, failures) if failures else F.lit(False)
     flagged = src.select(*[typed[f.name].alias(f.name) for f in schema.fields],
                          *[raw[f.name].alias(f"_raw_{f.name}") for f in schema.fields],
