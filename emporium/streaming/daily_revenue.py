@@ -4,11 +4,11 @@ Design, for a stream that replays, repeats and delivers late rows:
 
 * Each micro-batch joins its units to the static order headers (units of unknown orders drop,
   non-sales statuses drop) and de-duplicates them by (order_id, order_item_id).
-* A *unit ledger* (Parquet, partitioned by order_date) holds every unit counted so far. New
-  units are those absent from the ledger partitions of the batch's dates (the semi-join on the
-  partition column lets Spark prune to those dates); they are appended.
-* For every date the batch touched, the day's orders, units and revenue are recomputed from the
-  ledger and appended to a result log tagged with the batch id. The current result keeps the
+* A *unit ledger* (Parquet, partitioned by purchase month) holds every unit counted so far.
+  New units are those absent from the ledger partitions of the batch's months (the semi-join on
+  the partition column lets Spark prune to those months); they are appended.
+* For every month the batch touched, each day's orders, units and revenue are recomputed from
+  the ledger and appended to a result log tagged with the batch id. The current result keeps the
   newest entry of each date.
 
 The stream checkpoint records which files were processed. If a batch is replayed after a stop,
@@ -35,7 +35,9 @@ def _ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
 def sales_units(units: DataFrame, headers: DataFrame) -> DataFrame:
     """Distinct units of known sales orders with the order's purchase date."""
     orders = headers_once(headers).where(is_sale(F.col("order_status"))).select(
-        "order_id", F.to_date("order_purchase_timestamp").alias("order_date"))
+        "order_id",
+        F.to_date("order_purchase_timestamp").alias("order_date"),
+        F.date_format("order_purchase_timestamp", "yyyy-MM").alias("order_month"))
     return units.select("order_id", "order_item_id", "price", "freight_value") \
         .dropDuplicates(["order_id", "order_item_id"]).join(orders, "order_id")
 
@@ -54,15 +56,15 @@ def process_batch(batch: DataFrame, batch_id: int, headers: DataFrame, ledger_pa
     spark = batch.sparkSession
     fresh = sales_units(batch, headers).persist()
     try:
-        dates = fresh.select("order_date").distinct()
+        months = fresh.select("order_month").distinct()
         ledger = _ledger(spark, ledger_path)
         if ledger is not None:
-            seen = ledger.join(F.broadcast(dates), "order_date", "left_semi")
+            seen = ledger.join(F.broadcast(months), "order_month", "left_semi")
             new_units = fresh.join(seen.select("order_id", "order_item_id"), ["order_id", "order_item_id"], "left_anti")
         else:
             new_units = fresh
-        new_units.write.mode("append").partitionBy("order_date").parquet(ledger_path)
-        touched = spark.read.parquet(ledger_path).join(F.broadcast(dates), "order_date", "left_semi")
+        new_units.write.mode("append").partitionBy("order_month").parquet(ledger_path)
+        touched = spark.read.parquet(ledger_path).join(F.broadcast(months), "order_month", "left_semi")
         day_totals(touched).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("append").parquet(result_path)
     finally:

@@ -29,9 +29,11 @@ CHECKED = sorted(n for n in ORACLE_SQL if n in JOBS)
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_matches_reference_sql(spark, sf001, name):
-    result = JOBS[name](spark, sf001)
-    expected = duck(sf001).execute(ORACLE_SQL[name])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_dir, folder, name):
+    root = str(data_dir / folder)
+    result = JOBS[name](spark, root)
+    expected = duck(root).execute(ORACLE_SQL[name])
     assert [c.lower() for c in result.columns] == [d[0].lower() for d in expected.description]
     ok, why = same_rows(result.collect(), expected.fetchall())
     assert ok, why
