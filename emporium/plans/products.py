@@ -154,7 +154,9 @@ def copurchase_recommendations(sales: DataFrame, k: int = 5, min_support: int =
     aggregate, the pairs are mirrored, and a per-product top-k keeps at most ``k`` rows per
     product per task before the final shuffle.
     """
-    baskets = sales.select("order_id", "product_id").dropDuplicates(["order_id", "product_id"])
+    # Baskets feed five branches of the plan; a reliable checkpoint in the shared checkpoint
+    # folder computes them once, cuts the lineage, and keeps their order_id partitioning.
+    baskets = sales.select("order_id", "product_id").dropDuplicates(["order_id", "product_id"]).checkpoint()
     n_baskets = baskets.select("order_id").distinct().count()
     product_counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = product_counts.where(F.col("n") >= min_support).select("product_id")
