@@ -28,7 +28,11 @@ def _collapse_units(units: DataFrame) -> DataFrame:
     return distinct_units.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("quantity"))
 
 
-def _order_header_columns(headers: DataFrame) -> DataFrame:
+def _order_header_columns(headers: DataFrame, sales_only: bool = False) -> DataFrame:
+    if sales_only:
+        # Repeated header rows are copies, so filtering before de-duplication keeps the same orders
+        # and lets the status predicate reach the Parquet scan.
+        headers = headers.where(is_sale(F.col("order_status")))
     return headers_once(headers).select(
         "order_id",
         "customer_id",
@@ -40,15 +44,17 @@ def _order_header_columns(headers: DataFrame) -> DataFrame:
     )
 
 
-def order_lines(units: DataFrame, headers: DataFrame, keep_purchase_timestamp: bool = False) -> DataFrame:
+def order_lines(units: DataFrame, headers: DataFrame, keep_purchase_timestamp: bool = False,
+                sales_only: bool = False) -> DataFrame:
     """Every sold unit counted once, grouped into order lines with the order's attributes.
 
     One row per distinct (order_id, product_id, seller_id, price, freight_value) of units whose
     order exists; ``quantity`` is its number of distinct units and ``revenue`` is
     ``(price + freight_value) * quantity``. Delivery measures are whole days and null while
-    undelivered; a negative delay means early. There is no calendar bound and every status is kept.
+    undelivered; a negative delay means early. There is no calendar bound and every status is kept,
+    unless ``sales_only`` keeps only sales orders (neither canceled nor unavailable).
     """
-    lines = _collapse_units(units).join(_order_header_columns(headers), "order_id")
+    lines = _collapse_units(units).join(_order_header_columns(headers, sales_only), "order_id")
     cols = [
         *LINE_KEY,
         F.col("quantity").cast("bigint").alias("quantity"),
@@ -71,6 +77,11 @@ def sales_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_sale(F.col("order_status")))
 
 
+def sales_lines_of(units: DataFrame, headers: DataFrame) -> DataFrame:
+    """Sales lines straight from the raw extracts, with the status filter applied at the scan."""
+    return order_lines(units, headers, sales_only=True)
+
+
 def order_rollup(units: DataFrame, headers: DataFrame, buyers: DataFrame,
                  keep_purchase_timestamp: bool = False) -> DataFrame:
     """One row per sales order with its units, value, freight, delivery measures and buyer.
@@ -78,7 +89,7 @@ def order_rollup(units: DataFrame, headers: DataFrame, buyers: DataFrame,
     The lines arrive clustered by ``order_id``, so summing them per order needs no shuffle; only
     the buyer lookup shuffles, by ``customer_id``. ``late`` is null while undelivered.
     """
-    lines = sales_lines(order_lines(units, headers, keep_purchase_timestamp=True))
+    lines = order_lines(units, headers, keep_purchase_timestamp=True, sales_only=True)
     per_order = lines.groupBy("order_id").agg(
         F.first("customer_id").alias("customer_id"),
         F.first("order_purchase_timestamp").alias("order_purchase_timestamp"),
@@ -131,7 +142,14 @@ def fact_order_items(units: DataFrame, headers: DataFrame,
     window runs on lines already clustered by ``order_id`` and groups at most one order's rows.
     ``order_item_key`` is an MD5 of the row's key, equal on every rebuild of the same input.
     """
-    lines = order_lines(units, headers)
+    # Header copies are identical, so the calendar bounds can filter the raw headers before
+    # de-duplication, where they reach the Parquet scan as timestamp ranges.
+    lo = F.to_timestamp(F.lit(start)).cast("timestamp_ntz")
+    hi = F.date_add(F.to_date(F.lit(end)), 1).cast("timestamp_ntz")
+    bounded = headers.where(
+        (F.col("order_purchase_timestamp") >= lo) & (F.col("order_purchase_timestamp") < hi)
+        & (F.col("order_delivered_customer_date") >= lo) & (F.col("order_delivered_customer_date") < hi))
+    lines = order_lines(units, bounded)
     in_calendar = (
         F.col("order_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
         & F.col("delivery_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))

@@ -160,5 +160,5 @@ def predict_review_score_job(spark: SparkSession, root: str) -> DataFrame:
 def predict_delivery_delay_job(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     rollup = L.order_rollup(raw.order_units, raw.order_headers, raw.buyers)
-    sales = L.sales_lines(L.order_lines(raw.order_units, raw.order_headers))
+    sales = L.sales_lines_of(raw.order_units, raw.order_headers)
     return predict_delivery_delay(rollup, sales, raw.merchants, report={})

@@ -187,7 +187,7 @@ def copurchase_recommendations(sales: DataFrame, k: int = 5, min_support: int =
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
-    return L.sales_lines(L.order_lines(raw.order_units, raw.order_headers))
+    return L.sales_lines_of(raw.order_units, raw.order_headers)
 
 
 def _cat_job(fn):

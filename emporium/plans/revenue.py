@@ -157,7 +157,7 @@ def weekly_revenue_forecast(sales: DataFrame, horizon: int = 8, holdout: int = 8
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
-    return L.sales_lines(L.order_lines(raw.order_units, raw.order_headers))
+    return L.sales_lines_of(raw.order_units, raw.order_headers)
 
 
 def _rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -113,7 +113,7 @@ def top_sellers_by_city(sales: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
-    return L.sales_lines(L.order_lines(raw.order_units, raw.order_headers))
+    return L.sales_lines_of(raw.order_units, raw.order_headers)
 
 
 def top_sellers_job(spark: SparkSession, root: str) -> DataFrame:
