@@ -1,24 +1,99 @@
 """Quantile cuts and bucket scoring.
 
-``exact_cuts`` uses Spark's exact ``percentile`` (linear interpolation between neighbouring
-values). It is partially aggregated: each map task keeps a value -> count map, so memory grows with
-the number of *distinct* values, not rows. ``approx_cuts`` uses ``percentile_approx`` with a fixed
-sketch size for measures with very many distinct values. Cuts are a handful of numbers and come
-back to the driver as literals; a bucket is then ``1 + number of cuts strictly below the value``.
+``exact_cuts`` computes exact percentiles with linear interpolation between neighbouring values
+(position ``(n - 1) * p`` in sorted order) without gathering the values in one place:
+
+1. equal values are collapsed with a partial aggregate into (value, count);
+2. if at most ``limit`` distinct values remain, those pairs (bounded by ``limit``) are brought to
+   the driver and the order statistics are read off directly;
+3. otherwise the distinct values are cut into ``limit`` range buckets at approximate quantiles, a
+   histogram of bucket counts is aggregated on the cluster, and only the buckets holding the
+   wanted ranks are narrowed further, recursively, until they hold at most ``limit`` values.
+
+No task and no driver call ever handles more than ``limit`` distinct values, whatever the size
+or skew of the data. ``approx_cuts`` is the one-pass sketch (``percentile_approx``) for cases
+where a rank error is acceptable. A bucket score is then ``1 + number of cuts strictly below``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_LIMIT = 4096
+
+
+def _interpolate(h: float, lo_val: float, hi_val: float) -> float:
+    return lo_val + (h - math.floor(h)) * (hi_val - lo_val)
+
+
+def _read_off(pairs: list[tuple[float, int]], ranks: list[int]) -> dict[int, float]:
+    pairs = sorted(pairs)
+    out, seen, i = {}, 0, 0
+    for rank in sorted(set(ranks)):
+        while seen + pairs[i][1] <= rank:
+            seen += pairs[i][1]
+            i += 1
+        out[rank] = pairs[i][0]
+    return out
+
+
+def _histogram(counts: DataFrame, bounds: list[float]) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+    edges = F.array(*[F.lit(float(b)) for b in bounds])
+    bucketed = counts.withColumn("b", F.size(F.filter(edges, lambda e: e < F.col("v"))))
+    hist = bucketed.groupBy("b").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("d")).collect()
+    return bucketed, sorted((r["b"], int(r["rows"]), int(r["d"])) for r in hist)
+
+
+def _order_statistics(counts: DataFrame, ranks: list[int], limit: int, distinct: int | None = None) -> dict[int, float]:
+    """Values at 0-based sorted positions ``ranks`` of a (v, n) frame of distinct values and counts."""
+    distinct = counts.count() if distinct is None else distinct
+    if distinct <= limit:
+        return _read_off([(r["v"], int(r["n"])) for r in counts.collect()], ranks)
+    probs = [j / limit for j in range(1, limit)]
+    row = counts.agg(F.percentile_approx("v", probs, 10 * limit).alias("c")).first()
+    bucketed, hist = _histogram(counts, sorted(set(row["c"])))
+    if any(d == distinct for _, _, d in hist):
+        # The sketch did not split these values; bisect their range, which always does.
+        mm = counts.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+        bucketed, hist = _histogram(counts, [(mm["lo"] + mm["hi"]) / 2.0])
+    out: dict[int, float] = {}
+    start = 0
+    for b, rows, d in hist:
+        local = [r - start for r in ranks if start <= r < start + rows]
+        if local:
+            inner = bucketed.where(F.col("b") == b).select("v", "n")
+            for rank, value in _order_statistics(inner, local, limit, d).items():
+                out[start + rank] = value
+        start += rows
+    return out
+
 
-def exact_cuts(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float]]:
+def exact_cuts(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+               limit: int = _LIMIT) -> dict[str, list[float]]:
     """Exact interpolated percentiles of each column at ``probs``; empty lists for empty input."""
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), list(probs)).alias(c) for c in cols]).first()
-    return {c: list(row[c]) if row is not None and row[c] is not None else [] for c in cols}
+    out: dict[str, list[float]] = {}
+    for c in cols:
+        counts = df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull()) \
+            .groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+        total_row = counts.agg(F.sum("n").alias("t")).first()
+        total = int(total_row["t"] or 0) if total_row is not None else 0
+        if total == 0:
+            out[c] = []
+            continue
+        positions = [(total - 1) * p for p in probs]
+        ranks = sorted({int(math.floor(h)) for h in positions} | {min(int(math.ceil(h)), total - 1) for h in positions})
+        counts = counts.persist()
+        try:
+            stats = _order_statistics(counts, ranks, limit)
+        finally:
+            counts.unpersist()
+        out[c] = [_interpolate(h, stats[int(math.floor(h))], stats[min(int(math.ceil(h)), total - 1)])
+                  for h in positions]
+    return out
 
 
 def approx_cuts(df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10000) -> DataFrame:

@@ -141,3 +141,14 @@ def test_dim_date_calendar(spark):
     assert (first.date_key, first.day_name, first.week_number, first.year, first.day_of_week) == (20160101, "Friday", 53, 2016, 6)
     assert first.weekend_flag is False and first.is_weekday is True and first.is_holiday is False
     assert dim_date(spark, "2018-01-02", "2018-01-01").count() == 0
+
+
+def test_exact_cuts_narrow_recursively_and_match_numpy(spark):
+    np = pytest.importorskip("numpy")
+    rnd = random.Random(11)
+    hot = [1.0] * 1500  # one value holding a third of the rows
+    vals = hot + [rnd.random() * 100 for _ in range(1500)] + [rnd.gauss(0, 1) for _ in range(1500)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    probs = [0.0, 0.2, 0.25, 0.4, 0.5, 0.75, 0.8, 1.0]
+    got = exact_cuts(df, ["x"], probs, limit=31)["x"]
+    assert got == pytest.approx(list(np.quantile(vals, probs)), abs=1e-12)
