@@ -78,11 +78,11 @@ def days_to_second_purchase(rollup: DataFrame) -> DataFrame:
     """Mean and median whole days from a person's first to second sales order."""
     gaps = first_two_orders(rollup).where(F.col("second_date").isNotNull()) \
         .select(F.datediff("second_date", "first_date").alias("gap"))
+    median = exact_cuts(gaps, ["gap"], (0.5,))["gap"]
     return gaps.agg(
         F.count(F.lit(1)).cast("bigint").alias("customers_with_second"),
         F.avg(F.col("gap").cast("double")).alias("avg_days"),
-        F.median(F.col("gap").cast("double")).cast("double").alias("median_days"),
-    )
+    ).withColumn("median_days", F.lit(median[0] if median else None).cast("double"))
 
 
 def customer_lifetime_value(rollup: DataFrame) -> DataFrame:

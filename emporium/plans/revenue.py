@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from emporium.functions.dates import week_start
 from emporium.functions.text import ratio
 from emporium.operators import lines as L
+from emporium.operators.quantiles import exact_cuts
 from emporium.operators.ranking import rank_bounded
 from emporium.sources.tables import RawTables
 
@@ -53,11 +54,12 @@ def revenue_seasonality(sales: DataFrame) -> DataFrame:
 
 def average_order_value(rollup: DataFrame) -> DataFrame:
     """Sales orders, their revenue, mean and median order value."""
+    median = exact_cuts(rollup, ["revenue"], (0.5,))["revenue"]
     return rollup.agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.sum("revenue").cast(_DEC).alias("revenue"),
-        F.median(F.col("revenue").cast("double")).cast("double").alias("median_order_value"),
-    ).select("orders", "revenue", ratio(F.col("revenue"), F.col("orders")).alias("aov"), "median_order_value")
+    ).select("orders", "revenue", ratio(F.col("revenue"), F.col("orders")).alias("aov"),
+             F.lit(median[0] if median else None).cast("double").alias("median_order_value"))
 
 
 def revenue_rollup(rollup: DataFrame) -> DataFrame:
