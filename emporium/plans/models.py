@@ -1,7 +1,8 @@
 """Predictive models on the order rollup, trained on earlier orders and tested on later ones.
 
-* ``predict_review_score``: multinomial logistic regression of an order's review score from its
-  delivery days, delay, revenue, freight and units.
+* ``predict_review_score``: a random forest classifying an order's review score from its
+  delivery days, delay, revenue, freight and units; trees capture the step from on-time to late
+  deliveries that a linear model smooths over.
 * ``predict_delivery_delay``: linear regression of the delivery delay from what is known at
   purchase: promised days, customer state, the state of the order's main seller, purchase
   month, freight and units. Delivery, carrier and review data are not used.
@@ -15,8 +16,8 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,10 +56,8 @@ def review_score_data(rollup: DataFrame, reviews: DataFrame) -> DataFrame:
 def fit_review_score(train: DataFrame):
     """Fit the review-score pipeline on training orders."""
     stages = [
-        VectorAssembler(inputCols=list(REVIEW_FEATURES), outputCol="raw", handleInvalid="skip"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label_d", family="multinomial",
-                           maxIter=100, regParam=0.0),
+        VectorAssembler(inputCols=list(REVIEW_FEATURES), outputCol="features", handleInvalid="skip"),
+        RandomForestClassifier(featuresCol="features", labelCol="label_d", numTrees=60, maxDepth=4, seed=7),
     ]
     return Pipeline(stages=stages).fit(train.withColumn("label_d", F.col("label").cast("double")))
 
