@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from emporium.functions.dates import CALENDAR_END, CALENDAR_START, dim_date
 from emporium.operators import lines as L
 from emporium.sources import sinks
-from emporium.sources.landing import require_tables
+from emporium.sources.csv_files import read_text_csv, split_typed
+from emporium.sources.landing import TABLE_TOKENS, landing_file_routing, require_tables, routed_paths
 from emporium.sources.schemas import RAW_SCHEMAS, WAREHOUSE_INPUTS
 from emporium.sources.tables import RawTables, buyers_once, headers_once, read_table
 
@@ -70,38 +71,52 @@ def build_star(spark: SparkSession, raw: RawTables, start: str = CALENDAR_START,
     }
 
 
-def _read_raw_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
-    schema = RAW_SCHEMAS[name]
-    text = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"') \
-        .schema(", ".join(f"`{f.name}` string" for f in schema.fields)).csv(f"{root.rstrip('/')}/{name}")
-    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+def _read_landing(spark: SparkSession, landing_root: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Route the landing folder's CSV files to tables and read each with its declared schema.
+
+    Returns the typed tables and the malformed rows of all of them (text, with table and file).
+    """
+    paths = routed_paths(landing_file_routing(spark, landing_root, TABLE_TOKENS))
+    frames, rejects = {}, []
+    for name in WAREHOUSE_INPUTS:
+        good, bad = split_typed(read_text_csv(spark, paths[name]), RAW_SCHEMAS[name])
+        frames[name] = good
+        rejects.append(bad.select(F.lit(name).alias("table_name"), "source_file",
+                                  F.to_json(F.struct(*[c for c in bad.columns if c != "source_file"])).alias("row")))
+    quarantine = rejects[0]
+    for r in rejects[1:]:
+        quarantine = quarantine.unionByName(r)
+    return frames, quarantine
 
 
 def refresh_warehouse(spark: SparkSession, raw_root: str, out_root: str, raw_format: str = "parquet",
                       start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """Rebuild and publish the star schema; return (table_name, row_count) of the six tables.
 
-    ``raw_format`` is ``parquet`` (one dataset per table, ``<name>.parquet``) or ``csv`` (one folder
-    of header CSV files per table). The six tables become visible to readers together, once the
-    completion marker is written.
+    ``raw_format`` is ``parquet`` (one dataset per table, ``<name>.parquet``) or ``landing``: a
+    folder of raw header CSV files at any depth, routed to tables by the token in their names
+    (``shop_orderunits_dataset.csv``) and read with declared schemas bound by header name;
+    malformed rows are published with the run as ``quarantine``. The six tables become visible to
+    readers together, once the completion marker is written.
     """
+    extra: dict[str, DataFrame] = {}
     if raw_format == "parquet":
-        raw = RawTables(spark, raw_root)
         frames = {name: read_table(spark, raw_root, name) for name in WAREHOUSE_INPUTS}
-    elif raw_format == "csv":
-        frames = {name: _read_raw_csv(spark, raw_root, name) for name in WAREHOUSE_INPUTS}
-        raw = _FrameTables(frames)
+    elif raw_format == "landing":
+        frames, extra["quarantine"] = _read_landing(spark, raw_root)
     else:
         raise ValueError(f"unsupported raw format {raw_format!r}")
     require_tables(frames)
-    star = build_star(spark, raw, start, end)
+    star = build_star(spark, _FrameTables(frames), start, end)
+    # Exact repeated rows are copies and collapse; a key that still repeats has conflicting rows,
+    # which would multiply fact rows in every join, so the rebuild stops before publishing.
     check_unique_keys({
-        "product_dim": (star["product_dim"], "product_id"),
-        "customers_dim": (star["customers_dim"], "customer_id"),
-        "sellers_dim": (star["sellers_dim"], "seller_id"),
-        "orders_dim": (star["orders_dim"], "order_id"),
+        "product_dim": (frames["products"], "product_id"),
+        "customers_dim": (frames["buyers"], "customer_id"),
+        "sellers_dim": (frames["merchants"], "seller_id"),
+        "orders_dim": (frames["order_headers"], "order_id"),
     })
-    _, counts = sinks.publish(spark, out_root, star)
+    _, counts = sinks.publish(spark, out_root, {**star, **extra})
     return sinks.row_counts_frame(spark, [(t, counts[t]) for t in STAR_TABLES])
 
 

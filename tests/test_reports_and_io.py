@@ -181,3 +181,23 @@ def test_landing_ingest_dedupes_and_quarantines(spark):
     assert sorted(r.order_id for r in orders.collect()) == ["o1", "o2"]
     assert [f.dataType for f in orders.schema.fields] == [f.dataType for f in ORDER_HEADERS.fields]
     assert landing_ingest.quarantined_rows(spark, state).count() == 2
+
+
+def test_refresh_rejects_conflicting_keys_and_publishes_six_tables(spark, sf0001):
+    from emporium.plans import warehouse
+    from emporium.sources.tables import read_table
+
+    out = tempfile.mkdtemp(prefix="emporium-star-")
+    counts = {r.table_name: r.row_count for r in warehouse.refresh_warehouse(spark, sf0001, out).collect()}
+    assert set(counts) == set(warehouse.STAR_TABLES) and counts["date_dim"] == 1096
+    star = warehouse.read_star(spark, out)
+    assert star["facttable"].count() == counts["facttable"]
+    again = {r.table_name: r.row_count for r in warehouse.refresh_warehouse(spark, sf0001, out).collect()}
+    assert again == counts
+    keys = {r.order_item_key for r in warehouse.read_star(spark, out)["facttable"].collect()}
+    assert keys == {r.order_item_key for r in star["facttable"].collect()}
+    # Two different rows under one seller_id: made up to break the key promise.
+    merchants = read_table(spark, sf0001, "merchants")
+    clash = merchants.limit(1).withColumn("seller_city", F.lit("elsewhere"))
+    with pytest.raises(ValueError, match="sellers_dim"):
+        warehouse.check_unique_keys({"sellers_dim": (merchants.unionByName(clash), "seller_id")})
