@@ -158,8 +158,21 @@ def dim_order_job(spark: SparkSession, root: str) -> DataFrame:
     return dim_order(RawTables(spark, root).order_headers)
 
 
+def calendar_years(headers: DataFrame) -> tuple[str, str] | None:
+    """First and last day of the whole years spanned by purchases and deliveries (two dates)."""
+    row = headers.agg(
+        F.least(F.min("order_purchase_timestamp"), F.min("order_delivered_customer_date")).alias("a"),
+        F.greatest(F.max("order_purchase_timestamp"), F.max("order_delivered_customer_date")).alias("b"),
+    ).first()
+    if row is None or row["a"] is None:
+        return None
+    return f"{row['a'].year}-01-01", f"{row['b'].year}-12-31"
+
+
 def dim_date_job(spark: SparkSession, root: str) -> DataFrame:
-    return dim_date(spark)
+    """Calendar over the whole years the order data spans, from purchases to deliveries."""
+    span = calendar_years(RawTables(spark, root).order_headers)
+    return dim_date(spark, *span) if span else dim_date(spark, "2000-01-02", "2000-01-01")
 
 
 def fact_order_items_job(spark: SparkSession, root: str) -> DataFrame:
