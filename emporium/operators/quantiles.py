@@ -6,8 +6,8 @@
 1. equal values are collapsed with a partial aggregate into (value, count);
 2. if at most ``limit`` distinct values remain, those pairs (bounded by ``limit``) are brought to
    the driver and the order statistics are read off directly;
-3. otherwise the distinct values are cut into ``limit`` range buckets at approximate quantiles, a
-   histogram of bucket counts is aggregated on the cluster, and only the buckets holding the
+3. otherwise the distinct values are cut into ``buckets`` range buckets at approximate quantiles,
+   a histogram of bucket counts is aggregated on the cluster, and only the buckets holding the
    wanted ranks are narrowed further, recursively, until they hold at most ``limit`` values.
 
 No task and no driver call ever handles more than ``limit`` distinct values, whatever the size
@@ -23,7 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LIMIT = 4096
+# Most (value, count) pairs ever brought to the driver at once, and range buckets per split.
+_LIMIT = 50_000
+_BUCKETS = 1024
 
 
 def _interpolate(h: float, lo_val: float, hi_val: float) -> float:
@@ -48,13 +50,13 @@ def _histogram(counts: DataFrame, bounds: list[float]) -> tuple[DataFrame, list[
     return bucketed, sorted((r["b"], int(r["rows"]), int(r["d"])) for r in hist)
 
 
-def _order_statistics(counts: DataFrame, ranks: list[int], limit: int, distinct: int | None = None) -> dict[int, float]:
-    """Values at 0-based sorted positions ``ranks`` of a (v, n) frame of distinct values and counts."""
-    distinct = counts.count() if distinct is None else distinct
+def _order_statistics(counts: DataFrame, ranks: list[int], limit: int, buckets: int,
+                      distinct: int) -> dict[int, float]:
+    """Values at 0-based sorted positions ``ranks`` of a (v, n) frame of ``distinct`` values and counts."""
     if distinct <= limit:
         return _read_off([(r["v"], int(r["n"])) for r in counts.collect()], ranks)
-    probs = [j / limit for j in range(1, limit)]
-    row = counts.agg(F.percentile_approx("v", probs, 10 * limit).alias("c")).first()
+    probs = [j / buckets for j in range(1, buckets)]
+    row = counts.agg(F.percentile_approx("v", probs, 10 * buckets).alias("c")).first()
     bucketed, hist = _histogram(counts, sorted(set(row["c"])))
     if any(d == distinct for _, _, d in hist):
         # The sketch did not split these values; bisect their range, which always does.
@@ -66,34 +68,41 @@ def _order_statistics(counts: DataFrame, ranks: list[int], limit: int, distinct:
         local = [r - start for r in ranks if start <= r < start + rows]
         if local:
             inner = bucketed.where(F.col("b") == b).select("v", "n")
-            for rank, value in _order_statistics(inner, local, limit, d).items():
+            for rank, value in _order_statistics(inner, local, limit, buckets, d).items():
                 out[start + rank] = value
         start += rows
     return out
 
 
 def exact_cuts(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-               limit: int = _LIMIT) -> dict[str, list[float]]:
-    """Exact interpolated percentiles of each column at ``probs``; empty lists for empty input."""
-    out: dict[str, list[float]] = {}
-    for c in cols:
-        counts = df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull()) \
-            .groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-        total_row = counts.agg(F.sum("n").alias("t")).first()
-        total = int(total_row["t"] or 0) if total_row is not None else 0
-        if total == 0:
-            out[c] = []
-            continue
-        positions = [(total - 1) * p for p in probs]
-        ranks = sorted({int(math.floor(h)) for h in positions} | {min(int(math.ceil(h)), total - 1) for h in positions})
-        counts = counts.persist()
-        try:
-            stats = _order_statistics(counts, ranks, limit)
-        finally:
-            counts.unpersist()
-        out[c] = [_interpolate(h, stats[int(math.floor(h))], stats[min(int(math.ceil(h)), total - 1)])
-                  for h in positions]
-    return out
+               limit: int = _LIMIT, buckets: int = _BUCKETS) -> dict[str, list[float]]:
+    """Exact interpolated percentiles of each column at ``probs``; empty lists for empty input.
+
+    All columns are collapsed to (measure, value, count) in one pass over ``df``.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("m"), F.col(c).cast("double").alias("v")) for c in cols]))
+    counts = df.select(pairs.alias("p")).select("p.m", "p.v").where(F.col("v").isNotNull()) \
+        .groupBy("m", "v").agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        sizes = {r["m"]: (int(r["t"]), int(r["d"])) for r in
+                 counts.groupBy("m").agg(F.sum("n").alias("t"), F.count(F.lit(1)).alias("d")).collect()}
+        out: dict[str, list[float]] = {}
+        for c in cols:
+            total, distinct = sizes.get(c, (0, 0))
+            if total == 0:
+                out[c] = []
+                continue
+            positions = [(total - 1) * p for p in probs]
+            ranks = sorted({int(math.floor(h)) for h in positions}
+                           | {min(int(math.ceil(h)), total - 1) for h in positions})
+            one = counts.where(F.col("m") == c).select("v", "n")
+            stats = _order_statistics(one, ranks, limit, max(2, min(buckets, limit)), distinct)
+            out[c] = [_interpolate(h, stats[int(math.floor(h))], stats[min(int(math.ceil(h)), total - 1)])
+                      for h in positions]
+        return out
+    finally:
+        counts.unpersist()
 
 
 def approx_cuts(df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10000) -> DataFrame:
