@@ -143,30 +143,45 @@ def category_review_scores(sales: DataFrame, products: DataFrame, categories: Da
     return per.withColumn("score_rank", rank_bounded("avg_score", descending=False))
 
 
+def basket_pairs(baskets: DataFrame, chunk: int = 1024) -> DataFrame:
+    """Each unordered product pair (a < b) once per basket that holds both.
+
+    A basket of ``size`` products is cut into ``s = ceil(size / chunk)`` chunks by a hash of the
+    product; pairs are formed on the ``s x s`` grid of (order, chunk of a, chunk of b) cells, each
+    row copied ``s`` times. A basket of up to ``chunk`` products is one cell, and a basket holding
+    a large share of all products is spread over many tasks, none forming more than ``chunk ** 2``
+    of its pairs. Basket sizes are a grouped count joined back, never a window over one order.
+    """
+    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
+    sized = baskets.join(sizes, "order_id").withColumn(
+        "_s", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(chunk))).cast("int"))
+    own = F.pmod(F.xxhash64("product_id"), F.col("_s")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
+    left = sized.select("order_id", F.col("product_id").alias("a"), own.alias("_i"), every.alias("_j"))
+    right = sized.select("order_id", F.col("product_id").alias("b"), own.alias("_j"), every.alias("_i"))
+    return left.join(right, ["order_id", "_i", "_j"]).where(F.col("a") < F.col("b")).select("order_id", "a", "b")
+
+
 def copurchase_recommendations(sales: DataFrame, k: int = 5, min_support: int = 2) -> DataFrame:
     """For each product, the ``k`` products most often in the same sales order.
 
-    Baskets are the distinct products of each sales order. A product in fewer than
-    ``min_support`` baskets cannot reach the support threshold with any partner, and a basket
-    left with one product makes no pair, so both are pruned before pairing. Pairs are formed once
-    per unordered pair inside each basket; the baskets are already clustered by ``order_id`` from
-    the line grouping, so the self-join needs no shuffle. Support is summed with a partial
-    aggregate, the pairs are mirrored, and a per-product top-k keeps at most ``k`` rows per
-    product per task before the final shuffle.
+    Baskets are the distinct products of each sales order, and every basket counts whatever its
+    size. A product in fewer than ``min_support`` baskets cannot reach the support threshold with
+    any partner, and a basket left with one product makes no pair, so both are pruned before
+    pairing (an exact pruning). Pairs come from ``basket_pairs``, which spreads large baskets over
+    many tasks; support is summed with a partial aggregate, the pairs are mirrored, and a
+    per-product top-k keeps at most ``k`` rows per product per task before the final shuffle.
+    The number of pairs in a basket grows with the square of its size; that is what support over
+    every basket means.
     """
-    # Baskets feed five branches of the plan; a reliable checkpoint in the shared checkpoint
-    # folder computes them once, cuts the lineage, and keeps their order_id partitioning.
+    # Baskets feed several branches of the plan; a reliable checkpoint in the shared checkpoint
+    # folder computes them once and cuts the lineage.
     baskets = sales.select("order_id", "product_id").dropDuplicates(["order_id", "product_id"]).checkpoint()
     n_baskets = baskets.select("order_id").distinct().count()
     product_counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = product_counts.where(F.col("n") >= min_support).select("product_id")
     kept = baskets.join(frequent, "product_id", "left_semi")
-    multi = kept.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("order_id"))) \
-        .where(F.col("_size") >= 2).select("order_id", "product_id")
-    a = multi.select("order_id", F.col("product_id").alias("a"))
-    b = multi.select("order_id", F.col("product_id").alias("b"))
-    support = a.join(b, "order_id").where(F.col("a") < F.col("b")) \
-        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("support")) \
+    support = basket_pairs(kept).groupBy("a", "b").agg(F.count(F.lit(1)).alias("support")) \
         .where(F.col("support") >= min_support)
     ordered = support.select(F.col("a").alias("product_id"), F.col("b").alias("other_product_id"), "support") \
         .unionByName(support.select(F.col("b").alias("product_id"), F.col("a").alias("other_product_id"), "support"))

@@ -152,3 +152,17 @@ def test_exact_cuts_narrow_recursively_and_match_numpy(spark):
     probs = [0.0, 0.2, 0.25, 0.4, 0.5, 0.75, 0.8, 1.0]
     got = exact_cuts(df, ["x"], probs, limit=31)["x"]
     assert got == pytest.approx(list(np.quantile(vals, probs)), abs=1e-12)
+
+
+def test_basket_pairs_spread_large_baskets_without_losing_pairs(spark):
+    from itertools import combinations
+
+    from emporium.plans.products import basket_pairs
+
+    # One basket far larger than the chunk, a small one, and a single-product basket.
+    rows = [("big", f"p{i:03d}") for i in range(40)] + [("small", "p001"), ("small", "p002"), ("one", "p005")]
+    baskets = spark.createDataFrame(rows, "order_id string, product_id string")
+    got = sorted((r.order_id, r.a, r.b) for r in basket_pairs(baskets, chunk=7).collect())
+    want = sorted([("big", a, b) for a, b in combinations(sorted(p for o, p in rows if o == "big"), 2)]
+                  + [("small", "p001", "p002")])
+    assert got == want
