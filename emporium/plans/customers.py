@@ -114,9 +114,11 @@ def first_order_churn(rollup: DataFrame, days: int = 180) -> DataFrame:
 
 def new_vs_repeat_customers(rollup: DataFrame) -> DataFrame:
     """Distinct ordering persons per month, split into new ones and those who ordered before."""
+    # A grouped distinct combines a prolific person's orders map-side; the window below then sees
+    # at most one row per month of each person.
     months = with_person(rollup).select(
         PERSON, F.year("order_date").cast("int").alias("year"), F.month("order_date").cast("int").alias("month")
-    ).repartition(PERSON).dropDuplicates([PERSON, "year", "month"])
+    ).distinct()
     ym = F.col("year") * 100 + F.col("month")
     flagged = months.withColumn("_first", F.min(ym).over(Window.partitionBy(PERSON)))
     return flagged.groupBy("year", "month").agg(

@@ -58,3 +58,13 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert re.search(r"PushedFilters: \[[^\]]*Not\(In\(order_status", plan), plan
     units_scan = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "order_item_id" in ln]
     assert units_scan and "shipping_limit_date" not in units_scan[0]
+
+
+def test_first_orders_limit_each_person_before_the_shuffle(spark, sf0001):
+    from emporium.plans.customers import first_two_orders
+
+    raw = RawTables(spark, sf0001)
+    rollup = L.order_rollup(raw.order_units, raw.order_headers, raw.buyers, keep_purchase_timestamp=True)
+    plan = _plan(first_two_orders(rollup))
+    # A partial limit below the exchange keeps a prolific person to two rows per map task.
+    assert plan.count("WindowGroupLimit") >= 2, plan
