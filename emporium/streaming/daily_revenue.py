@@ -32,12 +32,16 @@ def _ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
         return None
 
 
-def sales_units(units: DataFrame, headers: DataFrame) -> DataFrame:
-    """Distinct units of known sales orders with the order's purchase date."""
-    orders = headers_once(headers).where(is_sale(F.col("order_status"))).select(
+def sales_orders(headers: DataFrame) -> DataFrame:
+    """(order_id, order_date, order_month) of every sales order, one row per order."""
+    return headers.where(is_sale(F.col("order_status"))).transform(headers_once).select(
         "order_id",
         F.to_date("order_purchase_timestamp").alias("order_date"),
         F.date_format("order_purchase_timestamp", "yyyy-MM").alias("order_month"))
+
+
+def sales_units(units: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct units of known sales orders with the order's purchase date and month."""
     return units.select("order_id", "order_item_id", "price", "freight_value") \
         .dropDuplicates(["order_id", "order_item_id"]).join(orders, "order_id")
 
@@ -51,10 +55,13 @@ def day_totals(units: DataFrame) -> DataFrame:
     )
 
 
-def process_batch(batch: DataFrame, batch_id: int, headers: DataFrame, ledger_path: str, result_path: str) -> None:
-    """Add one micro-batch of units to the ledger and refresh the days it touched."""
+def process_batch(batch: DataFrame, batch_id: int, orders: DataFrame, ledger_path: str, result_path: str) -> None:
+    """Add one micro-batch of units to the ledger and refresh the days it touched.
+
+    ``orders`` is the sales-order lookup of ``sales_orders``.
+    """
     spark = batch.sparkSession
-    fresh = sales_units(batch, headers).persist()
+    fresh = sales_units(batch, orders).persist()
     try:
         months = fresh.select("order_month").distinct()
         ledger = _ledger(spark, ledger_path)
@@ -76,8 +83,11 @@ def start_daily_revenue(units_stream: DataFrame, headers: DataFrame, state_root:
     """Start the streaming job; state (checkpoint, ledger, result log) lives under ``state_root``."""
     ledger_path = f"{state_root}/unit_ledger"
     result_path = f"{state_root}/daily_result"
+    # The order headers are static: the sales-order lookup is built and kept once per start
+    # instead of being read, de-duplicated and shuffled again for every micro-batch.
+    orders = sales_orders(headers).persist()
     writer = units_stream.writeStream.option("checkpointLocation", f"{state_root}/checkpoint") \
-        .foreachBatch(lambda df, bid: process_batch(df, bid, headers, ledger_path, result_path))
+        .foreachBatch(lambda df, bid: process_batch(df, bid, orders, ledger_path, result_path))
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
