@@ -198,6 +198,22 @@ def copurchase_recommendations(sales: DataFrame, k: int = 5, min_support: int =
     )
 
 
+def basket_size_distribution(sales: DataFrame) -> DataFrame:
+    """Sales orders per number of distinct products in the basket, with their share of orders.
+
+    It tells how much pairing work co-purchase analysis faces: a basket of ``n`` products yields
+    ``n * (n - 1) / 2`` pairs. ``pairs`` is that count summed over the orders of each size.
+    """
+    sizes = sales.groupBy("order_id").agg(F.countDistinct("product_id").alias("basket_size"))
+    per = sizes.groupBy(F.col("basket_size").cast("int").alias("basket_size")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"))
+    return per.select(
+        "basket_size", "orders",
+        ratio(F.col("orders"), F.sum("orders").over(Window.partitionBy())).alias("share"),
+        (F.col("orders") * F.col("basket_size") * (F.col("basket_size") - 1) / 2).cast("bigint").alias("pairs"),
+    )
+
+
 # Runners over the raw extracts under ``root``.
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
@@ -235,5 +251,9 @@ def category_review_scores_job(spark: SparkSession, root: str) -> DataFrame:
     return category_review_scores(_sales(spark, root), raw.products, raw.category_names, raw.reviews)
 
 
+def basket_size_distribution_job(spark: SparkSession, root: str) -> DataFrame:
+    return basket_size_distribution(_sales(spark, root))
+
+
 def copurchase_recommendations_job(spark: SparkSession, root: str) -> DataFrame:
     return copurchase_recommendations(_sales(spark, root))

@@ -109,6 +109,23 @@ def top_sellers_by_city(sales: DataFrame, merchants: DataFrame) -> DataFrame:
         "seller_state", "seller_city", "seller_id", "revenue")
 
 
+def seller_review_trend(sales: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller and purchase month: scored orders, mean order score and share scoring 2 or less.
+
+    Pairs are distinct (order, seller) of sales lines whose order has a score, so an order weighs
+    once per seller; a falling monthly mean flags a seller whose service gets worse.
+    """
+    pairs = sales.groupBy("order_id", "seller_id").agg(F.first("order_date").alias("order_date")) \
+        .join(order_scores(reviews), "order_id")
+    return pairs.groupBy(
+        "seller_id", F.year("order_date").cast("int").alias("year"), F.month("order_date").cast("int").alias("month")
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.avg("score").alias("avg_score"),
+        F.avg(F.when(F.col("score") <= 2, 1.0).otherwise(0.0)).alias("low_share"),
+    )
+
+
 # Runners over the raw extracts under ``root``.
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
@@ -116,6 +133,10 @@ def _sales(spark: SparkSession, root: str) -> DataFrame:
     return L.sales_lines_of(raw.order_units, raw.order_headers)
 
 
+def seller_review_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return seller_review_trend(_sales(spark, root), RawTables(spark, root).reviews)
+
+
 def top_sellers_job(spark: SparkSession, root: str) -> DataFrame:
     return top_sellers(_sales(spark, root))
 
