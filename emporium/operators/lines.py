@@ -1,9 +1,9 @@
 """Order lines and the order rollup: the grains every analytic query starts from.
 
-Units are hash-partitioned by ``order_id`` once. That single shuffle satisfies the de-duplication
-of units, the grouping into lines and the join to the order headers, since each needs rows
-clustered by a key set that contains ``order_id``. An order holds a bounded number of units, so
-``order_id`` spreads evenly even when one seller or product holds a large share of all rows.
+Units are de-duplicated and grouped into lines with partial aggregation before each shuffle:
+repeated unit rows collapse inside the map tasks, and the line grouping spreads by the full line
+key, so neither a large group of copies nor one order with very many units is sent whole to a
+single task. Only the collapsed lines are shuffled by ``order_id`` to meet their order header.
 """
 
 from __future__ import annotations
@@ -22,9 +22,7 @@ _REVENUE = "decimal(18,2)"
 
 def _collapse_units(units: DataFrame) -> DataFrame:
     """Distinct units grouped to one row per line key with their unit count as ``quantity``."""
-    distinct_units = units_once(
-        units.select("order_id", "order_item_id", *LINE_KEY[1:]).repartition("order_id")
-    )
+    distinct_units = units_once(units.select("order_id", "order_item_id", *LINE_KEY[1:]))
     return distinct_units.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("quantity"))
 
 
@@ -86,8 +84,9 @@ def order_rollup(units: DataFrame, headers: DataFrame, buyers: DataFrame,
                  keep_purchase_timestamp: bool = False) -> DataFrame:
     """One row per sales order with its units, value, freight, delivery measures and buyer.
 
-    The lines arrive clustered by ``order_id``, so summing them per order needs no shuffle; only
-    the buyer lookup shuffles, by ``customer_id``. ``late`` is null while undelivered.
+    The lines leave the header join clustered by ``order_id``, so summing them per order needs no
+    further shuffle; the buyer lookup shuffles by ``customer_id``. ``late`` is null while
+    undelivered.
     """
     lines = order_lines(units, headers, keep_purchase_timestamp=True, sales_only=True)
     per_order = lines.groupBy("order_id").agg(
@@ -139,7 +138,7 @@ def fact_order_items(units: DataFrame, headers: DataFrame,
     ``count`` is the number of distinct units sharing (order_id, product_id, seller_id), repeated
     on each price row of that triple, and revenue is ``(price + freight_value) * count``. Only
     orders purchased and delivered inside the calendar are kept, so undelivered orders drop. The
-    window runs on lines already clustered by ``order_id`` and groups at most one order's rows.
+    window runs on lines already clustered by ``order_id``; a triple holds one row per price.
     ``order_item_key`` is an MD5 of the row's key, equal on every rebuild of the same input.
     """
     # Header copies are identical, so the calendar bounds can filter the raw headers before

@@ -39,16 +39,22 @@ def test_no_python_udf_or_cartesian(spark, sf0001, label, fn):
         assert bad not in plan, f"{label} plans {bad}"
 
 
-def test_order_lines_shuffle_units_once(spark, sf0001):
+def test_order_lines_pre_aggregate_before_every_shuffle(spark, sf0001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         raw = RawTables(spark, sf0001)
         plan = _plan(L.order_lines(raw.order_units, raw.order_headers))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    exchanges = re.findall(r"Exchange hashpartitioning\(([^,]+)", plan)
-    assert len(exchanges) == 2, plan
-    assert all(e.startswith("order_id") for e in exchanges)
+    lines = plan.splitlines()
+    units_exchanges = [i for i, ln in enumerate(lines) if "Exchange hashpartitioning" in ln
+                       and any("order_item_id" in later for later in lines[i + 1:i + 4])]
+    assert "REPARTITION_BY_COL" not in plan
+    # Each exchange over units sits on a partial aggregate that collapses copies map-side.
+    for i in units_exchanges:
+        assert "Aggregate" in lines[i + 1] or "Aggregate" in lines[i + 2], plan
+    joins = [ln for ln in lines if "SortMergeJoin" in ln]
+    assert joins and "order_id" in joins[0]
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf0001):
