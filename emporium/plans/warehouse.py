@@ -14,7 +14,7 @@ from emporium.functions.dates import CALENDAR_END, CALENDAR_START, dim_date
 from emporium.operators import lines as L
 from emporium.sources import sinks
 from emporium.sources.csv_files import read_text_csv, split_typed
-from emporium.sources.landing import TABLE_TOKENS, landing_file_routing, require_tables, routed_paths
+from emporium.sources.landing import TABLE_TOKENS, landing_file_routing, routed_paths
 from emporium.sources.schemas import RAW_SCHEMAS, WAREHOUSE_INPUTS
 from emporium.sources.tables import RawTables, buyers_once, headers_once, read_table
 
@@ -46,18 +46,55 @@ def dim_order(headers: DataFrame) -> DataFrame:
     return headers_once(headers)
 
 
-def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Keys that still occur more than once after exact repeated rows are dropped."""
-    return df.distinct().groupBy(key).count().where(F.col("count") > 1).select(key)
+def key_profile(df: DataFrame, key: str) -> tuple[int, int]:
+    """(number of keys, largest number of different rows under one key) in one aggregation.
+
+    Exact repeated rows count once, so a key is unique when that largest number is 1.
+    """
+    row = df.groupBy(key).agg(F.countDistinct(F.struct(*df.columns)).alias("_v")) \
+        .agg(F.count(F.lit(1)).alias("keys"), F.max("_v").alias("worst")).first()
+    return int(row["keys"] or 0), int(row["worst"] or 0)
 
 
 def check_unique_keys(dims: dict[str, tuple[DataFrame, str]]) -> None:
     """Fail naming each dimension whose key repeats with different contents."""
-    bad = [name for name, (df, key) in dims.items() if duplicate_keys(df, key).limit(1).count() > 0]
+    bad = [name for name, (df, key) in dims.items() if key_profile(df, key)[1] > 1]
+    if bad:
+        raise ValueError(f"dimension keys are not unique in: {', '.join(sorted(bad))}")
+
+
+def check_inputs(frames: dict[str, DataFrame], keys: dict[str, tuple[str, str]]) -> None:
+    """Fail naming missing or empty inputs, then dimensions whose keys repeat with different rows.
+
+    ``keys`` maps an input to (dimension name, key column); each such input is profiled in one
+    aggregation that answers both questions.
+    """
+    empty, bad = [], []
+    for name, df in frames.items():
+        if name in keys:
+            dim, key = keys[name]
+            n_keys, worst = key_profile(df, key)
+            if n_keys == 0:
+                empty.append(name)
+            elif worst > 1:
+                bad.append(dim)
+        elif df.limit(1).count() == 0:
+            empty.append(name)
+    if empty:
+        raise ValueError(f"required tables are missing or empty: {', '.join(sorted(empty))}")
     if bad:
         raise ValueError(f"dimension keys are not unique in: {', '.join(sorted(bad))}")
 
 
+# Raw extract -> (dimension it feeds, key column).
+DIMENSION_KEYS = {
+    "products": ("product_dim", "product_id"),
+    "buyers": ("customers_dim", "customer_id"),
+    "merchants": ("sellers_dim", "seller_id"),
+    "order_headers": ("orders_dim", "order_id"),
+}
+
+
 def build_star(spark: SparkSession, raw: RawTables, start: str = CALENDAR_START,
                end: str = CALENDAR_END) -> dict[str, DataFrame]:
     """The six star tables as lazy DataFrames, keyed by their published names."""
@@ -106,16 +143,10 @@ def refresh_warehouse(spark: SparkSession, raw_root: str, out_root: str, raw_for
         frames, extra["quarantine"] = _read_landing(spark, raw_root)
     else:
         raise ValueError(f"unsupported raw format {raw_format!r}")
-    require_tables(frames)
-    star = build_star(spark, _FrameTables(frames), start, end)
     # Exact repeated rows are copies and collapse; a key that still repeats has conflicting rows,
     # which would multiply fact rows in every join, so the rebuild stops before publishing.
-    check_unique_keys({
-        "product_dim": (frames["products"], "product_id"),
-        "customers_dim": (frames["buyers"], "customer_id"),
-        "sellers_dim": (frames["merchants"], "seller_id"),
-        "orders_dim": (frames["order_headers"], "order_id"),
-    })
+    check_inputs(frames, DIMENSION_KEYS)
+    star = build_star(spark, _FrameTables(frames), start, end)
     _, counts = sinks.publish(spark, out_root, {**star, **extra})
     return sinks.row_counts_frame(spark, [(t, counts[t]) for t in STAR_TABLES])
 

@@ -201,3 +201,14 @@ def test_refresh_rejects_conflicting_keys_and_publishes_six_tables(spark, sf0001
     clash = merchants.limit(1).withColumn("seller_city", F.lit("elsewhere"))
     with pytest.raises(ValueError, match="sellers_dim"):
         warehouse.check_unique_keys({"sellers_dim": (merchants.unionByName(clash), "seller_id")})
+
+
+def test_rebuild_names_empty_inputs(spark, sf0001):
+    from emporium.plans import warehouse
+    from emporium.sources.tables import read_table
+
+    frames = {"products": read_table(spark, sf0001, "products").limit(0),
+              "order_units": read_table(spark, sf0001, "order_units").limit(0),
+              "merchants": read_table(spark, sf0001, "merchants")}
+    with pytest.raises(ValueError, match="order_units, products"):
+        warehouse.check_inputs(frames, warehouse.DIMENSION_KEYS)
