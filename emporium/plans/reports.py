@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from emporium.functions.dates import month_number
 from emporium.functions.text import format_currency, money_to_double, strip_text
 from emporium.plans.answers import read_q1_answer, store_q1_answer
+from emporium.sources import sinks
 
 
 def filter_answer(answer: DataFrame, year: int | None = None, state: str | None = None) -> DataFrame:
@@ -121,6 +122,14 @@ def report_payload_json(answer: DataFrame, year: int | None = None, state: str |
     return comparison.unionByName(single_view)
 
 
+def store_report_payload(spark: SparkSession, answer: DataFrame, out_root: str,
+                         year: int | None = None, state: str | None = None) -> str:
+    """Publish the report payload as JSON lines (one record per view) under ``out_root``; return the run id."""
+    payload = report_payload_json(answer, year, state).select(F.col("payload").alias("value"))
+    run_id, _ = sinks.publish(spark, out_root, {"report_payload": payload}, fmt="text")
+    return run_id
+
+
 # Runners: compute Q1 from the raw extracts, store it as a CSV answer, read it back, build the view.
 
 def revenue_year_pivot_job(spark: SparkSession, root: str) -> DataFrame:

@@ -58,6 +58,8 @@ def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
             fmt: str = "parquet", run_id: str | None = None) -> tuple[str, dict[str, int]]:
     """Write ``tables`` as one run under ``root`` and mark it complete; return the run id and counts.
 
+    ``fmt`` is ``parquet``, ``csv`` (with header) or ``text`` (one string column, one line per row).
+
     Row counts are read back from the written files, so they describe what readers will see.
     """
     run_id = run_id or new_run_id()
@@ -70,6 +72,9 @@ def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
         elif fmt == "csv":
             write_csv(df, path)
             counts[name] = spark.read.option("header", "true").csv(path).count()
+        elif fmt == "text":
+            df.write.mode("errorifexists").text(path)
+            counts[name] = spark.read.text(path).count()
         else:
             raise ValueError(f"unsupported format {fmt!r}")
     mark_complete(spark, root, run_id, counts)

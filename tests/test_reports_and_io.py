@@ -212,3 +212,12 @@ def test_rebuild_names_empty_inputs(spark, sf0001):
               "merchants": read_table(spark, sf0001, "merchants")}
     with pytest.raises(ValueError, match="order_units, products"):
         warehouse.check_inputs(frames, warehouse.DIMENSION_KEYS)
+
+
+def test_report_payload_published_as_json_lines(spark, answer):
+    out = tempfile.mkdtemp(prefix="emporium-payload-")
+    run_id = reports.store_report_payload(spark, answer, out, state="AA")
+    lines = [json.loads(r.value) for r in spark.read.text(sinks.run_path(out, run_id, "report_payload")).collect()]
+    assert sorted(d["type"] for d in lines) == ["single_view", "year_comparison"]
+    single = next(d for d in lines if d["type"] == "single_view")
+    assert single["state"] == "AA" and single["data"] == [{"month": "January", "revenue": 150.13, "formatted_revenue": "$150.13"}]
