@@ -5,11 +5,14 @@
 * Q3 ``top_sellers_by_state``: in each seller state, the seller or sellers with the top revenue.
 
 ``kpi_answers`` reads a published star, stores Q1 and Q3 as header CSV answers (one run, see
-``emporium.sources.sinks``) and shows Q2 without storing it.
+``emporium.sources.sinks``) and reports Q2 in the job log without storing it (``show=True`` also
+prints it as a table).
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +24,8 @@ from emporium.plans import warehouse as W
 from emporium.sources import sinks
 from emporium.sources.tables import RawTables, buyers_once
 
+log = logging.getLogger(__name__)
+
 # Column types of the stored Q1 answer, used to read it back without inference.
 Q1_SCHEMA = T.StructType([
     T.StructField("state", T.StringType()),
@@ -75,7 +80,7 @@ def top_sellers_by_state(fact: DataFrame, sellers: DataFrame) -> DataFrame:
         "seller_state", "seller_id", "total_revenue")
 
 
-def kpi_answers(spark: SparkSession, star_root: str, answers_root: str, show: bool = True) -> DataFrame:
+def kpi_answers(spark: SparkSession, star_root: str, answers_root: str, show: bool = False) -> DataFrame:
     """Answer Q1-Q3 on the newest published star; store Q1 and Q3; return (answer, row_count)."""
     star = W.read_star(spark, star_root)
     q1 = revenue_by_state_month(star["facttable"], star["customers_dim"])
@@ -83,6 +88,9 @@ def kpi_answers(spark: SparkSession, star_root: str, answers_root: str, show: bo
     q3 = top_sellers_by_state(star["facttable"], star["sellers_dim"])
     _, counts = sinks.publish(spark, answers_root, {"Q1": q1, "Q3": q3}, fmt="csv")
     q2_rows = q2.collect()
+    for row in q2_rows:
+        log.info("Q2 %s: %s units, revenue %s", row["product_category_name_english"],
+                 row["quantity_sold"], row["total_revenue"])
     if show:
         q2.show(truncate=False)
     return sinks.row_counts_frame(
@@ -125,4 +133,4 @@ def kpi_answers_job(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the star from ``root`` into a shared folder, then run the answer job on it."""
     star_root = sinks.shared_dir(spark, "warehouse")
     W.refresh_warehouse(spark, root, star_root)
-    return kpi_answers(spark, star_root, sinks.shared_dir(spark, "answers"), show=False)
+    return kpi_answers(spark, star_root, sinks.shared_dir(spark, "answers"))

@@ -42,8 +42,7 @@ def _needed(text: str, sources: dict[str, str]) -> list[str]:
 def compose(name: str, sources: dict[str, str]) -> str:
     """The query ``name`` with the shared grains it refers to prepended as CTEs."""
     body = sources[name]
-    own = body if name not in _GRAINS else body
-    grains = [g for g in _needed(own, sources) if g != name]
+    grains = [g for g in _needed(body, sources) if g != name]
     if not grains:
         return body
     ctes = ",\n".join(f"{g} AS (\n{sources[g]}\n)" for g in grains)
