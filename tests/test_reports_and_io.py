@@ -221,3 +221,24 @@ def test_report_payload_published_as_json_lines(spark, answer):
     assert sorted(d["type"] for d in lines) == ["single_view", "year_comparison"]
     single = next(d for d in lines if d["type"] == "single_view")
     assert single["state"] == "AA" and single["data"] == [{"month": "January", "revenue": 150.13, "formatted_revenue": "$150.13"}]
+
+
+def test_replayed_batches_add_nothing(spark):
+    import datetime as dt
+
+    base = tempfile.mkdtemp(prefix="emporium-replay-")
+    t = dt.datetime(2017, 5, 1)
+    batch = spark.createDataFrame([("o1", 1, "p", "s", t, D("10.00"), D("1.00")),
+                                   ("o3", 1, "p", "s", t, D("3.00"), D("1.00"))], ORDER_UNITS)
+    orders = daily_revenue.sales_orders(_headers(spark))
+    for attempt in range(2):  # the same batch id delivered twice, as after a restart
+        daily_revenue.process_batch(batch, 0, orders, f"{base}/unit_ledger", f"{base}/daily_result")
+    assert spark.read.parquet(f"{base}/unit_ledger").count() == 2
+    got = {(r.order_date, r.orders, r.units, r.revenue) for r in daily_revenue.daily_revenue_result(spark, base).collect()}
+    assert got == {(dt.date(2017, 5, 1), 1, 1, D("11.00")), (dt.date(2017, 6, 2), 1, 1, D("4.00"))}
+
+    text = spark.createDataFrame([("o9", "c9", "delivered", "2017-05-01 09:00:00", None, None, None, "2017-05-10 00:00:00")],
+                                 ", ".join(f"{f.name} string" for f in ORDER_HEADERS.fields))
+    for attempt in range(2):
+        landing_ingest.process_batch(text, 0, f"{base}/orders", f"{base}/quarantine")
+    assert spark.read.parquet(f"{base}/orders").count() == 1
