@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -64,7 +65,8 @@ def fit_review_score(train: DataFrame):
 
 def predict_review_score(rollup: DataFrame, reviews: DataFrame, report: dict | None = None) -> DataFrame:
     """One row per test order: predicted_score (1 to 5) and actual_score."""
-    data = review_score_data(rollup, reviews)
+    # Fitting, scoring and reporting each pass over the data; keep one materialised copy.
+    data = review_score_data(rollup, reviews).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = _split(data)
     model = fit_review_score(train)
     predicted = model.transform(test).select(
@@ -126,7 +128,7 @@ def fit_delivery_delay(train: DataFrame):
 def predict_delivery_delay(rollup: DataFrame, sales: DataFrame, merchants: DataFrame,
                            report: dict | None = None) -> DataFrame:
     """One row per test order: predicted_delay in days and actual_delay."""
-    data = delivery_delay_data(rollup, sales, merchants)
+    data = delivery_delay_data(rollup, sales, merchants).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = _split(data)
     model = fit_delivery_delay(train)
     predicted = model.transform(test).select(
