@@ -109,15 +109,21 @@ def revenue_growth(sales: DataFrame) -> DataFrame:
     return _period_growth(sales, "month").unionByName(_period_growth(sales, "quarter"))
 
 
-def weekly_revenue_forecast(sales: DataFrame, horizon: int = 8, holdout: int = 8) -> DataFrame:
-    """Least-squares linear trend of weekly revenue over full Monday weeks.
-
-    The last ``holdout`` full weeks are held out and compared with the forecast; the fit uses
-    the earlier full weeks; ``horizon`` future weeks follow the last full week.
+def weekly_revenue_forecast(sales: DataFrame, horizon: int = 8, holdout: int = 8,
+                            by: tuple[str, ...] = ()) -> DataFrame:
+    """Least-squares linear trend of weekly revenue over full Monday weeks, per series of ``by``.
+
+    Full weeks lie entirely between the first and last order date of all sales lines. Each series
+    gets every full week (0 where it sold nothing); its last ``holdout`` full weeks are held out
+    and compared with the forecast, the earlier ones fit ``revenue = a + b * t``, and ``horizon``
+    future weeks follow. The fits are one grouped aggregate, joined back by series; with no
+    ``by`` there is a single series.
     """
     spark = sales.sparkSession
+    by = tuple(by)
     bounds = sales.agg(F.min("order_date").alias("a"), F.max("order_date").alias("b")).first()
-    schema = "week_start date, kind string, t int, actual decimal(18,2), forecast double, abs_error double"
+    schema = ", ".join([f"{c} string" for c in by] + [
+        "week_start date", "kind string", "t int", "actual decimal(18,2)", "forecast double", "abs_error double"])
     if bounds is None or bounds["a"] is None:
         return spark.createDataFrame([], schema)
     first: dt.date = bounds["a"]
@@ -129,28 +135,29 @@ def weekly_revenue_forecast(sales: DataFrame, horizon: int = 8, holdout: int = 8
     n_full = (last_week - first_week).days // 7 + 1 if last_week >= first_week else 0
     if n_full <= 0:
         return spark.createDataFrame([], schema)
-    weeks = spark.range(n_full + horizon).select(
-        F.col("id").cast("int").alias("t"),
-        F.date_add(F.lit(first_week), (F.col("id") * 7).cast("int")).alias("week_start"))
-    weekly = sales.groupBy(week_start(F.col("order_date")).alias("week_start")) \
+    keys = [*by, "_series"]
+    tagged = sales.withColumn("_series", F.lit(0))
+    series = tagged.select(*keys).distinct()
+    weeks = series.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(n_full + horizon - 1))).alias("t")) \
+        .withColumn("week_start", F.date_add(F.lit(first_week), (F.col("t") * 7).cast("int")))
+    weekly = tagged.groupBy(*keys, week_start(F.col("order_date")).alias("week_start")) \
         .agg(F.sum("revenue").alias("revenue"))
-    series = weeks.join(weekly, "week_start", "left").withColumn(
+    data = weeks.join(weekly, [*keys, "week_start"], "left").withColumn(
         "actual", F.when(F.col("t") < n_full, F.coalesce("revenue", F.lit(0))).cast(_DEC))
     train_end = n_full - holdout
-    fit = series.where(F.col("t") < train_end).agg(
-        F.regr_slope(F.col("actual").cast("double"), F.col("t").cast("double")).alias("b"),
-        F.regr_intercept(F.col("actual").cast("double"), F.col("t").cast("double")).alias("a"),
-    ).first()
-    a = fit["a"] if fit is not None else None
-    b = fit["b"] if fit is not None else None
-    forecast = (F.lit(a).cast("double") + F.lit(b).cast("double") * F.col("t")) if a is not None and b is not None \
-        else F.lit(None).cast("double")
-    out = series.where(F.col("t") >= max(train_end, 0)).select(
+    fits = data.where(F.col("t") < train_end).groupBy(*keys).agg(
+        F.regr_slope(F.col("actual").cast("double"), F.col("t").cast("double")).alias("_b"),
+        F.regr_intercept(F.col("actual").cast("double"), F.col("t").cast("double")).alias("_a"),
+    )
+    # One fit row per series: with no ``by`` that is a single row, broadcast to every week.
+    fits = F.broadcast(fits) if not by else fits
+    out = data.where(F.col("t") >= max(train_end, 0)).join(fits, keys, "left").select(
+        *by,
         "week_start",
         F.when(F.col("t") < n_full, "holdout").otherwise("future").alias("kind"),
-        "t",
+        F.col("t").cast("int").alias("t"),
         "actual",
-        forecast.alias("forecast"),
+        (F.col("_a") + F.col("_b") * F.col("t")).alias("forecast"),
     )
     return out.withColumn("abs_error", F.abs(F.col("actual").cast("double") - F.col("forecast")))
 

@@ -166,3 +166,27 @@ def test_basket_pairs_spread_large_baskets_without_losing_pairs(spark):
     want = sorted([("big", a, b) for a, b in combinations(sorted(p for o, p in rows if o == "big"), 2)]
                   + [("small", "p001", "p002")])
     assert got == want
+
+
+def test_weekly_forecast_per_series_matches_least_squares(spark):
+    np = pytest.importorskip("numpy")
+    from emporium.plans.revenue import weekly_revenue_forecast
+
+    rnd = random.Random(5)
+    start = dt.date(2018, 1, 1)  # a Monday
+    rows = []
+    for day in range(7 * 14):
+        for region in ("north", "south"):
+            if rnd.random() < 0.6:
+                rows.append((region, start + dt.timedelta(days=day), D(f"{rnd.randint(1, 500)}.{rnd.randint(0, 99):02d}")))
+    rows.append(("north", start, D("1.00")))  # the first day opens week 0
+    rows.append(("north", start + dt.timedelta(days=7 * 14 - 1), D("1.00")))  # the last day closes week 13
+    sales = spark.createDataFrame(rows, "region string, order_date date, revenue decimal(18,2)")
+    got = weekly_revenue_forecast(sales, horizon=3, holdout=4, by=("region",)).collect()
+    for region in ("north", "south"):
+        weekly = [sum(float(r[2]) for r in rows if r[0] == region and (r[1] - start).days // 7 == w) for w in range(14)]
+        b, a = np.polyfit(np.arange(10), weekly[:10], 1)
+        mine = sorted((r.t, r.kind, r.forecast) for r in got if r.region == region)
+        assert [m[0] for m in mine] == list(range(10, 17))
+        assert [m[1] for m in mine] == ["holdout"] * 4 + ["future"] * 3
+        assert [m[2] for m in mine] == pytest.approx([a + b * t for t in range(10, 17)])
