@@ -100,9 +100,9 @@ def customer_lifetime_value(rollup: DataFrame) -> DataFrame:
     )
 
 
-def first_order_churn(rollup: DataFrame, days: int = 180) -> DataFrame:
+def first_order_churn(rollup: DataFrame, days: int = 180, as_of=None) -> DataFrame:
     """Percent of persons observed ``days`` since their first order who did not order again in time."""
-    as_of = _as_of(rollup)
+    as_of = as_of or _as_of(rollup)
     pairs = first_two_orders(rollup)
     eligible = pairs.where(F.col("first_date") <= F.date_sub(F.lit(as_of), days)) if as_of else pairs.limit(0)
     churned = F.col("second_date").isNull() | (F.datediff("second_date", "first_date") > days)
@@ -164,9 +164,12 @@ def location_revenue(rollup: DataFrame) -> DataFrame:
         .unionByName(city.select(F.lit("city").alias("level"), *cols[1:]))
 
 
-def rfm_measures(rollup: DataFrame) -> DataFrame:
-    """Per person: recency (days from the last order to ``as_of``), frequency and monetary."""
-    as_of = _as_of(rollup)
+def rfm_measures(rollup: DataFrame, as_of=None) -> DataFrame:
+    """Per person: recency (days from the last order to ``as_of``), frequency and monetary.
+
+    ``as_of`` defaults to the day after the latest sales order.
+    """
+    as_of = as_of or _as_of(rollup)
     return with_person(rollup).groupBy(PERSON).agg(
         F.max("order_date").alias("_last"),
         F.count(F.lit(1)).cast("bigint").alias("frequency"),
@@ -182,14 +185,14 @@ def rfm_measures(rollup: DataFrame) -> DataFrame:
 RFM_QUANTILES = (0.2, 0.4, 0.6, 0.8)
 
 
-def rfm_segments(rollup: DataFrame) -> DataFrame:
+def rfm_segments(rollup: DataFrame, as_of=None) -> DataFrame:
     """Recency, frequency and monetary scores 1 to 5 from exact quintile cuts, and a segment.
 
     Score = 1 + number of cuts strictly below the value (recency: 6 minus that), so equal values
     score alike and tied cuts skip scores. Segments, first match wins: champion, at_risk, recent,
     lapsed, regular.
     """
-    m = rfm_measures(rollup)
+    m = rfm_measures(rollup, as_of)
     cuts = exact_cuts(m, ["recency", "frequency", "monetary"], RFM_QUANTILES)
     r = (5 - count_below(F.col("recency"), cuts["recency"])).cast("int")
     f = (1 + count_below(F.col("frequency"), cuts["frequency"])).cast("int")

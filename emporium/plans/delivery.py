@@ -139,11 +139,17 @@ def lost_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
-def delivery_by_order_size(rollup: DataFrame) -> DataFrame:
-    """Delivery days, delay and late share per quartile of order revenue (exact cuts)."""
+def delivery_by_order_size(rollup: DataFrame, by: str = "revenue") -> DataFrame:
+    """Delivery days, delay and late share per quartile of order size (exact cuts).
+
+    ``by`` is ``revenue`` (order revenue) or ``units`` (units in the order); equal sizes share a
+    quartile. ``min_revenue`` and ``max_revenue`` always describe the orders' revenue.
+    """
+    if by not in ("revenue", "units"):
+        raise ValueError(f"order size is measured by revenue or units, not {by!r}")
     orders = delivered(rollup)
-    cuts = exact_cuts(orders, ["revenue"], (0.25, 0.5, 0.75))["revenue"]
-    sized = orders.withColumn("size_quartile", (1 + count_below(F.col("revenue"), cuts)).cast("int"))
+    cuts = exact_cuts(orders, [by], (0.25, 0.5, 0.75))[by]
+    sized = orders.withColumn("size_quartile", (1 + count_below(F.col(by), cuts)).cast("int"))
     return sized.groupBy("size_quartile").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.min("revenue").cast("decimal(18,2)").alias("min_revenue"),

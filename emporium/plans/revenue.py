@@ -104,9 +104,13 @@ def _period_growth(sales: DataFrame, grain: str) -> DataFrame:
     )
 
 
-def revenue_growth(sales: DataFrame) -> DataFrame:
-    """Monthly and quarterly revenue with growth on the prior period and the same period a year before."""
-    return _period_growth(sales, "month").unionByName(_period_growth(sales, "quarter"))
+def revenue_growth(sales: DataFrame, grains: tuple[str, ...] = ("month", "quarter")) -> DataFrame:
+    """Revenue per month and/or quarter with growth on the prior period and the same period a year before."""
+    parts = [_period_growth(sales, g) for g in grains]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def weekly_revenue_forecast(sales: DataFrame, horizon: int = 8, holdout: int = 8,
