@@ -120,8 +120,8 @@ def weekly_revenue_forecast(sales: DataFrame, horizon: int = 8, holdout: int = 8
     Full weeks lie entirely between the first and last order date of all sales lines. Each series
     gets every full week (0 where it sold nothing); its last ``holdout`` full weeks are held out
     and compared with the forecast, the earlier ones fit ``revenue = a + b * t``, and ``horizon``
-    future weeks follow. The fits are one grouped aggregate, joined back by series; with no
-    ``by`` there is a single series.
+    future weeks follow. The fits are one grouped aggregate joined back by series; with no ``by``
+    there is a single series and its two coefficients are read back as literals.
     """
     spark = sales.sparkSession
     by = tuple(by)
@@ -139,23 +139,30 @@ def weekly_revenue_forecast(sales: DataFrame, horizon: int = 8, holdout: int = 8
     n_full = (last_week - first_week).days // 7 + 1 if last_week >= first_week else 0
     if n_full <= 0:
         return spark.createDataFrame([], schema)
-    keys = [*by, "_series"]
-    tagged = sales.withColumn("_series", F.lit(0))
-    series = tagged.select(*keys).distinct()
-    weeks = series.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(n_full + horizon - 1))).alias("t")) \
-        .withColumn("week_start", F.date_add(F.lit(first_week), (F.col("t") * 7).cast("int")))
-    weekly = tagged.groupBy(*keys, week_start(F.col("order_date")).alias("week_start")) \
+    if by:
+        series = sales.select(*by).distinct()
+        weeks = series.select(*by, F.explode(F.sequence(F.lit(0), F.lit(n_full + horizon - 1))).alias("t"))
+    else:
+        weeks = spark.range(n_full + horizon).select(F.col("id").cast("int").alias("t"))
+    weeks = weeks.withColumn("week_start", F.date_add(F.lit(first_week), (F.col("t") * 7).cast("int")))
+    weekly = sales.groupBy(*by, week_start(F.col("order_date")).alias("week_start")) \
         .agg(F.sum("revenue").alias("revenue"))
-    data = weeks.join(weekly, [*keys, "week_start"], "left").withColumn(
+    data = weeks.join(weekly, [*by, "week_start"], "left").withColumn(
         "actual", F.when(F.col("t") < n_full, F.coalesce("revenue", F.lit(0))).cast(_DEC))
     train_end = n_full - holdout
-    fits = data.where(F.col("t") < train_end).groupBy(*keys).agg(
+    fits = data.where(F.col("t") < train_end).groupBy(*by).agg(
         F.regr_slope(F.col("actual").cast("double"), F.col("t").cast("double")).alias("_b"),
         F.regr_intercept(F.col("actual").cast("double"), F.col("t").cast("double")).alias("_a"),
     )
-    # One fit row per series: with no ``by`` that is a single row, broadcast to every week.
-    fits = F.broadcast(fits) if not by else fits
-    out = data.where(F.col("t") >= max(train_end, 0)).join(fits, keys, "left").select(
+    scored = data.where(F.col("t") >= max(train_end, 0))
+    if by:
+        scored = scored.join(fits, list(by), "left")
+    else:
+        # A single series has one fit: two numbers, put back as literals.
+        fit = fits.first()
+        scored = scored.withColumn("_a", F.lit(fit["_a"] if fit else None).cast("double")) \
+            .withColumn("_b", F.lit(fit["_b"] if fit else None).cast("double"))
+    out = scored.select(
         *by,
         "week_start",
         F.when(F.col("t") < n_full, "holdout").otherwise("future").alias("kind"),
