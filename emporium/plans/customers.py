@@ -19,30 +19,32 @@ from emporium.operators.quantiles import exact_cuts, approx_cuts, count_below
 from emporium.operators.ranking import rank_bounded, rank_distributed
 from emporium.sources.tables import RawTables, buyers_once, headers_once
 
+# Default identity of a person: buyer records get a fresh customer_id per order, so repeat buying
+# is only visible through this column. Every function takes ``person`` to use another identity.
 PERSON = "customer_unique_id"
 
 
-def with_person(rollup: DataFrame) -> DataFrame:
+def with_person(rollup: DataFrame, person: str = PERSON) -> DataFrame:
     """Sales orders of the rollup that have a person."""
-    return rollup.where(F.col(PERSON).isNotNull())
+    return rollup.where(F.col(person).isNotNull())
 
 
-def first_two_orders(rollup: DataFrame) -> DataFrame:
+def first_two_orders(rollup: DataFrame, person: str = PERSON) -> DataFrame:
     """Each person's first and second sales order by purchase time, then order_id.
 
     Columns: person, first_date, second_date (null without a second order).
     """
-    w = Window.partitionBy(PERSON).orderBy("order_purchase_timestamp", "order_id")
-    top2 = with_person(rollup).select(PERSON, "order_id", "order_purchase_timestamp", "order_date") \
+    w = Window.partitionBy(person).orderBy("order_purchase_timestamp", "order_id")
+    top2 = with_person(rollup, person=person).select(person, "order_id", "order_purchase_timestamp", "order_date") \
         .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= 2)
-    return top2.groupBy(PERSON).agg(
+    return top2.groupBy(person).agg(
         F.max(F.when(F.col("_n") == 1, F.col("order_date"))).alias("first_date"),
         F.max(F.when(F.col("_n") == 2, F.col("order_date"))).alias("second_date"),
     )
 
 
-def _as_of(rollup: DataFrame):
-    row = with_person(rollup).agg(F.date_add(F.max("order_date"), 1).alias("d")).first()
+def _as_of(rollup: DataFrame, person: str = PERSON):
+    row = with_person(rollup, person=person).agg(F.date_add(F.max("order_date"), 1).alias("d")).first()
     return row["d"] if row else None
 
 
@@ -65,18 +67,18 @@ def orders_by_location(headers: DataFrame, buyers: DataFrame) -> DataFrame:
     )
 
 
-def repeat_purchase_rate(rollup: DataFrame) -> DataFrame:
+def repeat_purchase_rate(rollup: DataFrame, person: str = PERSON) -> DataFrame:
     """Persons with a sales order, those with two or more, and the repeat rate in percent."""
-    per_person = with_person(rollup).groupBy(PERSON).agg(F.count(F.lit(1)).alias("n"))
+    per_person = with_person(rollup, person=person).groupBy(person).agg(F.count(F.lit(1)).alias("n"))
     return per_person.agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),
         F.count_if(F.col("n") >= 2).cast("bigint").alias("repeat_customers"),
     ).withColumn("repeat_rate_pct", ratio(F.col("repeat_customers"), F.col("customers")) * 100)
 
 
-def days_to_second_purchase(rollup: DataFrame) -> DataFrame:
+def days_to_second_purchase(rollup: DataFrame, person: str = PERSON) -> DataFrame:
     """Mean and median whole days from a person's first to second sales order."""
-    gaps = first_two_orders(rollup).where(F.col("second_date").isNotNull()) \
+    gaps = first_two_orders(rollup, person=person).where(F.col("second_date").isNotNull()) \
         .select(F.datediff("second_date", "first_date").alias("gap"))
     median = exact_cuts(gaps, ["gap"], (0.5,))["gap"]
     return gaps.agg(
@@ -85,25 +87,25 @@ def days_to_second_purchase(rollup: DataFrame) -> DataFrame:
     ).withColumn("median_days", F.lit(median[0] if median else None).cast("double"))
 
 
-def customer_lifetime_value(rollup: DataFrame) -> DataFrame:
+def customer_lifetime_value(rollup: DataFrame, person: str = PERSON) -> DataFrame:
     """Per person: orders, revenue, mean order value, first and last order dates and tenure."""
-    return with_person(rollup).groupBy(PERSON).agg(
+    return with_person(rollup, person=person).groupBy(person).agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     ).select(
-        PERSON, "orders", "revenue",
+        person, "orders", "revenue",
         ratio(F.col("revenue"), F.col("orders")).alias("avg_order_value"),
         "first_order_date", "last_order_date",
         F.datediff("last_order_date", "first_order_date").cast("int").alias("tenure_days"),
     )
 
 
-def first_order_churn(rollup: DataFrame, days: int = 180, as_of=None) -> DataFrame:
+def first_order_churn(rollup: DataFrame, days: int = 180, as_of=None, person: str = PERSON) -> DataFrame:
     """Percent of persons observed ``days`` since their first order who did not order again in time."""
-    as_of = as_of or _as_of(rollup)
-    pairs = first_two_orders(rollup)
+    as_of = as_of or _as_of(rollup, person=person)
+    pairs = first_two_orders(rollup, person=person)
     eligible = pairs.where(F.col("first_date") <= F.date_sub(F.lit(as_of), days)) if as_of else pairs.limit(0)
     churned = F.col("second_date").isNull() | (F.datediff("second_date", "first_date") > days)
     return eligible.agg(
@@ -112,15 +114,15 @@ def first_order_churn(rollup: DataFrame, days: int = 180, as_of=None) -> DataFra
     ).withColumn("churn_pct", ratio(F.col("churned_customers"), F.col("eligible_customers")) * 100)
 
 
-def new_vs_repeat_customers(rollup: DataFrame) -> DataFrame:
+def new_vs_repeat_customers(rollup: DataFrame, person: str = PERSON) -> DataFrame:
     """Distinct ordering persons per month, split into new ones and those who ordered before."""
     # A grouped distinct combines a prolific person's orders map-side; the window below then sees
     # at most one row per month of each person.
-    months = with_person(rollup).select(
-        PERSON, F.year("order_date").cast("int").alias("year"), F.month("order_date").cast("int").alias("month")
+    months = with_person(rollup, person=person).select(
+        person, F.year("order_date").cast("int").alias("year"), F.month("order_date").cast("int").alias("month")
     ).distinct()
     ym = F.col("year") * 100 + F.col("month")
-    flagged = months.withColumn("_first", F.min(ym).over(Window.partitionBy(PERSON)))
+    flagged = months.withColumn("_first", F.min(ym).over(Window.partitionBy(person)))
     return flagged.groupBy("year", "month").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),
         F.count_if(ym == F.col("_first")).cast("bigint").alias("new_customers"),
@@ -131,12 +133,12 @@ def new_vs_repeat_customers(rollup: DataFrame) -> DataFrame:
     )
 
 
-def order_value_by_location(rollup: DataFrame) -> DataFrame:
+def order_value_by_location(rollup: DataFrame, person: str = PERSON) -> DataFrame:
     """Each person's mean order value per location, averaged per state and per city."""
-    orders = with_person(rollup).where(F.col("customer_state").isNotNull())
+    orders = with_person(rollup, person=person).where(F.col("customer_state").isNotNull())
 
     def level(keys: list[str]) -> DataFrame:
-        per_person = orders.groupBy(*keys, PERSON).agg(
+        per_person = orders.groupBy(*keys, person).agg(
             F.avg(F.col("revenue").cast("double")).alias("pv"), F.count(F.lit(1)).alias("n"))
         return per_person.groupBy(*keys).agg(
             F.count(F.lit(1)).cast("bigint").alias("customers"),
@@ -164,18 +166,18 @@ def location_revenue(rollup: DataFrame) -> DataFrame:
         .unionByName(city.select(F.lit("city").alias("level"), *cols[1:]))
 
 
-def rfm_measures(rollup: DataFrame, as_of=None) -> DataFrame:
+def rfm_measures(rollup: DataFrame, as_of=None, person: str = PERSON) -> DataFrame:
     """Per person: recency (days from the last order to ``as_of``), frequency and monetary.
 
     ``as_of`` defaults to the day after the latest sales order.
     """
-    as_of = as_of or _as_of(rollup)
-    return with_person(rollup).groupBy(PERSON).agg(
+    as_of = as_of or _as_of(rollup, person=person)
+    return with_person(rollup, person=person).groupBy(person).agg(
         F.max("order_date").alias("_last"),
         F.count(F.lit(1)).cast("bigint").alias("frequency"),
         F.sum("revenue").cast("decimal(18,2)").alias("monetary"),
     ).select(
-        PERSON,
+        person,
         F.datediff(F.lit(as_of), "_last").cast("int").alias("recency"),
         "frequency",
         "monetary",
@@ -185,19 +187,19 @@ def rfm_measures(rollup: DataFrame, as_of=None) -> DataFrame:
 RFM_QUANTILES = (0.2, 0.4, 0.6, 0.8)
 
 
-def rfm_segments(rollup: DataFrame, as_of=None) -> DataFrame:
+def rfm_segments(rollup: DataFrame, as_of=None, person: str = PERSON) -> DataFrame:
     """Recency, frequency and monetary scores 1 to 5 from exact quintile cuts, and a segment.
 
     Score = 1 + number of cuts strictly below the value (recency: 6 minus that), so equal values
     score alike and tied cuts skip scores. Segments, first match wins: champion, at_risk, recent,
     lapsed, regular.
     """
-    m = rfm_measures(rollup, as_of)
+    m = rfm_measures(rollup, as_of, person=person)
     cuts = exact_cuts(m, ["recency", "frequency", "monetary"], RFM_QUANTILES)
     r = (5 - count_below(F.col("recency"), cuts["recency"])).cast("int")
     f = (1 + count_below(F.col("frequency"), cuts["frequency"])).cast("int")
     mm = (1 + count_below(F.col("monetary"), cuts["monetary"])).cast("int")
-    scored = m.select(PERSON, "recency", "frequency", "monetary", r.alias("r"), f.alias("f"), mm.alias("m"))
+    scored = m.select(person, "recency", "frequency", "monetary", r.alias("r"), f.alias("f"), mm.alias("m"))
     segment = (
         F.when((F.col("r") >= 4) & (F.col("f") >= 4), "champion")
         .when((F.col("r") <= 2) & (F.col("f") >= 4), "at_risk")
@@ -208,17 +210,17 @@ def rfm_segments(rollup: DataFrame, as_of=None) -> DataFrame:
     return scored.withColumn("segment", segment)
 
 
-def rfm_cuts_approx(rollup: DataFrame, accuracy: int = 10000) -> DataFrame:
+def rfm_cuts_approx(rollup: DataFrame, accuracy: int = 10000, person: str = PERSON) -> DataFrame:
     """Approximate quintile cuts of recency, frequency and monetary over persons (rank error 1/accuracy)."""
-    m = rfm_measures(rollup)
+    m = rfm_measures(rollup, person=person)
     return approx_cuts(m, ["recency", "frequency", "monetary"], RFM_QUANTILES, accuracy)
 
 
-def distinct_buyers_monthly_approx(rollup: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_buyers_monthly_approx(rollup: DataFrame, rsd: float = 0.01, person: str = PERSON) -> DataFrame:
     """HyperLogLog estimate of distinct ordering persons per month (relative error about ``rsd``)."""
-    return with_person(rollup).groupBy(
+    return with_person(rollup, person=person).groupBy(
         F.year("order_date").cast("int").alias("year"), F.month("order_date").cast("int").alias("month")
-    ).agg(F.approx_count_distinct(PERSON, rsd).cast("bigint").alias("approx_customers"))
+    ).agg(F.approx_count_distinct(person, rsd).cast("bigint").alias("approx_customers"))
 
 
 # Runners over the raw extracts under ``root``.
