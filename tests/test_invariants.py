@@ -56,3 +56,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_repeat_buying_needs_the_person_identity(spark, sf001):
+    rollup = customers._rollup(spark, sf001)
+    by_person = customers.repeat_purchase_rate(rollup).first()
+    by_record = customers.repeat_purchase_rate(rollup, person="customer_id").first()
+    # Each order has its own buyer record, so only the person identity shows repeat buying.
+    assert by_record.repeat_customers == 0 and by_person.repeat_customers > 0
+    assert by_record.customers == rollup.where("customer_id is not null").count()
