@@ -6,14 +6,19 @@ table it reads.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.jaccard_join import near_duplicate_groups
+from emporium.llm.packing import pack_documents
 from emporium.llm.quality import score_quality, train_quality
 from emporium.llm.repeated_spans import remove_repeats
+from emporium.llm.token_files import read_token_files, write_token_files
 from emporium.llm.toxicity import score_toxicity, train_toxicity
 from emporium.llm.url_filter import judge_urls
+from emporium.llm.workspace import Workspace
 
 #: Verdict and host/path of the crawl's URL rules.
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -60,3 +65,21 @@ def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without passages of 200 bytes that occur elsewhere."""
     cleaned = remove_repeats(table(spark, root, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the tokenizer folder, which ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as compressed token files and describe each one as read back."""
+    path = Workspace(spark, "token-files").path
+    write_token_files(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences_job(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every piece of every document in the packed training sequences."""
+    return pack_documents(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json")).drop("ids")
