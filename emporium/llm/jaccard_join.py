@@ -99,6 +99,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75,
     return grouped.unionAll(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` without near duplicates: the smallest ``doc_id`` of each group stays.
+
+    Rows that repeat a ``doc_id`` count as copies of one document, of which one row stays. Rows
+    without a ``doc_id`` all stay.
+    """
+    groups = Workspace(docs.sparkSession, "groups").write(near_duplicate_groups(docs), "groups")
+    gone = groups.where("doc_id != component_id").select("doc_id")
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(gone.union(repeated), "doc_id", "left_anti")
+    return kept.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def _with_possible_links(regions: DataFrame, percent: int) -> DataFrame:
     """Leave out regions of two documents whose sizes alone rule out a link."""
     sizes = regions.groupBy("region").agg(F.count("*").alias("members"), F.min("size").alias("low"), F.max("size").alias("high"))

@@ -11,12 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.llm.fingerprints import compare_with_edits
 from emporium.llm.jaccard_join import near_duplicate_groups
+from emporium.llm.nearest import nearest_vectors
 from emporium.llm.packing import pack_documents
-from emporium.llm.quality import score_quality, train_quality
+from emporium.llm.pieces import encode_pieces
+from emporium.llm.quality import QualityModel, train_quality
 from emporium.llm.repeated_spans import remove_repeats
+from emporium.llm.scoring import score_documents
 from emporium.llm.token_files import read_token_files, write_token_files
-from emporium.llm.toxicity import score_toxicity, train_toxicity
+from emporium.llm.toxicity import ToxicityModel, train_toxicity
 from emporium.llm.url_filter import judge_urls
 from emporium.llm.workspace import Workspace
 
@@ -43,22 +47,26 @@ def url_verdicts_job(spark: SparkSession, root: str) -> DataFrame:
     return judge_urls(table(spark, root, "pages"), URL_RULES)
 
 
+def toxicity_model(spark: SparkSession, root: str) -> ToxicityModel:
+    """Model fitted on all labels but those of one fold in five."""
+    return train_toxicity(table(spark, root, "documents"), table(spark, root, "labels").where(fold(5) != 0))
+
+
 def toxicity_scores_job(spark: SparkSession, root: str) -> DataFrame:
-    """Toxicity of every document; one fold of five is held out of training."""
-    docs = table(spark, root, "documents")
-    held_out = fold(5) == 0
-    model = train_toxicity(docs, table(spark, root, "labels").where(~held_out))
-    scores = score_toxicity(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    """Toxicity of every document; one fold in five is held out of training."""
+    scores = score_documents(table(spark, root, "documents"), toxicity_model(spark, root))
+    return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_model(spark: SparkSession, root: str) -> QualityModel:
+    """Model fitted on all labels but those of one fold in four."""
+    return train_quality(table(spark, root, "documents"), table(spark, root, "labels").where(fold(4) != 2))
 
 
 def quality_scores_job(spark: SparkSession, root: str) -> DataFrame:
-    """Quality of every document; one fold of four is held out of training."""
-    docs = table(spark, root, "documents")
-    held_out = fold(4) == 2
-    model = train_quality(docs, table(spark, root, "labels").where(~held_out))
-    scores = score_quality(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    """Quality of every document; one fold in four is held out of training."""
+    scores = score_documents(table(spark, root, "documents"), quality_model(spark, root))
+    return scores.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
@@ -83,3 +91,20 @@ def token_files_job(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences_job(spark: SparkSession, root: str) -> DataFrame:
     """Place of every piece of every document in the packed training sequences."""
     return pack_documents(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json")).drop("ids")
+
+
+def document_fingerprints_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they are."""
+    return compare_with_edits(table(spark, root, "documents"))
+
+
+def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every 20th one."""
+    return nearest_vectors(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def piece_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    docs = table(spark, root, "documents")
+    coded = encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))

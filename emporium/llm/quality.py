@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from emporium.llm.byte_text import FOLDED_VALUES, mix, prefix_hashes, span_hashes, utf8_slices, word_spans
 from emporium.llm.workspace import labelled_sample
@@ -40,7 +39,14 @@ class QualityModel:
         latent = (np.log1p(counts) * self.rarity) @ self.projection
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
 
-    def score(self, counts: np.ndarray) -> np.ndarray:
+    def score(self, column: pa.Array) -> np.ndarray:
+        """Score of every text, 0 to 1, higher for better ones.
+
+        Null and empty texts resemble nothing and get the vote of some fixed neighbours.
+        """
+        return np.concatenate([np.zeros(0), *map(self.vote, term_counts(column))])
+
+    def vote(self, counts: np.ndarray) -> np.ndarray:
         if not len(self.labels):
             return np.full(len(counts), 0.5)
         similar = self.project(counts) @ self.vectors.T
@@ -77,22 +83,6 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, d
     return QualityModel(rarity, projection, model.project(counts), labels, neighbours)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better) of every row of ``docs``.
-
-    Null and empty texts have no word forms; they resemble nothing and get the mean label of an
-    arbitrary but fixed set of voters. Other columns are dropped; repeated rows repeat.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [shared.value.score(counts) for counts in term_counts(batch.column("text"))]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(np.concatenate([*scores, np.zeros(0)]))], ["doc_id", "score"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
-
-
 def term_counts(column: pa.Array) -> Iterator[np.ndarray]:
     """Counts of word forms, one row per text, in blocks."""
     for first, stop, data, bounds in utf8_slices(column):

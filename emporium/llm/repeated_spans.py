@@ -15,7 +15,7 @@ The groups that remain are exactly the repeated windows. Digits are compared by
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +30,18 @@ SLICE_BYTES = 1_000_000
 FILTER_BITS = 26
 
 
-def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 200, carry: Sequence[str] = (), as_text: bool = False) -> DataFrame:
     """Cut every byte out of ``text`` that a repeated window of ``window`` bytes covers.
 
     Repeats count wherever they start, the same text included, and are judged on the input.
     Returns for each row ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
-    ``kept`` (the remaining bytes; a cut may fall inside a multi-byte character). Null texts are
-    empty. Repeated rows are repeats of each other; a null ``doc_id`` is kept as it is.
+    ``kept`` (the remaining bytes), then the columns in ``carry``. A cut may fall inside a
+    multi-byte character; ``as_text`` drops what is left of it and returns a string. Null texts
+    are empty. Repeated rows are repeats of each other; a null ``doc_id`` is kept as it is.
     """
     work = Workspace(docs.sparkSession, "repeats")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+                        F.struct(*carry, F.lit(0)).alias("others"))
     texts = texts.withColumn("text_id", F.xxhash64("text"))
     shared, mixed = _repeated_anchors(texts, window, work)
 
@@ -60,8 +62,10 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
                .select("text_id", (F.col("start") + F.col("from")).alias("a"),
                        F.coalesce(F.col("start") + F.col("upto"), "stop").alias("b")).distinct())
     cuts = work.write(covered.groupBy("text_id").agg(F.collect_list(F.struct("a", "b")).alias("cuts")), "cuts")
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(cuts, "text_id", "left").select("doc_id", "text", "cuts").mapInArrow(_cut, schema)
+    others = texts.schema["others"].dataType.simpleString()
+    schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}, others {others}"
+    cleaned = texts.join(cuts, "text_id", "left").select("doc_id", "text", "cuts", "others").mapInArrow(_cut(as_text), schema)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept", *(F.col(f"others.{name}") for name in carry))
 
 
 def _repeated_anchors(texts: DataFrame, window: int, work: Workspace) -> tuple[np.ndarray, np.ndarray]:
@@ -185,25 +189,30 @@ def _windows(window: int):
     return run
 
 
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, removed, spans, kept = [], [], [], []
-        for text, cuts in zip(batch.column("text"), batch.column("cuts")):
-            data = memoryview(text.as_buffer())
-            pieces, end, gone, runs = [], 0, 0, 0
-            if cuts.is_valid:
-                a, b = (cuts.values.field(k).to_numpy() for k in (0, 1))
-                order = np.argsort(a, kind="stable")
-                a, b = a[order], np.maximum.accumulate(b[order])
-                fresh = np.flatnonzero(np.r_[True, a[1:] > b[:-1]])
-                for start, stop in zip(a[fresh].tolist(), b[np.r_[fresh[1:] - 1, len(b) - 1]].tolist()):
-                    pieces.append(data[end:start])
-                    end, gone, runs = stop, gone + stop - start, runs + 1
-            pieces.append(data[end:])
-            sizes.append(len(data))
-            removed.append(gone)
-            spans.append(runs)
-            kept.append(b"".join(pieces))
-        yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-                               pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+def _cut(as_text: bool):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, removed, spans, kept = [], [], [], []
+            for text, cuts in zip(batch.column("text"), batch.column("cuts")):
+                data = memoryview(text.as_buffer())
+                pieces, end, gone, runs = [], 0, 0, 0
+                if cuts.is_valid:
+                    a, b = (cuts.values.field(k).to_numpy() for k in (0, 1))
+                    order = np.argsort(a, kind="stable")
+                    a, b = a[order], np.maximum.accumulate(b[order])
+                    fresh = np.flatnonzero(np.r_[True, a[1:] > b[:-1]])
+                    for start, stop in zip(a[fresh].tolist(), b[np.r_[fresh[1:] - 1, len(b) - 1]].tolist()):
+                        pieces.append(data[end:start])
+                        end, gone, runs = stop, gone + stop - start, runs + 1
+                pieces.append(data[end:])
+                sizes.append(len(data))
+                removed.append(gone)
+                spans.append(runs)
+                rest = b"".join(pieces)
+                kept.append(rest.decode("utf-8", "ignore") if as_text else rest)
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
+                                   pa.array(spans, pa.int64()), pa.array(kept, pa.string() if as_text else pa.binary()),
+                                   batch.column("others")],
+                                  ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "others"])
+
+    return run

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from emporium.llm.byte_text import BYTE_VALUES, FOLDED_VALUES, mix, prefix_hashes, span_hashes, utf8_slices, word_spans
 from emporium.llm.workspace import add_up, labelled_sample
@@ -43,6 +42,15 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def score(self, column: pa.Array) -> np.ndarray:
+        """Score of every text, 0 to 1, higher for toxic ones; null and empty texts have no feature."""
+        table = np.zeros(1 << BUCKET_BITS)
+        table[self.buckets] = self.weights
+        logits = np.full(len(column), self.bias)
+        for rows, buckets in _present(column, table != 0):
+            np.add.at(logits, rows, table[buckets])
+        return 1 / (1 + np.exp(-logits))
+
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, features: int = 4096, sample_rows: int = 20_000,
                    swap_penalty: float = 1.0, steps: int = 300) -> ToxicityModel:
@@ -66,27 +74,6 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, features: int = 4096, sam
     return _fit(found, chosen, prior, swap_penalty, steps)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score`` (0 to 1, higher is more toxic) to ``doc_id`` of every row.
-
-    Null and empty texts get the score of a text without any known feature. Other columns are
-    dropped; repeated rows repeat.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        table = np.zeros(1 << BUCKET_BITS)
-        table[model.buckets] = model.weights
-        for batch in batches:
-            logits = np.full(batch.num_rows, model.bias)
-            for rows, buckets in _present(batch.column("text"), table != 0):
-                np.add.at(logits, rows, table[buckets])
-            yield pa.record_batch([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-logits)))], ["doc_id", "score"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
-
-
 def _present(column: pa.Array, keep: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct (row, feature) pairs of a text column, limited to the features in ``keep``."""
     for first, _, data, bounds in utf8_slices(column):
