@@ -33,6 +33,10 @@ from emporium.llm.workspace import Workspace, add_up
 SKETCH_BITS = 20
 #: Bits of the filter that picks the shingle sets a later pass needs (4 MB).
 FILTER_BITS = 25
+#: Hash buckets of a set's outline, one byte each.
+OUTLINE = 256
+#: Regions of more documents are not thinned out by outlines.
+OUTLINED_MEMBERS = 2000
 #: Shingles of all documents in a region that one task joins.
 REGION_SHINGLES = 400_000
 #: Times a large region is cut by distance before it is cut into blocks.
@@ -58,16 +62,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75,
 
     frequency = docs.sparkSession.sparkContext.broadcast(counts)
     heads = work.write(texts.select("text").mapInArrow(
-        _heads(words, percent, frequency), "head long, set_id long, size long"), "heads")
-    pivots = (heads.groupBy("head").agg(F.min("set_id").alias("region"), F.max("set_id").alias("other"))
-              .where("region != other").select("head", "region"))
-    regions = heads.join(pivots, "head").select("region", "set_id", "size").distinct()
+        _heads(words, percent, frequency), "head long, set_id long, size long, outline binary"), "heads")
+    pivots = work.write(heads.where("head is not null").groupBy("head")
+                        .agg(F.min("set_id").alias("region"), F.max("set_id").alias("other"))
+                        .where("region != other").select("head", "region"), "pivots")
+    # Most heads occur in one set only; a filter of fixed size spares nearly all of them the join.
+    shared = heads.where("head is not null").select("head", "set_id").mapInArrow(
+        _in_filter(_filter_of(pivots.select("head"))), "head long, set_id long")
+    outlines = heads.where("head is null").groupBy("set_id").agg(F.first("size").alias("size"), F.first("outline").alias("outline"))
+    regions = shared.join(pivots, "head").select("region", "set_id").distinct().join(outlines, "set_id")
     regions = work.write(_with_possible_links(regions, percent), "regions")
-    work.drop("heads")
+    work.drop("heads", "pivots")
 
-    wanted = add_up(regions.select("set_id").mapInArrow(_filter_bits, "part binary"),
-                    1 << (FILTER_BITS - 3), np.uint8, np.bitwise_or)
-    wanted = docs.sparkSession.sparkContext.broadcast(wanted)
+    wanted = _filter_of(regions.select("set_id"))
     shingles = texts.select("text").mapInArrow(_sets(words, wanted), "set_id long, shingles binary")
     shingles = work.write(shingles.groupBy("set_id").agg(F.first("shingles").alias("shingles")), "shingles")
 
@@ -113,10 +120,42 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
 
 
 def _with_possible_links(regions: DataFrame, percent: int) -> DataFrame:
-    """Leave out regions of two documents whose sizes alone rule out a link."""
-    sizes = regions.groupBy("region").agg(F.count("*").alias("members"), F.min("size").alias("low"), F.max("size").alias("high"))
-    kept = sizes.where((F.col("members") > 2) | (F.col("low") * 100 >= F.col("high") * percent))
-    return regions.join(kept.select("region"), "region")
+    """Leave out documents that can't be linked with any other of their region.
+
+    An outline counts a set's shingles by hash bucket. Two sets have at most the sum of the
+    smaller counts in common, so outlines rule out most pairs before any set is moved. Very large
+    regions are not thinned out here but cut up later.
+    """
+    members = regions.groupBy("region").agg(F.count("*").alias("members"))
+    placed = regions.join(members, "region")
+    thinned = placed.where(F.col("members") <= OUTLINED_MEMBERS).select("region", "set_id", "size", "outline").groupBy("region").applyInArrow(
+        _thin_out(percent), "region long, set_id long, size long")
+    return thinned.unionAll(placed.where(F.col("members") > OUTLINED_MEMBERS).select("region", "set_id", "size"))
+
+
+def _thin_out(percent: int):
+    def run(region: pa.Table) -> pa.Table:
+        sizes = region.column("size").to_numpy()
+        outlines = np.frombuffer(b"".join(x.as_py() for x in region.column("outline")), np.uint8).reshape(len(sizes), -1)
+        beyond = sizes - outlines.sum(axis=1, dtype=np.int64)  # shingles that didn't fit in a count of one byte
+        linked = np.zeros(len(sizes), dtype=bool)
+        for i in np.argsort(sizes).tolist():
+            if linked[i]:
+                continue
+            common = np.minimum(outlines, outlines[i]).sum(axis=1, dtype=np.int64) + np.minimum(beyond, beyond[i])
+            possible = common * 100 >= (sizes + sizes[i] - common) * percent
+            possible[i] = False
+            linked |= possible
+            linked[i] = possible.any()
+        return region.select(["region", "set_id", "size"]).filter(pa.array(linked))
+
+    return run
+
+
+def _filter_of(keys: DataFrame):
+    """Broadcast bitmap that holds the hashes of all keys, and of few others."""
+    bits = add_up(keys.mapInArrow(_filter_bits, "part binary"), 1 << (FILTER_BITS - 3), np.uint8, np.bitwise_or)
+    return keys.sparkSession.sparkContext.broadcast(bits)
 
 
 def _cut_into_rings(regions: DataFrame, shingles: DataFrame, percent: int, work: Workspace,
@@ -191,7 +230,7 @@ def _heads(words: int, percent: int, frequency):
         counts = frequency.value
         seen: set[int] = set()
         for batch in batches:
-            heads, ids, sizes, lengths = [], [], [], []
+            heads, ids, sizes, lengths, outlines = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 name = _set_id(shingles) if len(shingles) else None
                 if name is None or name in seen:
@@ -203,12 +242,15 @@ def _heads(words: int, percent: int, frequency):
                 ids.append(name)
                 sizes.append(len(shingles))
                 lengths.append(size)
+                buckets = np.bincount((shingles & np.uint64(OUTLINE - 1)).astype(np.int64), minlength=OUTLINE)
+                outlines.append(np.minimum(buckets, 255).astype(np.uint8).tobytes())
             if len(seen) > 500_000:
                 seen.clear()
             if heads:
-                yield pa.record_batch(
-                    [pa.array(np.concatenate(heads).view(np.int64)), pa.array(np.repeat(np.array(ids), lengths)),
-                     pa.array(np.repeat(np.array(sizes), lengths))], ["head", "set_id", "size"])
+                names, rows = ["head", "set_id", "size", "outline"], sum(lengths)
+                yield pa.record_batch([pa.array(np.concatenate(heads).view(np.int64)), pa.array(np.repeat(np.array(ids), lengths)),
+                                       pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.binary())], names)
+                yield pa.record_batch([pa.nulls(len(ids), pa.int64()), pa.array(ids), pa.array(sizes), pa.array(outlines)], names)
 
     return run
 
@@ -224,6 +266,15 @@ def _filter_bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["part"])
 
 
+def _in_filter(wanted):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = _filter_slots(np.asarray(batch.column(0))).astype(np.int64)
+            yield batch.filter(pa.array((wanted.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)))
+
+    return run
+
+
 def _sets(words: int, wanted):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = wanted.value
