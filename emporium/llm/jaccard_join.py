@@ -29,8 +29,9 @@ from emporium.llm.byte_text import mix, shingle_sets
 from emporium.llm.components import connected_components
 from emporium.llm.workspace import Workspace, add_up
 
-#: Counters of the shingle frequency sketch (4 bytes each).
-SKETCH_BITS = 20
+#: Counters of the shingle frequency sketch (4 bytes each) for each document, and their most.
+SKETCH_SHARE = 16
+SKETCH_MOST = 1 << 24
 #: Bits of the filter that picks the shingle sets a later pass needs (4 MB).
 FILTER_BITS = 25
 #: Hash buckets of a set's outline, one byte each.
@@ -55,9 +56,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75,
     """
     work = Workspace(docs.sparkSession, "jaccard")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    counters = 1 << min(SKETCH_MOST, max(1 << 16, SKETCH_SHARE * docs.count())).bit_length() - 1
     profile = work.write(texts.mapInArrow(
-        _profiler(words), "doc_id long, n_shingles long, set_id long, part binary"), "profile")
-    counts = add_up(profile.where("part is not null").select("part"), 1 << SKETCH_BITS, np.uint32)
+        _profiler(words, counters), "doc_id long, n_shingles long, set_id long, part binary"), "profile")
+    counts = add_up(profile.where("part is not null").select("part"), counters, np.uint32)
     sets = profile.where("part is null").drop("part")
 
     frequency = docs.sparkSession.sparkContext.broadcast(counts)
@@ -208,16 +210,16 @@ def _head_length(size: int, percent: int) -> int:
     return size + (-size * percent) // 100 + 1
 
 
-def _profiler(words: int):
+def _profiler(words: int, counters: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_shingles", "set_id", "part"]
-        counts = np.zeros(1 << SKETCH_BITS, dtype=np.uint32)
+        counts = np.zeros(counters, dtype=np.uint32)
         for batch in batches:
             sizes, ids = [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 sizes.append(len(shingles))
                 ids.append(_set_id(shingles))
-                np.add.at(counts, shingles >> np.uint64(64 - SKETCH_BITS), np.uint32(1))
+                np.add.at(counts, shingles & np.uint64(counters - 1), np.uint32(1))
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                                    pa.nulls(len(ids), pa.binary())], names)
         yield pa.record_batch([pa.nulls(1, pa.int64())] * 3 + [pa.array([counts.tobytes()], pa.binary())], names)
@@ -237,7 +239,7 @@ def _heads(words: int, percent: int, frequency):
                     continue
                 seen.add(name)
                 size = _head_length(len(shingles), percent)
-                common = counts[shingles >> np.uint64(64 - SKETCH_BITS)]
+                common = counts[shingles & np.uint64(len(counts) - 1)]
                 heads.append(shingles[np.argsort(common, kind="stable")[:size]])
                 ids.append(name)
                 sizes.append(len(shingles))
