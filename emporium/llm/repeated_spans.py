@@ -8,7 +8,9 @@ suffix leaves the sort as soon as its group holds no other:
    is smallest. Equal windows have equal anchors at equal places. Suffixes that share one anchor
    occurrence are neighbours and travel as one run, which makes the first pass small.
 2. The second digit is the whole text covered by a run. Equal runs are repeated throughout.
-3. Runs with a known anchor but differing text are ordered suffix by suffix on the whole window.
+3. Runs with a known anchor but differing text are ordered by the next quarter-window before and
+   after the anchor, one of which every window holds, and what is left of them suffix by suffix on
+   the whole window.
 
 The groups that remain are exactly the repeated windows. Digits are compared by 64-bit hashes.
 """
@@ -47,13 +49,17 @@ def remove_repeats(docs: DataFrame, window: int = 200, carry: Sequence[str] = ()
 
     broadcast = docs.sparkSession.sparkContext.broadcast((shared, mixed))
     runs = work.write(texts.where(F.octet_length("text") >= window).select("text_id", "text").mapInArrow(
-        _known_runs(window, broadcast), "text_id long, start int, stop int, anchor long, body long, sample binary"), "runs")
-    bodies = runs.groupBy("anchor", "body").agg(F.count("*").alias("times"), F.max("sample").alias("sample"))
+        _known_runs(window, broadcast), "text_id long, start int, stop int, place int, anchor long, body long, sample binary"), "runs")
+    bodies = runs.groupBy("anchor", "body").agg(F.count("*").alias("times"), F.min("place").alias("place"), F.max("sample").alias("sample"))
     bodies = work.write(bodies, "bodies")
     whole = bodies.where("times > 1").select("anchor", "body", F.lit(0).alias("from"), F.lit(None).cast("int").alias("upto"))
 
-    windows = work.write(bodies.where("sample is not null").mapInArrow(
-        _windows(window), "anchor long, body long, times long, at int, digit long"), "windows")
+    differing = bodies.where("sample is not null")
+    sides = differing.select("anchor", "body", "place", "sample").mapInArrow(_sides(window), "anchor long, body long")
+    sides = sides.groupBy("anchor").agg(F.min("body").alias("low"), F.max("body").alias("high")).where("low != high")
+    known_sides = docs.sparkSession.sparkContext.broadcast(_filters(sides.select("anchor", F.lit(False).alias("differ")))[0])
+    windows = work.write(differing.mapInArrow(
+        _windows(window, known_sides), "anchor long, body long, times long, at int, digit long"), "windows")
     repeated = windows.groupBy("anchor", "digit").agg(F.sum("times").alias("total")).where("total > 1")
     single = (windows.where("times = 1").join(repeated, ["anchor", "digit"])
               .select("anchor", "body", F.col("at").alias("from"), (F.col("at") + window).alias("upto")))
@@ -73,9 +79,19 @@ def _repeated_anchors(texts: DataFrame, window: int, work: Workspace) -> tuple[n
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, _, anchors, bodies, _, _ in suffix_runs(batch.column("text"), window):
+            for _, _, _, _, anchors, bodies, _, _ in suffix_runs(batch.column("text"), window):
                 yield pa.record_batch([pa.array(anchors), pa.array(bodies)], ["anchor", "body"])
 
+    anchors = texts.where(F.octet_length("text") >= window).select("text").mapInArrow(run, "anchor long, body long")
+    shared = (anchors.groupBy("anchor").agg(F.count("*").alias("times"), F.min("body").alias("low"), F.max("body").alias("high"))
+              .where("times > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")))
+    shared = work.write(shared, "anchors")
+    return _filters(shared)
+
+
+def _filters(anchors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmaps of fixed size: all values of ``anchor``, and those with ``differ``."""
+
     def bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters = np.zeros((2, 1 << FILTER_BITS), dtype=bool)
         for batch in batches:
@@ -84,11 +100,7 @@ def _repeated_anchors(texts: DataFrame, window: int, work: Workspace) -> tuple[n
             filters[1, slots[batch.column("differ").to_numpy(zero_copy_only=False)]] = True
         yield pa.record_batch([pa.array([np.packbits(filters, axis=1, bitorder="little").tobytes()], pa.binary())], ["part"])
 
-    anchors = texts.where(F.octet_length("text") >= window).select("text").mapInArrow(run, "anchor long, body long")
-    shared = (anchors.groupBy("anchor").agg(F.count("*").alias("times"), F.min("body").alias("low"), F.max("body").alias("high"))
-              .where("times > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")))
-    shared = work.write(shared, "anchors")
-    filters = add_up(shared.coalesce(64).mapInArrow(bits, "part binary"), 1 << (FILTER_BITS - 2), np.uint8, np.bitwise_or, 8)
+    filters = add_up(anchors.coalesce(64).mapInArrow(bits, "part binary"), 1 << (FILTER_BITS - 2), np.uint8, np.bitwise_or, 8)
     return filters[:len(filters) // 2], filters[len(filters) // 2:]
 
 
@@ -104,7 +116,7 @@ def suffix_runs(column: pa.Array, window: int) -> Iterator[tuple]:
     """Runs of neighbouring window starts that share one anchor occurrence.
 
     Yields arrays per slice: row, first start and end of the last window (both within the row's
-    text), anchor digit, body digit, then the slice's bytes and each run's place in them.
+    text), place of the anchor after the start, anchor digit, body digit, then the slice's bytes and each run's place in them.
     """
     half = window // 2
     width = window - half + 1
@@ -126,7 +138,7 @@ def suffix_runs(column: pa.Array, window: int) -> Iterator[tuple]:
         anchor = chosen[a]
         body = mix(span_hashes(sums, a, b) + BYTE_VALUES[0] * (anchor - a).astype(np.uint64) + (b - a).astype(np.uint64))
         offset = bounds[row[a]]
-        yield (row[a] + first, a - offset, b - offset, digits[anchor].view(np.int64), body.view(np.int64), data, a)
+        yield (row[a] + first, a - offset, b - offset, anchor - a, digits[anchor].view(np.int64), body.view(np.int64), data, a)
 
 
 def _leftmost_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -147,7 +159,7 @@ def _known_runs(window: int, broadcast):
         sampled: set[int] = set()
         for batch in batches:
             ids = batch.column("text_id").to_numpy()
-            for rows, starts, stops, anchors, bodies, data, places in suffix_runs(batch.column("text"), window):
+            for rows, starts, stops, within, anchors, bodies, data, places in suffix_runs(batch.column("text"), window):
                 slots = _slots(anchors)
                 known = np.flatnonzero(_has(shared, slots))
                 samples: list[bytes | None] = [None] * len(known)
@@ -161,27 +173,63 @@ def _known_runs(window: int, broadcast):
                     sampled.clear()
                 yield pa.record_batch(
                     [pa.array(ids[rows[known]]), pa.array(starts[known].astype(np.int32)), pa.array(stops[known].astype(np.int32)),
-                     pa.array(anchors[known]), pa.array(bodies[known]), pa.array(samples, pa.binary())],
-                    ["text_id", "start", "stop", "anchor", "body", "sample"])
+                     pa.array(within[known].astype(np.int32)), pa.array(anchors[known]), pa.array(bodies[known]), pa.array(samples, pa.binary())],
+                    ["text_id", "start", "stop", "place", "anchor", "body", "sample"])
+
+    return run
+
+
+def _samples(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of all samples end to end, and where each begins (one more at the end)."""
+    sample = part.column("sample").cast(pa.large_binary())
+    offsets = np.frombuffer(sample.buffers()[1], dtype=np.int64)[sample.offset:sample.offset + len(sample) + 1]
+    return np.frombuffer(sample.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def _side_keys(part: pa.RecordBatch, sums: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Digits of the quarter-window before each sample's anchor and after it; 0 where there is none."""
+    quarter, half = (window - window // 2) // 2, window // 2
+    at = offsets[:-1] + part.column("place").to_numpy()
+    anchors = part.column("anchor").to_numpy().view(np.uint64)
+    keys = np.zeros((2, len(at)), dtype=np.uint64)
+    for side, (begin, end) in enumerate(((at - quarter, at), (at + half, at + half + quarter))):
+        there = (begin >= offsets[:-1]) & (end <= offsets[1:])
+        keys[side, there] = mix(anchors[there] + span_hashes(sums, begin[there], end[there]) + np.uint64(side))
+    return keys.view(np.int64)
+
+
+def _sides(window: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 2000):
+                part = batch.slice(first, 2000)
+                data, offsets = _samples(part)
+                for keys in _side_keys(part, prefix_hashes(data), offsets, window):
+                    there = pa.array(keys != 0)
+                    yield pa.record_batch([pa.array(keys).filter(there), part.column("body").filter(there)], ["anchor", "body"])
 
     return run
 
 
-def _windows(window: int):
-    """Whole-window digit of every suffix in a run's text."""
+def _windows(window: int, known_sides):
+    """Whole-window digit of every suffix in a run's text that still has company."""
+    quarter = (window - window // 2) // 2
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 2000):
                 part = batch.slice(first, 2000)
-                sample = part.column("sample").cast(pa.large_binary())
-                offsets = np.frombuffer(sample.buffers()[1], dtype=np.int64)[sample.offset:sample.offset + len(sample) + 1]
-                data = np.frombuffer(sample.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]
+                data, offsets = _samples(part)
+                sums = prefix_hashes(data)
+                before, after = (_has(known_sides.value, _slots(keys)) & (keys != 0) for keys in _side_keys(part, sums, offsets, window))
                 counts = np.diff(offsets) - window + 1
                 row = np.repeat(np.arange(len(counts)), counts)
                 at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-                begin = (offsets - offsets[0])[row] + at
-                digit = mix(span_hashes(prefix_hashes(data), begin, begin + window)).view(np.int64)
+                wide = part.column("place").to_numpy()[row] - at >= quarter
+                keep = np.where(wide, before[row], after[row])
+                row, at = row[keep], at[keep]
+                begin = offsets[row] + at
+                digit = mix(span_hashes(sums, begin, begin + window)).view(np.int64)
                 columns = [part.column(name).to_numpy()[row] for name in ("anchor", "body", "times")]
                 yield pa.record_batch([*map(pa.array, columns), pa.array(at.astype(np.int32)), pa.array(digit)],
                                       ["anchor", "body", "times", "at", "digit"])
