@@ -68,6 +68,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, carry: Sequence[str] = ()
                .select("text_id", (F.col("start") + F.col("from")).alias("a"),
                        F.coalesce(F.col("start") + F.col("upto"), "stop").alias("b")).distinct())
     cuts = work.write(covered.groupBy("text_id").agg(F.collect_list(F.struct("a", "b")).alias("cuts")), "cuts")
+    work.drop("anchors", "runs", "bodies", "windows")
     others = texts.schema["others"].dataType.simpleString()
     schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}, others {others}"
     cleaned = texts.join(cuts, "text_id", "left").select("doc_id", "text", "cuts", "others").mapInArrow(_cut(as_text), schema)
