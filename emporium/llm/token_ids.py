@@ -54,7 +54,7 @@ class TokenEncoder:
     they are forgotten and encoded anew, which costs time but changes no result.
     """
 
-    def __init__(self, path: str, capacity: int = 900_000) -> None:
+    def __init__(self, path: str, capacity: int = 500_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
