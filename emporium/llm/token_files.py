@@ -190,7 +190,7 @@ def _tokenize(tokenizer: str):
     return run
 
 
-def token_batches(batches: Iterable[pa.RecordBatch], tokenizer: str, rows: int = 1000) -> Iterator[tuple]:
+def token_batches(batches: Iterable[pa.RecordBatch], tokenizer: str, rows: int = 500) -> Iterator[tuple]:
     """Ids with the end id after each text, where each text begins, and the texts' ``doc_id``."""
     for batch in batches:
         for first in range(0, batch.num_rows, rows):

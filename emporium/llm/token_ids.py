@@ -54,7 +54,7 @@ class TokenEncoder:
     they are forgotten and encoded anew, which costs time but changes no result.
     """
 
-    def __init__(self, path: str, capacity: int = 500_000) -> None:
+    def __init__(self, path: str, capacity: int = 400_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -135,8 +135,12 @@ class TokenEncoder:
         return ids, sizes
 
     def _flat(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
-        lists = [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(lists), np.uint32), list(map(len, lists))
+        ids, sizes = [np.zeros(0, np.uint32)], []
+        for first in range(0, len(texts), 500):  # an encoding takes far more memory than its ids
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[first:first + 500], add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            sizes += map(len, found)
+        return np.concatenate(ids), sizes
 
 
 _ENCODERS: dict[str, TokenEncoder] = {}
