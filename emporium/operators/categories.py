@@ -20,7 +20,7 @@ def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
         .dropDuplicates(["product_category_name"])
     return (
         products.select("product_id", "product_category_name").dropDuplicates(["product_id"])
-        .join(F.broadcast(names), "product_category_name", "left")
+        .join(names, "product_category_name", "left")
         .select("product_id", category_label(F.col("product_category_name_english"),
                                              F.col("product_category_name")).alias("category"))
     )

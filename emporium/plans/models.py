@@ -57,7 +57,7 @@ def review_score_data(rollup: DataFrame, reviews: DataFrame) -> DataFrame:
 def fit_review_score(train: DataFrame):
     """Fit the review-score pipeline on training orders."""
     stages = [
-        VectorAssembler(inputCols=list(REVIEW_FEATURES), outputCol="features", handleInvalid="skip"),
+        VectorAssembler(inputCols=list(REVIEW_FEATURES), outputCol="features", handleInvalid="error"),
         RandomForestClassifier(featuresCol="features", labelCol="label_d", numTrees=60, maxDepth=4, seed=7),
     ]
     return Pipeline(stages=stages).fit(train.withColumn("label_d", F.col("label").cast("double")))

@@ -41,7 +41,7 @@ def route_files(manifest: DataFrame, tokens: Iterable[str] = TABLE_TOKENS) -> Da
     """
     base = F.substring_index(F.col("path"), "/", -1)
     parts = F.split(base, "_")
-    is_csv = F.lower(base).endswith(".csv")
+    is_csv = base.endswith(".csv")
     token = F.when(is_csv & (F.size(parts) >= 2), F.get(parts, 1))
     known = F.array(*[F.lit(t) for t in tokens])
     return manifest.select(

@@ -38,8 +38,16 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a header CSV dataset into a folder that must not exist yet."""
-    df.write.mode("errorifexists").option("header", "true").csv(path)
+    """Write a header CSV dataset into a folder that must not exist yet, with its text as it is."""
+    (df.write.mode("errorifexists").option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read what ``write_csv`` wrote: quoted empty text stays text, an empty field is null."""
+    # Any null marker that no field holds will do; with the default, empty text would turn null.
+    reader = spark.read.option("header", "true").option("nullValue", "\x00")
+    return (reader.option("inferSchema", "true") if schema is None else reader.schema(schema)).csv(path)
 
 
 def mark_complete(spark: SparkSession, root: str, run_id: str, counts: Mapping[str, int]) -> None:
@@ -104,9 +112,7 @@ def read_published(spark: SparkSession, root: str, table: str, fmt: str = "parqu
     path = run_path(root, run_id or latest_run(spark, root), table)
     if fmt == "parquet":
         return spark.read.parquet(path)
-    reader = spark.read.option("header", "true")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return read_csv(spark, path, schema)
 
 
 def shared_dir(spark: SparkSession, name: str) -> str:

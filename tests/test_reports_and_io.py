@@ -242,3 +242,15 @@ def test_replayed_batches_add_nothing(spark):
     for attempt in range(2):
         landing_ingest.process_batch(text, 0, f"{base}/orders", f"{base}/quarantine")
     assert spark.read.parquet(f"{base}/orders").count() == 1
+
+
+def test_csv_output_keeps_text_as_it_is(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="emporium-csv-"), "text")
+    rows = [(1, " AV "), (2, ""), (3, None), (4, 'a "b", c')]
+    sinks.write_csv(spark.createDataFrame(rows, "id int, state string"), out)
+    assert sorted(map(tuple, sinks.read_csv(spark, out, "id int, state string").collect())) == rows
+
+
+def test_only_lower_case_csv_names_are_routed(spark):
+    files = spark.createDataFrame([("x/shop_buyers_dataset.CSV", 1), ("x/shop_buyers_dataset.csv", 1)], "path string, length long")
+    assert {r.path[-3:]: r.token for r in landing.route_files(files).collect()} == {"CSV": None, "csv": "buyers"}
