@@ -4,15 +4,13 @@
 * Q2 ``top_categories``: the two English categories with the highest fact revenue, with units.
 * Q3 ``top_sellers_by_state``: in each seller state, the seller or sellers with the top revenue.
 
-``kpi_answers`` reads a published star, stores Q1 and Q3 as header CSV answers (one run, see
-``emporium.sources.sinks``) and reports Q2 in the job log without storing it (``show=True`` also
-prints it as a table).
+``kpi_answers`` reads a published star, stores Q1 and Q3 as header CSV under ``business_answer/Q1``
+and ``business_answer/Q3`` (a rerun's answers take the place of the last, see
+``emporium.sources.sinks``) and prints Q2 without storing it.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +22,6 @@ from emporium.plans import warehouse as W
 from emporium.sources import sinks
 from emporium.sources.tables import RawTables, buyers_once
 
-log = logging.getLogger(__name__)
-
 # Column types of the stored Q1 answer, used to read it back without inference.
 Q1_SCHEMA = T.StructType([
     T.StructField("state", T.StringType()),
@@ -34,6 +30,13 @@ Q1_SCHEMA = T.StructType([
     T.StructField("total_revenue", T.DecimalType(18, 2)),
 ])
 
+# Column types of the stored Q3 answer.
+Q3_SCHEMA = T.StructType([
+    T.StructField("seller_state", T.StringType()),
+    T.StructField("seller_id", T.StringType()),
+    T.StructField("total_revenue", T.DecimalType(18, 2)),
+])
+
 
 def revenue_by_state_month(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Q1: exact fact revenue per (customer state, year, month name) of the order date."""
@@ -80,26 +83,33 @@ def top_sellers_by_state(fact: DataFrame, sellers: DataFrame) -> DataFrame:
         "seller_state", "seller_id", "total_revenue")
 
 
-def kpi_answers(spark: SparkSession, star_root: str, answers_root: str, show: bool = False) -> DataFrame:
-    """Answer Q1-Q3 on the newest published star; store Q1 and Q3; return (answer, row_count)."""
+def answers_folder(root: str) -> str:
+    """Where the stored answers lie under ``root``, one folder for each question."""
+    return f"{root.rstrip('/')}/business_answer"
+
+
+def kpi_answers(spark: SparkSession, star_root: str, answers_root: str) -> DataFrame:
+    """Answer Q1-Q3 on the newest published star; store Q1 and Q3, print Q2; return (answer, row_count)."""
     star = W.read_star(spark, star_root)
     q1 = revenue_by_state_month(star["facttable"], star["customers_dim"])
     q2 = top_categories(star["facttable"], star["product_dim"])
     q3 = top_sellers_by_state(star["facttable"], star["sellers_dim"])
-    _, counts = sinks.publish(spark, answers_root, {"Q1": q1, "Q3": q3}, fmt="csv")
+    _, counts = sinks.publish(spark, answers_folder(answers_root), {"Q1": q1, "Q3": q3}, fmt="csv")
     q2_rows = q2.collect()
     for row in q2_rows:
-        log.info("Q2 %s: %s units, revenue %s", row["product_category_name_english"],
-                 row["quantity_sold"], row["total_revenue"])
-    if show:
-        q2.show(truncate=False)
+        print(f"Q2 {row['product_category_name_english']}: {row['quantity_sold']} units, revenue {row['total_revenue']}")
     return sinks.row_counts_frame(
         spark, [("Q1", counts["Q1"]), ("Q2", len(q2_rows)), ("Q3", counts["Q3"])], name_col="answer")
 
 
 def read_q1_answer(spark: SparkSession, answers_root: str) -> DataFrame:
     """The newest stored Q1 answer, every part file, typed by ``Q1_SCHEMA``."""
-    return sinks.read_published(spark, answers_root, "Q1", fmt="csv", schema=Q1_SCHEMA)
+    return sinks.read_published(spark, answers_folder(answers_root), "Q1", fmt="csv", schema=Q1_SCHEMA)
+
+
+def read_q3_answer(spark: SparkSession, answers_root: str) -> DataFrame:
+    """The newest stored Q3 answer, every part file, typed by ``Q3_SCHEMA``."""
+    return sinks.read_published(spark, answers_folder(answers_root), "Q3", fmt="csv", schema=Q3_SCHEMA)
 
 
 def store_q1_answer(spark: SparkSession, root: str) -> str:
@@ -107,15 +117,15 @@ def store_q1_answer(spark: SparkSession, root: str) -> str:
     raw = RawTables(spark, root)
     fact = L.fact_order_items(raw.order_units, raw.order_headers)
     answers_root = sinks.shared_dir(spark, "answers")
-    sinks.publish(spark, answers_root, {"Q1": revenue_by_state_month(fact, raw.buyers)}, fmt="csv")
+    sinks.publish(spark, answers_folder(answers_root), {"Q1": revenue_by_state_month(fact, raw.buyers)}, fmt="csv")
     return answers_root
 
 
 # Runners over the raw extracts under ``root``.
 
 def revenue_by_state_month_job(spark: SparkSession, root: str) -> DataFrame:
-    raw = RawTables(spark, root)
-    return revenue_by_state_month(L.fact_order_items(raw.order_units, raw.order_headers), raw.buyers)
+    """Store the Q1 answer and return its rows."""
+    return read_q1_answer(spark, store_q1_answer(spark, root))
 
 
 def top_categories_job(spark: SparkSession, root: str) -> DataFrame:
@@ -125,8 +135,12 @@ def top_categories_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_sellers_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the Q3 answer and return its rows."""
     raw = RawTables(spark, root)
-    return top_sellers_by_state(L.fact_order_items(raw.order_units, raw.order_headers), raw.merchants)
+    best = top_sellers_by_state(L.fact_order_items(raw.order_units, raw.order_headers), raw.merchants)
+    answers_root = sinks.shared_dir(spark, "answers")
+    sinks.publish(spark, answers_folder(answers_root), {"Q3": best}, fmt="csv")
+    return read_q3_answer(spark, answers_root)
 
 
 def kpi_answers_job(spark: SparkSession, root: str) -> DataFrame:

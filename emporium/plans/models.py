@@ -13,9 +13,6 @@ both report the test score of the model next to a constant baseline.
 
 from __future__ import annotations
 
-import logging
-
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -24,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.operators import lines as L
+from emporium.sources.sinks import stored
 from emporium.sources.tables import RawTables, reviews_once
 
-log = logging.getLogger(__name__)
-
 # Orders purchased before this date train the models; the rest test them.
 SPLIT_DATE = "2018-04-01"
 
@@ -65,8 +61,8 @@ def fit_review_score(train: DataFrame):
 
 def predict_review_score(rollup: DataFrame, reviews: DataFrame, report: dict | None = None) -> DataFrame:
     """One row per test order: predicted_score (1 to 5) and actual_score."""
-    # Fitting, scoring and reporting each pass over the data; keep one materialised copy.
-    data = review_score_data(rollup, reviews).persist(StorageLevel.MEMORY_AND_DISK)
+    # Fitting, scoring and reporting each pass over the data; store them once.
+    data = stored(review_score_data(rollup, reviews), "review-score-data")
     train, test = _split(data)
     model = fit_review_score(train)
     predicted = model.transform(test).select(
@@ -84,9 +80,7 @@ def review_score_report(train: DataFrame, predicted: DataFrame) -> dict:
         F.avg((F.col("predicted_score") == F.col("actual_score")).cast("double")).alias("model"),
         F.avg((F.col("actual_score") == F.lit(mode)).cast("double")).alias("baseline"),
     ).first()
-    out = {"model_accuracy": row["model"], "baseline_accuracy": row["baseline"], "baseline_label": mode}
-    log.info("review score model: %s", out)
-    return out
+    return {"model_accuracy": row["model"], "baseline_accuracy": row["baseline"], "baseline_label": mode}
 
 
 def main_seller_state(sales: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -128,7 +122,7 @@ def fit_delivery_delay(train: DataFrame):
 def predict_delivery_delay(rollup: DataFrame, sales: DataFrame, merchants: DataFrame,
                            report: dict | None = None) -> DataFrame:
     """One row per test order: predicted_delay in days and actual_delay."""
-    data = delivery_delay_data(rollup, sales, merchants).persist(StorageLevel.MEMORY_AND_DISK)
+    data = stored(delivery_delay_data(rollup, sales, merchants), "delivery-delay-data")
     train, test = _split(data)
     model = fit_delivery_delay(train)
     predicted = model.transform(test).select(
@@ -145,9 +139,7 @@ def delivery_delay_report(train: DataFrame, predicted: DataFrame) -> dict:
         F.sqrt(F.avg(F.pow(F.col("predicted_delay") - F.col("actual_delay"), 2))).alias("model"),
         F.sqrt(F.avg(F.pow(F.lit(mean) - F.col("actual_delay"), 2))).alias("baseline"),
     ).first()
-    out = {"model_rmse": row["model"], "baseline_rmse": row["baseline"], "baseline_mean": mean}
-    log.info("delivery delay model: %s", out)
-    return out
+    return {"model_rmse": row["model"], "baseline_rmse": row["baseline"], "baseline_mean": mean}
 
 
 # Runners over the raw extracts under ``root``.
@@ -155,11 +147,17 @@ def delivery_delay_report(train: DataFrame, predicted: DataFrame) -> dict:
 def predict_review_score_job(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     rollup = L.order_rollup(raw.order_units, raw.order_headers, raw.buyers)
-    return predict_review_score(rollup, raw.reviews, report={})
+    report: dict = {}
+    predicted = predict_review_score(rollup, raw.reviews, report)
+    print(f"review score, accuracy on test orders: {report}")
+    return predicted
 
 
 def predict_delivery_delay_job(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     rollup = L.order_rollup(raw.order_units, raw.order_headers, raw.buyers)
     sales = L.sales_lines_of(raw.order_units, raw.order_headers)
-    return predict_delivery_delay(rollup, sales, raw.merchants, report={})
+    report: dict = {}
+    predicted = predict_delivery_delay(rollup, sales, raw.merchants, report)
+    print(f"delivery delay, error on test orders in days: {report}")
+    return predicted

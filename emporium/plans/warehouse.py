@@ -14,8 +14,8 @@ from emporium.functions.dates import CALENDAR_END, CALENDAR_START, dim_date
 from emporium.operators import lines as L
 from emporium.sources import sinks
 from emporium.sources.csv_files import read_text_csv, split_typed
-from emporium.sources.landing import TABLE_TOKENS, landing_file_routing, routed_paths
-from emporium.sources.schemas import RAW_SCHEMAS, WAREHOUSE_INPUTS
+from emporium.sources.landing import landing_file_routing, routed_paths, table_tokens
+from emporium.sources.schemas import MULTI_LINE_TABLES, RAW_SCHEMAS, WAREHOUSE_INPUTS
 from emporium.sources.tables import RawTables, buyers_once, headers_once, read_table
 
 # Names of the published warehouse tables, in the order the rebuild writes them.
@@ -47,38 +47,35 @@ def dim_order(headers: DataFrame) -> DataFrame:
 
 
 def key_profile(df: DataFrame, key: str) -> tuple[int, int]:
-    """(number of keys, largest number of different rows under one key) in one aggregation.
+    """(number of keys, keys with different rows) in one aggregation; exact repeated rows are alike.
 
-    Exact repeated rows count once, so a key is unique when that largest number is 1.
+    Rows are compared by hash, so two numbers for each key are shuffled instead of whole rows.
     """
-    row = df.groupBy(key).agg(F.countDistinct(F.struct(*df.columns)).alias("_v")) \
-        .agg(F.count(F.lit(1)).alias("keys"), F.max("_v").alias("worst")).first()
-    return int(row["keys"] or 0), int(row["worst"] or 0)
+    # A hash passes over nulls, so which columns are null is hashed as well.
+    content = F.xxhash64(*df.columns, *[F.col(name).isNull() for name in df.columns])
+    row = df.select(key, content.alias("_row")).groupBy(key).agg((F.min("_row") != F.max("_row")).alias("_differs")) \
+        .agg(F.count(F.lit(1)).alias("keys"), F.count_if("_differs").alias("conflicts")).first()
+    return row["keys"], row["conflicts"]
 
 
-def check_unique_keys(dims: dict[str, tuple[DataFrame, str]]) -> None:
-    """Fail naming each dimension whose key repeats with different contents."""
-    bad = [name for name, (df, key) in dims.items() if key_profile(df, key)[1] > 1]
-    if bad:
-        raise ValueError(f"dimension keys are not unique in: {', '.join(sorted(bad))}")
-
-
-def check_inputs(frames: dict[str, DataFrame], keys: dict[str, tuple[str, str]]) -> None:
+def check_inputs(frames: dict[str, DataFrame | None], keys: dict[str, tuple[str, str]]) -> None:
     """Fail naming missing or empty inputs, then dimensions whose keys repeat with different rows.
 
-    ``keys`` maps an input to (dimension name, key column); each such input is profiled in one
-    aggregation that answers both questions.
+    A missing input is None. ``keys`` maps an input to (dimension name, key column); each such input
+    is profiled in one aggregation that answers both questions.
     """
     empty, bad = [], []
     for name, df in frames.items():
-        if name in keys:
+        if df is None:
+            empty.append(name)
+        elif name in keys:
             dim, key = keys[name]
-            n_keys, worst = key_profile(df, key)
+            n_keys, conflicts = key_profile(df, key)
             if n_keys == 0:
                 empty.append(name)
-            elif worst > 1:
+            elif conflicts:
                 bad.append(dim)
-        elif df.limit(1).count() == 0:
+        elif df.isEmpty():
             empty.append(name)
     if empty:
         raise ValueError(f"required tables are missing or empty: {', '.join(sorted(empty))}")
@@ -108,15 +105,18 @@ def build_star(spark: SparkSession, raw: RawTables, start: str = CALENDAR_START,
     }
 
 
-def _read_landing(spark: SparkSession, landing_root: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Route the landing folder's CSV files to tables and read each with its declared schema.
+def read_landing(spark: SparkSession, landing_root: str,
+                 tables: tuple[str, ...] = WAREHOUSE_INPUTS) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Route the landing folder's CSV files to ``tables`` and read each with its declared schema.
 
-    Returns the typed tables and the malformed rows of all of them (text, with table and file).
+    Any raw extract can be named, such as ``payments`` and ``reviews``. Returns the typed tables and
+    the malformed rows of all of them (text, with table and file).
     """
-    paths = routed_paths(landing_file_routing(spark, landing_root, TABLE_TOKENS))
+    tokens = table_tokens(tables)
+    paths = routed_paths(landing_file_routing(spark, landing_root, tokens), tokens)
     frames, rejects = {}, []
-    for name in WAREHOUSE_INPUTS:
-        good, bad = split_typed(read_text_csv(spark, paths[name]), RAW_SCHEMAS[name])
+    for name in tables:
+        good, bad = split_typed(read_text_csv(spark, paths[name], name in MULTI_LINE_TABLES), RAW_SCHEMAS[name])
         frames[name] = good
         rejects.append(bad.select(F.lit(name).alias("table_name"), "source_file",
                                   F.to_json(F.struct(*[c for c in bad.columns if c != "source_file"])).alias("row")))
@@ -138,9 +138,9 @@ def refresh_warehouse(spark: SparkSession, raw_root: str, out_root: str, raw_for
     """
     extra: dict[str, DataFrame] = {}
     if raw_format == "parquet":
-        frames = {name: read_table(spark, raw_root, name) for name in WAREHOUSE_INPUTS}
+        frames = {name: sinks.read_if_written(read_table, spark, raw_root, name) for name in WAREHOUSE_INPUTS}
     elif raw_format == "landing":
-        frames, extra["quarantine"] = _read_landing(spark, raw_root)
+        frames, extra["quarantine"] = read_landing(spark, raw_root)
     else:
         raise ValueError(f"unsupported raw format {raw_format!r}")
     # Exact repeated rows are copies and collapse; a key that still repeats has conflicting rows,

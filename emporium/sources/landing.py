@@ -1,36 +1,43 @@
 """Landing folder: list raw files, route them to tables, and check that required inputs exist.
 
 Raw CSV files land as ``<prefix>_<token>_<suffix>.csv``, the token naming the table without
-underscores (``orderheaders``, ``orderunits``, ...). The listing is a Spark ``binaryFile`` scan that
-selects only ``path`` and ``length``, so no file content is read and the listing is distributed.
+underscores (``orderheaders``, ``orderunits``, ...). The folder is listed through the file system
+itself, because Spark's readers pass over empty files and names that start with ``_`` or ``.``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# File-name tokens of the raw tables and the table each routes to.
-TABLE_TOKENS = {
-    "orderheaders": "order_headers",
-    "orderunits": "order_units",
-    "buyers": "buyers",
-    "merchants": "merchants",
-    "products": "products",
-    "categorynames": "category_names",
-}
+from emporium.sources.schemas import WAREHOUSE_INPUTS
+
+
+def table_tokens(tables: Iterable[str]) -> dict[str, str]:
+    """File-name token of each table, which is its name without underscores, and the table."""
+    return {table.replace("_", ""): table for table in tables}
+
+
+# Tokens of the tables that the warehouse rebuild needs.
+TABLE_TOKENS = table_tokens(WAREHOUSE_INPUTS)
 
 
 def file_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` at any depth: path and length in bytes (directories excluded)."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "length")
-    )
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    rows = []
+    try:
+        files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+        while files.hasNext():
+            file = files.next()
+            rows.append((file.getPath().toString(), file.getLen()))
+    except Py4JJavaError as exc:
+        if exc.java_exception.getClass().getSimpleName() != "FileNotFoundException":
+            raise
+    return spark.createDataFrame(rows, "path string, length bigint")
 
 
 def route_files(manifest: DataFrame, tokens: Iterable[str] = TABLE_TOKENS) -> DataFrame:
@@ -52,38 +59,30 @@ def route_files(manifest: DataFrame, tokens: Iterable[str] = TABLE_TOKENS) -> Da
     )
 
 
-def check_routing(routed: DataFrame, required: Iterable[str] = TABLE_TOKENS) -> None:
-    """Fail when the folder is empty or when a required token has no file, naming the tables."""
+def check_routing(routed: DataFrame, tokens: Mapping[str, str] = TABLE_TOKENS) -> None:
+    """Fail when the folder is empty or when a token has no file, naming the tables."""
     present = {r["token"] for r in routed.where("routed").select("token").distinct().collect()}
-    if not present and routed.limit(1).count() == 0:
+    if not present and routed.isEmpty():
         raise FileNotFoundError("the landing folder holds no files")
-    missing = sorted(set(required) - present)
+    missing = sorted(set(tokens) - present)
     if missing:
-        names = ", ".join(TABLE_TOKENS.get(t, t) for t in missing)
+        names = ", ".join(tokens[t] for t in missing)
         raise FileNotFoundError(f"no landing file for required tables: {names}")
 
 
-def landing_file_routing(spark: SparkSession, root: str, required: Iterable[str] = TABLE_TOKENS) -> DataFrame:
-    """One row per landed file with its token and whether it routes to a table; checks inputs."""
-    try:
-        manifest = file_manifest(spark, root)
-    except Exception as exc:
-        raise FileNotFoundError(f"the landing folder {root} holds no files") from exc
-    routed = route_files(manifest)
-    check_routing(routed, required)
+def landing_file_routing(spark: SparkSession, root: str, tokens: Mapping[str, str] = TABLE_TOKENS) -> DataFrame:
+    """One row per landed file with its token and whether it routes to a table; checks inputs.
+
+    ``tokens`` names the tables to expect; ``table_tokens`` builds it for others than the default.
+    """
+    routed = route_files(file_manifest(spark, root), tokens)
+    check_routing(routed, tokens)
     return routed
 
 
-def routed_paths(routed: DataFrame) -> dict[str, list[str]]:
+def routed_paths(routed: DataFrame, tokens: Mapping[str, str] = TABLE_TOKENS) -> dict[str, list[str]]:
     """Table name -> list of file paths, from a routed manifest (one path per landed file)."""
     out: dict[str, list[str]] = {}
     for r in routed.where("routed").select("token", "path").collect():
-        out.setdefault(TABLE_TOKENS[r["token"]], []).append(r["path"])
+        out.setdefault(tokens[r["token"]], []).append(r["path"])
     return out
-
-
-def require_tables(frames: Mapping[str, DataFrame]) -> None:
-    """Fail naming every required table that is missing or has no rows."""
-    empty = [name for name, df in frames.items() if df is None or df.limit(1).count() == 0]
-    if empty:
-        raise ValueError(f"required tables are missing or empty: {', '.join(sorted(empty))}")

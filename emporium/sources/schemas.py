@@ -127,5 +127,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "campaign_orders": CAMPAIGN_ORDERS,
 }
 
+# Extracts whose free text can hold line breaks, so that their CSV files can't be split.
+MULTI_LINE_TABLES = ("reviews",)
+
 # The six extracts the warehouse rebuild needs.
 WAREHOUSE_INPUTS = ("order_headers", "order_units", "buyers", "merchants", "products", "category_names")

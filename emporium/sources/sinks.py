@@ -1,24 +1,25 @@
 """Writing and reading published datasets.
 
 Parquet has no multi-table commit, so a set of tables is published as a *run*: every table is
-written into a fresh folder ``<root>/runs/<run_id>/<table>``, and a one-row completion marker
-``<root>/runs/<run_id>/_complete`` is written last. Readers take the newest run that has a marker,
+written into a fresh folder ``<root>/<table>/<run_id>``, and a completion marker
+``<root>/complete_runs/<run_id>`` is written last. Readers take the newest run that has a marker,
 so they never see a half-written run or mix tables of two runs. A run that stopped part-way has
-no marker and is ignored; rerunning writes a new complete run. Nothing is overwritten or deleted:
-earlier runs stay until whoever owns the storage prunes them.
+no marker and is ignored; rerunning writes a new complete run, which takes the place of the last.
+Nothing is overwritten or deleted: earlier runs stay until whoever owns the storage prunes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MARKER = "_complete"
+_MARKERS = "complete_runs"
 
 
 def new_run_id() -> str:
@@ -27,9 +28,26 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def run_path(root: str, run_id: str, table: str | None = None) -> str:
-    base = f"{root.rstrip('/')}/runs/{run_id}"
-    return f"{base}/{table}" if table else base
+def run_path(root: str, run_id: str, table: str) -> str:
+    """Folder of one table of one run."""
+    return f"{root.rstrip('/')}/{table}/{run_id}"
+
+
+def read_if_written(read: Callable[..., DataFrame], *where) -> DataFrame | None:
+    """``read(*where)``, or None when nothing was written there yet; any other failure is raised."""
+    try:
+        return read(*where)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared intermediate folder and read back, for results used repeatedly."""
+    path = shared_dir(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -59,7 +77,7 @@ def mark_complete(spark: SparkSession, root: str, run_id: str, counts: Mapping[s
     ])
     rows = [(run_id, name, int(n)) for name, n in counts.items()]
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").json(
-        f"{run_path(root, run_id)}/{_MARKER}")
+        run_path(root, run_id, _MARKERS))
 
 
 def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
@@ -89,21 +107,19 @@ def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
     return run_id, counts
 
 
-def complete_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Markers of every complete run under ``root``: run_id, table_name, row_count."""
-    return spark.read.schema("run_id string, table_name string, row_count bigint").json(
-        f"{root.rstrip('/')}/runs/*/{_MARKER}")
+def complete_runs(spark: SparkSession, root: str) -> DataFrame | None:
+    """Markers of every complete run under ``root`` (run_id, table_name, row_count), None without any."""
+    reader = spark.read.schema("run_id string, table_name string, row_count bigint")
+    return read_if_written(reader.json, run_path(root, "*", _MARKERS))
 
 
 def latest_run(spark: SparkSession, root: str) -> str:
     """Id of the newest complete run under ``root``; fails when there is none."""
-    try:
-        row = complete_runs(spark, root).agg(F.max("run_id").alias("r")).first()
-    except Exception as exc:  # the path does not exist yet
-        raise FileNotFoundError(f"no complete run under {root}") from exc
-    if row is None or row["r"] is None:
+    runs = complete_runs(spark, root)
+    newest = runs.agg(F.max("run_id")).first()[0] if runs is not None else None
+    if newest is None:
         raise FileNotFoundError(f"no complete run under {root}")
-    return row["r"]
+    return newest
 
 
 def read_published(spark: SparkSession, root: str, table: str, fmt: str = "parquet",

@@ -4,32 +4,32 @@ Design, for a stream that replays, repeats and delivers late rows:
 
 * Each micro-batch joins its units to the static order headers (units of unknown orders drop,
   non-sales statuses drop) and de-duplicates them by (order_id, order_item_id).
-* A *unit ledger* (Parquet, partitioned by purchase month) holds every unit counted so far.
-  New units are those absent from the ledger partitions of the batch's months (the semi-join on
-  the partition column lets Spark prune to those months); they are appended.
-* For every month the batch touched, each day's orders, units and revenue are recomputed from
-  the ledger and appended to a result log tagged with the batch id. The current result keeps the
-  newest entry of each date.
-
-The stream checkpoint records which files were processed. If a batch is replayed after a stop,
-its units are already in the ledger and the recomputed days are unchanged, so nothing is lost or
-counted twice, and no file is ever rewritten or deleted.
+* A *unit ledger* (Parquet, partitioned by purchase month) holds the keys of every unit counted so
+  far. New units are those that earlier batches did not put in the ledger partitions of the batch's
+  months (the semi-join on the partition column lets Spark prune to those months).
+* What the new units add to each day's orders, units and revenue is appended to a result log. The
+  current result is the sum of all additions, so a batch costs no more as the history grows, but
+  for the lookup of its keys.
+
+The stream checkpoint records which files were processed. Ledger and log are tagged with the batch
+id. If a batch is replayed after a stop, it is compared with earlier batches only and writes just
+what it had not written yet, so nothing is lost or counted twice, and no file is ever rewritten or
+deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.text import is_sale
+from emporium.sources.sinks import read_if_written, stored
 from emporium.sources.tables import headers_once
 
-
-def _ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(ledger_path)
-    except Exception:  # nothing written yet
-        return None
+#: Columns of the unit ledger.
+LEDGER = "order_id string, order_item_id int, batch_id bigint, order_month string"
+#: Columns of the log of what each batch adds to a day.
+ADDITIONS = "order_date date, orders bigint, units bigint, revenue decimal(18,2), batch_id bigint"
 
 
 def sales_orders(headers: DataFrame) -> DataFrame:
@@ -46,34 +46,40 @@ def sales_units(units: DataFrame, orders: DataFrame) -> DataFrame:
         .dropDuplicates(["order_id", "order_item_id"]).join(orders, "order_id")
 
 
-def day_totals(units: DataFrame) -> DataFrame:
-    """Orders, units and revenue per order_date of de-duplicated units."""
-    return units.dropDuplicates(["order_id", "order_item_id"]).groupBy("order_date").agg(
-        F.countDistinct("order_id").cast("bigint").alias("orders"),
+def day_additions(new_units: DataFrame, known_orders: DataFrame) -> DataFrame:
+    """What new units add to the orders, units and revenue of each day; known orders count no more."""
+    known = known_orders.select("order_id").distinct().withColumn("known", F.lit(True))
+    return new_units.join(known, "order_id", "left").groupBy("order_date").agg(
+        F.countDistinct(F.when(F.col("known").isNull(), F.col("order_id"))).cast("bigint").alias("orders"),
         F.count(F.lit(1)).cast("bigint").alias("units"),
         F.sum(F.col("price") + F.col("freight_value")).cast("decimal(18,2)").alias("revenue"),
     )
 
 
+def _append_once(rows: DataFrame, batch_id: int, path: str, schema: str, partition: list[str]) -> None:
+    """Append a batch's rows unless an earlier try of the same batch has done so."""
+    written = read_if_written(rows.sparkSession.read.schema(schema).parquet, path)
+    if written is None or written.where(F.col("batch_id") == batch_id).isEmpty():
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(*partition).parquet(path)
+
+
 def process_batch(batch: DataFrame, batch_id: int, orders: DataFrame, ledger_path: str, result_path: str) -> None:
-    """Add one micro-batch of units to the ledger and refresh the days it touched.
+    """Add one micro-batch of units to the ledger and what they change to the result log.
 
     ``orders`` is the sales-order lookup of ``sales_orders``.
     """
     spark = batch.sparkSession
     fresh = sales_units(batch, orders).persist()
     try:
+        ledger = read_if_written(spark.read.schema(LEDGER).parquet, ledger_path)
+        if ledger is None:
+            ledger = spark.createDataFrame([], LEDGER)
         months = fresh.select("order_month").distinct()
-        ledger = _ledger(spark, ledger_path)
-        if ledger is not None:
-            seen = ledger.join(F.broadcast(months), "order_month", "left_semi")
-            new_units = fresh.join(seen.select("order_id", "order_item_id"), ["order_id", "order_item_id"], "left_anti")
-        else:
-            new_units = fresh
-        new_units.write.mode("append").partitionBy("order_month").parquet(ledger_path)
-        touched = spark.read.parquet(ledger_path).join(F.broadcast(months), "order_month", "left_semi")
-        day_totals(touched).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.mode("append").parquet(result_path)
+        counted = ledger.where(F.col("batch_id") < batch_id).join(F.broadcast(months), "order_month", "left_semi")
+        new_units = fresh.join(counted, ["order_id", "order_item_id"], "left_anti")
+        # The additions come first: they are computed from earlier batches, whatever this one has stored.
+        _append_once(day_additions(new_units, counted), batch_id, result_path, ADDITIONS, [])
+        _append_once(new_units.select("order_id", "order_item_id", "order_month"), batch_id, ledger_path, LEDGER, ["order_month"])
     finally:
         fresh.unpersist()
 
@@ -83,9 +89,9 @@ def start_daily_revenue(units_stream: DataFrame, headers: DataFrame, state_root:
     """Start the streaming job; state (checkpoint, ledger, result log) lives under ``state_root``."""
     ledger_path = f"{state_root}/unit_ledger"
     result_path = f"{state_root}/daily_result"
-    # The order headers are static: the sales-order lookup is built and kept once per start
+    # The order headers are static: the sales-order lookup is built and stored once per start
     # instead of being read, de-duplicated and shuffled again for every micro-batch.
-    orders = sales_orders(headers).persist()
+    orders = stored(sales_orders(headers), "sales-orders")
     writer = units_stream.writeStream.option("checkpointLocation", f"{state_root}/checkpoint") \
         .foreachBatch(lambda df, bid: process_batch(df, bid, orders, ledger_path, result_path))
     if trigger_available_now:
@@ -94,8 +100,7 @@ def start_daily_revenue(units_stream: DataFrame, headers: DataFrame, state_root:
 
 
 def daily_revenue_result(spark: SparkSession, state_root: str) -> DataFrame:
-    """Current daily result: the newest entry of each order_date."""
-    log = spark.read.parquet(f"{state_root}/daily_result")
-    w = Window.partitionBy("order_date").orderBy(F.col("batch_id").desc())
-    return log.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1) \
-        .select("order_date", "orders", "units", "revenue")
+    """Current daily result: the sum of all additions to each order_date."""
+    return spark.read.schema(ADDITIONS).parquet(f"{state_root}/daily_result").groupBy("order_date").agg(
+        F.sum("orders").alias("orders"), F.sum("units").alias("units"),
+        F.sum("revenue").cast("decimal(18,2)").alias("revenue"))

@@ -1,55 +1,53 @@
 """Ingest order header CSV files as they land into a de-duplicated Parquet order table.
 
-The stream reads the landing folder with a declared all-text schema (no inference), one or more
-files per micro-batch. Each batch is typed with ``try_cast``: rows whose non-empty fields do not
-cast, or that lack an order id, go to a quarantine with their source file. Good rows are reduced
+The stream delivers the names of landed files; each micro-batch reads its files like any other raw
+CSV (see ``emporium.sources.csv_files``), every file bound by its own header. Malformed rows and
+rows without an order id go to a quarantine with their source file. Good rows are reduced
 to one per order_id and appended to the order table only when the order is not there yet; the
 table is partitioned by purchase month, and the lookup semi-joins on that column so Spark reads
 only the months the batch touches. The stream checkpoint records processed files, so a restart
 resumes where it stopped and each file is processed once; a replayed batch finds its orders
-already stored and appends nothing.
+and its malformed rows already stored and appends nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from emporium.sources.csv_files import split_typed
+from emporium.sources.csv_files import read_text_csv, split_typed
 from emporium.sources.schemas import ORDER_HEADERS
+from emporium.sources.sinks import read_if_written
 
-TEXT_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f in ORDER_HEADERS.fields])
 
+def landing_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of the paths of files landing in ``landing``; their contents are not read here."""
+    files = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary")
+    if files_per_batch is not None:
+        files = files.option("maxFilesPerTrigger", files_per_batch)
+    return files.load(landing).select("path")
 
-def landing_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Streaming read of header CSV files under ``landing`` as text columns."""
-    return (
-        spark.readStream.schema(TEXT_SCHEMA)
-        .option("header", "true")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(landing)
-    )
 
-
-def _table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return None
+def process_files(files: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
+    """Read the CSV files that one batch names and store their orders."""
+    paths = [row.path for row in files.collect()]
+    if paths:
+        process_batch(read_text_csv(files.sparkSession, paths, multi_line=False), batch_id, table_path, quarantine_path)
 
 
 def process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
     """Type one batch, quarantine malformed rows and append orders not stored yet."""
     spark = batch.sparkSession
     good, bad = split_typed(batch, ORDER_HEADERS, required=("order_id",))
-    bad.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(quarantine_path)
+    bad = bad.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    set_aside = read_if_written(spark.read.schema(bad.schema).parquet, quarantine_path)
+    if set_aside is None or set_aside.where(F.col("batch_id") == batch_id).isEmpty():
+        bad.write.mode("append").parquet(quarantine_path)
     rows = good.dropDuplicates(["order_id"]) \
         .withColumn("purchase_month", F.date_format("order_purchase_timestamp", "yyyy-MM")).persist()
     try:
-        stored = _table(spark, table_path)
+        stored = read_if_written(spark.read.schema(rows.schema).parquet, table_path)
         if stored is not None:
             months = rows.select("purchase_month").distinct()
             seen = stored.join(F.broadcast(months), "purchase_month", "left_semi").select("order_id")
@@ -61,14 +59,14 @@ def process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
         rows.unpersist()
 
 
-def start_landing_ingest(spark: SparkSession, landing: str, state_root: str, files_per_batch: int = 1,
+def start_landing_ingest(spark: SparkSession, landing: str, state_root: str, files_per_batch: int | None = None,
                          trigger_available_now: bool = True):
     """Start the ingest stream; checkpoint, order table and quarantine live under ``state_root``."""
     table_path = f"{state_root}/orders"
     quarantine_path = f"{state_root}/quarantine"
     writer = landing_stream(spark, landing, files_per_batch).writeStream \
         .option("checkpointLocation", f"{state_root}/checkpoint") \
-        .foreachBatch(lambda df, bid: process_batch(df, bid, table_path, quarantine_path))
+        .foreachBatch(lambda df, bid: process_files(df, bid, table_path, quarantine_path))
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -101,6 +101,50 @@ def test_csv_loader_keeps_text_and_quarantines(spark):
     assert all(r.source_file.endswith("reviews_1.csv") for r in bad)
 
 
+def _write(folder, files):
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_csv_files_are_bound_by_their_own_header(spark, multi_line):
+    from emporium.sources.schemas import MERCHANTS, PAYMENTS
+
+    folder = tempfile.mkdtemp(prefix="emporium-headers-")
+    # Made-up seller files for the test: other column orders, a short and an overlong record, no content.
+    _write(folder, {
+        "a.csv": "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,01234,x,AA\ns2,1,x\ns3,1,x,AA,more\n",
+        "b c.csv": "seller_state,seller_city,seller_id\nBB,y,s4\n",
+        "empty.csv": ""})
+    good, bad = csv_files.split_typed(csv_files.read_text_csv(spark, f"{folder}/*.csv", multi_line), MERCHANTS)
+    assert good.count() == 2
+    assert sorted(map(tuple, good.collect())) == [("s1", "01234", "x", "AA"), ("s4", None, "y", "BB")]
+    assert sorted(r.malformed_record for r in bad.collect()) == ["s2,1,x", "s3,1,x,AA,more"]
+    _write(folder, {"money/p.csv": "order_id,payment_value\no1,12.34\no2,12.345\no3,12.3400\no4,\n"})
+    good, bad = csv_files.split_typed(csv_files.read_text_csv(spark, f"{folder}/money", multi_line), PAYMENTS)
+    assert sorted(r.order_id for r in good.collect()) == ["o1", "o3", "o4"]
+    assert [r.payment_value for r in bad.collect()] == ["12.345"]
+
+
+def test_landing_lists_every_file_and_takes_more_tables(spark):
+    folder = tempfile.mkdtemp(prefix="emporium-landing-")
+    _write(folder, {"a/shop_payments_x.csv": "order_id,payment_value\no1,2.50\n", "_b/.hidden": "x",
+                    "shop_reviews_x.csv": "review_id,review_comment_message\nr1,\"two\nlines\"\n", "nothing.csv": ""})
+    tokens = landing.table_tokens(["payments", "reviews"])
+    listed = {os.path.basename(r.path): (r.length, r.routed) for r in landing.landing_file_routing(spark, folder, tokens).collect()}
+    assert listed.pop("shop_payments_x.csv")[1] and listed.pop("shop_reviews_x.csv")[1]
+    assert listed == {".hidden": (1, False), "nothing.csv": (0, False)}
+    with pytest.raises(FileNotFoundError, match="buyers, category_names, merchants"):
+        landing.landing_file_routing(spark, folder)
+
+    from emporium.plans.warehouse import read_landing
+    frames, rejected = read_landing(spark, folder, ("payments", "reviews"))
+    assert frames["payments"].first().payment_value == D("2.50")
+    assert frames["reviews"].first().review_comment_message == "two\nlines" and rejected.isEmpty()
+
+
 def test_landing_routing(spark):
     folder = tempfile.mkdtemp(prefix="emporium-landing-")
     files = {"a/shop_orderheaders_dataset.csv": "x\n1\n", "a/b/shop_orderunits_dataset.csv": "x\n1\n",
@@ -171,14 +215,15 @@ def test_landing_ingest_dedupes_and_quarantines(spark):
         f"{head}\no1,c1,delivered,2017-05-01 09:00:00,,,,2017-05-10 00:00:00\n",
         f"{head}\no2,c2,shipped,2017-06-01 09:00:00,,,,2017-06-10 00:00:00\no1,c1,delivered,2017-05-01 09:00:00,,,,2017-05-10 00:00:00\n",
         f"{head}\no3,c3,delivered,yesterday,,,,2017-06-10 00:00:00\n,c4,delivered,2017-06-01 09:00:00,,,,2017-06-10 00:00:00\n",
+        "customer_id,order_id\nc5,o5\n",  # columns in another order
     ]
-    for run in ([0, 1], [2]):
+    for run in ([0, 1], [2, 3]):
         for i in run:
             with open(os.path.join(landing_dir, f"orders_{i}.csv"), "w") as fh:
                 fh.write(files[i])
         landing_ingest.start_landing_ingest(spark, landing_dir, state).awaitTermination()
     orders = landing_ingest.ingested_orders(spark, state)
-    assert sorted(r.order_id for r in orders.collect()) == ["o1", "o2"]
+    assert sorted((r.order_id, r.customer_id) for r in orders.collect()) == [("o1", "c1"), ("o2", "c2"), ("o5", "c5")]
     assert [f.dataType for f in orders.schema.fields] == [f.dataType for f in ORDER_HEADERS.fields]
     assert landing_ingest.quarantined_rows(spark, state).count() == 2
 
@@ -197,10 +242,39 @@ def test_refresh_rejects_conflicting_keys_and_publishes_six_tables(spark, sf0001
     keys = {r.order_item_key for r in warehouse.read_star(spark, out)["facttable"].collect()}
     assert keys == {r.order_item_key for r in star["facttable"].collect()}
     # Two different rows under one seller_id: made up to break the key promise.
+    raw = tempfile.mkdtemp(prefix="emporium-raw-")
     merchants = read_table(spark, sf0001, "merchants")
-    clash = merchants.limit(1).withColumn("seller_city", F.lit("elsewhere"))
-    with pytest.raises(ValueError, match="sellers_dim"):
-        warehouse.check_unique_keys({"sellers_dim": (merchants.unionByName(clash), "seller_id")})
+    clash = merchants.limit(1).withColumn("seller_city", F.lit(None).cast("string"))
+    for name in ("order_headers", "order_units", "buyers", "products", "category_names"):
+        read_table(spark, sf0001, name).write.parquet(f"{raw}/{name}.parquet")
+    merchants.unionByName(merchants).unionByName(clash).write.parquet(f"{raw}/merchants.parquet")
+    with pytest.raises(ValueError, match="not unique in: sellers_dim$"):
+        warehouse.refresh_warehouse(spark, raw, f"{raw}/star")
+
+
+def test_rebuild_names_every_missing_table(spark, sf0001):
+    from emporium.plans import warehouse
+    from emporium.sources.tables import read_table
+
+    raw = tempfile.mkdtemp(prefix="emporium-raw-")
+    for name in ("order_headers", "order_units", "buyers", "products"):
+        read_table(spark, sf0001, name).write.parquet(f"{raw}/{name}.parquet")
+    with pytest.raises(ValueError, match="category_names, merchants$"):
+        warehouse.refresh_warehouse(spark, raw, f"{raw}/star")
+
+
+def test_answer_job_replaces_its_answers(spark, sf0001):
+    from emporium.plans import answers, warehouse
+
+    out = tempfile.mkdtemp(prefix="emporium-answers-")
+    warehouse.refresh_warehouse(spark, sf0001, f"{out}/star")
+    first = answers.kpi_answers(spark, f"{out}/star", out).collect()
+    q1 = sorted(map(str, answers.read_q1_answer(spark, out).collect()))
+    assert answers.kpi_answers(spark, f"{out}/star", out).collect() == first
+    assert sorted(map(str, answers.read_q1_answer(spark, out).collect())) == q1
+    assert {r.answer: r.row_count for r in first} == {
+        "Q1": len(q1), "Q2": 2, "Q3": answers.read_q3_answer(spark, out).count()}
+    assert sorted(os.listdir(f"{out}/business_answer")) == ["Q1", "Q3", "complete_runs"]
 
 
 def test_rebuild_names_empty_inputs(spark, sf0001):
@@ -234,14 +308,21 @@ def test_replayed_batches_add_nothing(spark):
     for attempt in range(2):  # the same batch id delivered twice, as after a restart
         daily_revenue.process_batch(batch, 0, orders, f"{base}/unit_ledger", f"{base}/daily_result")
     assert spark.read.parquet(f"{base}/unit_ledger").count() == 2
+    # A later batch repeats a unit and brings another one of a known order.
+    more = spark.createDataFrame([("o1", 1, "p", "s", t, D("10.00"), D("1.00")),
+                                  ("o1", 2, "p", "s", t, D("5.00"), D("1.00"))], ORDER_UNITS)
+    for attempt in range(2):
+        daily_revenue.process_batch(more, 1, orders, f"{base}/unit_ledger", f"{base}/daily_result")
     got = {(r.order_date, r.orders, r.units, r.revenue) for r in daily_revenue.daily_revenue_result(spark, base).collect()}
-    assert got == {(dt.date(2017, 5, 1), 1, 1, D("11.00")), (dt.date(2017, 6, 2), 1, 1, D("4.00"))}
+    assert got == {(dt.date(2017, 5, 1), 1, 2, D("17.00")), (dt.date(2017, 6, 2), 1, 1, D("4.00"))}
 
-    text = spark.createDataFrame([("o9", "c9", "delivered", "2017-05-01 09:00:00", None, None, None, "2017-05-10 00:00:00")],
-                                 ", ".join(f"{f.name} string" for f in ORDER_HEADERS.fields))
+    # Made-up order rows for the test, one without a valid time.
+    _write(base, {"orders.csv": "order_id,order_purchase_timestamp\no9,2017-05-01 09:00:00\no8,noon\n"})
+    files = spark.createDataFrame([(f"{base}/orders.csv",)], "path string")
     for attempt in range(2):
-        landing_ingest.process_batch(text, 0, f"{base}/orders", f"{base}/quarantine")
+        landing_ingest.process_files(files, 0, f"{base}/orders", f"{base}/quarantine")
     assert spark.read.parquet(f"{base}/orders").count() == 1
+    assert spark.read.parquet(f"{base}/quarantine").count() == 1
 
 
 def test_csv_output_keeps_text_as_it_is(spark):
