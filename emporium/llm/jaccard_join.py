@@ -29,8 +29,9 @@ from emporium.llm.byte_text import mix, shingle_sets
 from emporium.llm.components import connected_components
 from emporium.llm.workspace import Workspace, add_up
 
-#: Counters of the shingle frequency sketch (4 bytes each) for each document, and their most.
-SKETCH_SHARE = 16
+#: Counters of the shingle frequency sketch (4 bytes each) for each document, and their most. The
+#: fewer shingles share a counter, the fewer frequent ones head a list and have to be joined.
+SKETCH_SHARE = 32
 SKETCH_MOST = 1 << 24
 #: Bits of the filter that picks the shingle sets a later pass needs (4 MB).
 FILTER_BITS = 25
@@ -56,7 +57,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75,
     """
     work = Workspace(docs.sparkSession, "jaccard")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counters = 1 << min(SKETCH_MOST, max(1 << 16, SKETCH_SHARE * docs.count())).bit_length() - 1
+    counters = min(SKETCH_MOST, max(1 << 16, SKETCH_SHARE * docs.count()))
     profile = work.write(texts.mapInArrow(
         _profiler(words, counters), "doc_id long, n_shingles long, set_id long, part binary"), "profile")
     counts = add_up(profile.where("part is not null").select("part"), counters, np.uint32)
@@ -219,7 +220,7 @@ def _profiler(words: int, counters: int):
             for shingles in shingle_sets(batch.column("text"), words):
                 sizes.append(len(shingles))
                 ids.append(_set_id(shingles))
-                np.add.at(counts, shingles & np.uint64(counters - 1), np.uint32(1))
+                np.add.at(counts, shingles % np.uint64(counters), np.uint32(1))
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                                    pa.nulls(len(ids), pa.binary())], names)
         yield pa.record_batch([pa.nulls(1, pa.int64())] * 3 + [pa.array([counts.tobytes()], pa.binary())], names)
@@ -239,7 +240,7 @@ def _heads(words: int, percent: int, frequency):
                     continue
                 seen.add(name)
                 size = _head_length(len(shingles), percent)
-                common = counts[shingles & np.uint64(len(counts) - 1)]
+                common = counts[shingles % np.uint64(len(counts))]
                 heads.append(shingles[np.argsort(common, kind="stable")[:size]])
                 ids.append(name)
                 sizes.append(len(shingles))
