@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.byte_text import mix, shingle_sets
 from emporium.llm.components import connected_components
-from emporium.llm.workspace import Workspace, add_up
+from emporium.llm.workspace import Workspace, add_up, packed
 
 #: Counters of the shingle frequency sketch (4 bytes each) for each document, and their most. The
 #: fewer shingles share a counter, the fewer frequent ones head a list and have to be joined.
@@ -223,7 +223,7 @@ def _profiler(words: int, counters: int):
                 np.add.at(counts, shingles % np.uint64(counters), np.uint32(1))
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                                    pa.nulls(len(ids), pa.binary())], names)
-        yield pa.record_batch([pa.nulls(1, pa.int64())] * 3 + [pa.array([counts.tobytes()], pa.binary())], names)
+        yield pa.record_batch([pa.nulls(1, pa.int64())] * 3 + [pa.array([packed(counts)], pa.binary())], names)
 
     return run
 
@@ -266,7 +266,7 @@ def _filter_bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bits = np.zeros(1 << FILTER_BITS, dtype=bool)
     for batch in batches:
         bits[_filter_slots(np.asarray(batch.column(0)))] = True
-    yield pa.record_batch([pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["part"])
+    yield pa.record_batch([pa.array([packed(np.packbits(bits, bitorder="little"))], pa.binary())], ["part"])
 
 
 def _in_filter(wanted):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.byte_text import BYTE_VALUES, mix, prefix_hashes, span_hashes, utf8_slices
-from emporium.llm.workspace import Workspace, add_up
+from emporium.llm.workspace import Workspace, add_up, packed
 
 SLICE_BYTES = 1_000_000
 #: Bits of each filter that keeps unique anchors out of the second pass (8 MB).
@@ -99,7 +99,7 @@ def _filters(anchors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             slots = _slots(np.asarray(batch.column("anchor")))
             filters[0, slots] = True
             filters[1, slots[batch.column("differ").to_numpy(zero_copy_only=False)]] = True
-        yield pa.record_batch([pa.array([np.packbits(filters, axis=1, bitorder="little").tobytes()], pa.binary())], ["part"])
+        yield pa.record_batch([pa.array([packed(np.packbits(filters, axis=1, bitorder="little"))], pa.binary())], ["part"])
 
     filters = add_up(anchors.coalesce(64).mapInArrow(bits, "part binary"), 1 << (FILTER_BITS - 2), np.uint8, np.bitwise_or, 8)
     return filters[:len(filters) // 2], filters[len(filters) // 2:]

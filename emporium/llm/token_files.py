@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.token_ids import encoder
-from emporium.llm.workspace import Workspace, add_up
+from emporium.llm.workspace import Workspace, add_up, packed
 
 #: Longest code in bits; the decoding table has two to this power entries.
 LONGEST = 18
@@ -184,7 +184,7 @@ def _tokenize(tokenizer: str):
             short = ids.astype("<u2")
             yield pa.record_batch([doc_ids, pa.array([short[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary()),
                                    pa.nulls(len(doc_ids), pa.binary())], ["doc_id", "ids", "part"])
-        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts.tobytes()], pa.binary())],
+        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([packed(counts)], pa.binary())],
                               ["doc_id", "ids", "part"])
 
     return run

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from emporium.llm.byte_text import BYTE_VALUES, FOLDED_VALUES, mix, prefix_hashes, span_hashes, utf8_slices, word_spans
-from emporium.llm.workspace import add_up, labelled_sample
+from emporium.llm.workspace import add_up, labelled_sample, packed
 
 #: Terms that name groups of people; those of one line can stand for each other.
 IDENTITY_TERMS = (
@@ -104,7 +104,7 @@ def _count_presence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         counts[-2:] += np.bincount(toxic, minlength=2)
         for rows, buckets in _present(batch.column("text")):
             np.add.at(counts, toxic[rows] * size + buckets, 1)
-    yield pa.record_batch([pa.array([counts.tobytes()], pa.binary())], ["part"])
+    yield pa.record_batch([pa.array([packed(counts)], pa.binary())], ["part"])
 
 
 def _association(clean: np.ndarray, toxic: np.ndarray, n_clean: float, n_toxic: float) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -42,8 +43,13 @@ class Workspace:
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def packed(array: np.ndarray) -> bytes:
+    """An array as a value for ``add_up``; compressed, because many of them meet in one batch of rows."""
+    return zlib.compress(array.tobytes(), 1)
+
+
 def add_up(parts: DataFrame, length: int, dtype: type, combine: Callable = np.add, tasks: int = 16) -> np.ndarray:
-    """Combine equal-length arrays, stored as one binary column, element by element.
+    """Combine equal-length arrays, stored by ``packed`` in one binary column, element by element.
 
     At most ``tasks`` arrays reach the driver, however many ``parts`` there are.
     """
@@ -52,12 +58,12 @@ def add_up(parts: DataFrame, length: int, dtype: type, combine: Callable = np.ad
         total = np.zeros(length, dtype=dtype)
         for batch in batches:
             for value in batch.column(0):
-                combine(total, np.frombuffer(value.as_buffer(), dtype=dtype), out=total)
-        yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["part"])
+                combine(total, np.frombuffer(zlib.decompress(value.as_buffer()), dtype=dtype), out=total)
+        yield pa.record_batch([pa.array([packed(total)], pa.binary())], ["part"])
 
     total = np.zeros(length, dtype=dtype)
     for row in parts.coalesce(tasks).mapInArrow(fold, "part binary").toLocalIterator():
-        combine(total, np.frombuffer(row.part, dtype=dtype), out=total)
+        combine(total, np.frombuffer(zlib.decompress(row.part), dtype=dtype), out=total)
     return total
 
 
