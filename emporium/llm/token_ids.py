@@ -8,26 +8,25 @@ remembered ids.
 from __future__ import annotations
 
 import re
-from itertools import chain
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import chain, count, islice
 
 import numpy as np
 
-#: White space that a following space could belong to; such texts are encoded in one piece.
-_SPACES = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0                　"
-#: Leading letters of a word, if a non-letter or nothing follows them, and the rest.
-_PARTS = re.compile("((?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\0-@\\[-`{-\x7f]))?)([^\0]*)\0")
+#: A space inside a run of white space, which is encoded as one piece.
+_INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: Spaces at which a text can be cut: white space runs are cut only where they begin and before their last space.
+_CUTS = re.compile(r"(?<=\S) | (?=\S)")
+#: Leading letters of a word with its space, if a non-letter or nothing follows them, and the rest.
+_PARTS = re.compile("((?: [A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\0-@\\[-`{-\x7f]))?)([^\0]*)\0")
 
 
-class _Numbers(dict):
-    """Numbers for strings, in the order in which they were first added."""
-
-    def add(self, keys: set[str]) -> list[str]:
-        fresh = list(keys.difference(self))
-        self.update(zip(fresh, range(len(self), len(self) + len(fresh))))
-        return fresh
-
-    def of(self, keys: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
+def _numbers(table: defaultdict[str, int], keys: Sequence[str]) -> tuple[np.ndarray, list[str]]:
+    """The number of each key, and the keys that ``table`` had not met and now numbers in order."""
+    known = len(table)
+    numbers = np.fromiter(map(table.__getitem__, keys), np.int64, len(keys))
+    return numbers, list(islice(reversed(table), len(table) - known))[::-1]
 
 
 class _Ids:
@@ -61,86 +60,79 @@ class TokenEncoder:
         self.tokenizer.encode_special_tokens = True
         self.capacity = capacity
         vocabulary = self.tokenizer.get_vocab()
-        self.widths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-        for token, number in vocabulary.items():
-            self.widths[number] = len(token)  # a byte-level token has one character for each byte
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.opens_word[[number for token, number in vocabulary.items() if token[0] == "Ġ"]] = True  # stands for a space
         self._forget()
 
     def _forget(self) -> None:
-        self.words, self.word_parts = _Numbers(), np.zeros((0, 2), dtype=np.int64)
-        self.parts, self.part_ids = _Numbers(), _Ids()
+        self._forget_words()
+        self.parts, self.part_ids = defaultdict(count(1).__next__, {"": 0}), _Ids()
+        self.part_ids.extend(np.zeros(0, np.uint32), np.zeros(1, np.int64))
+
+    def _forget_words(self) -> None:
+        self.words, self.word_parts = defaultdict(count().__next__), np.zeros((0, 2), dtype=np.int64)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and where each text begins (one more at the end)."""
         if len(self.parts) > self.capacity:
             self._forget()
         elif len(self.words) > self.capacity // 2:
-            self.words, self.word_parts = _Numbers(), self.word_parts[:0]
-        pieces: list[str] = []
-        lengths = np.zeros(len(texts) + 1, dtype=np.int64)
+            self._forget_words()
+        firsts, words = [], []
+        before = np.zeros(len(texts) + 1, dtype=np.int64)
         for k, text in enumerate(texts):
-            pieces += self._pieces(text or "")
-            lengths[k + 1] = len(pieces)
-        self._learn(self.words.add(set(pieces)))
-        parts = self.word_parts[self.words.of(pieces)].ravel()
+            pieces = self._pieces(text or "")
+            firsts.append(pieces[0])
+            del pieces[0]
+            words += pieces
+            before[k + 1] = len(words)
+        numbers, fresh = _numbers(self.words, words)
+        self._learn(fresh)
+        # The first words have no space before them; they are looked up at the end of the table, then forgotten.
+        known = self.part_ids.count
+        self.part_ids.extend(*self._flat(firsts))
+        parts = np.insert(self.word_parts[numbers].ravel(), 2 * before[:-1], np.arange(known, self.part_ids.count))
+        self.part_ids.count = known
         starts = self.part_ids.ends[parts]
         sizes = self.part_ids.ends[parts + 1] - starts
         reached = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.part_ids.ids[np.arange(reached[-1]) + np.repeat(starts - reached[:-1], sizes)]
-        return ids, reached[2 * lengths]
+        return ids, reached[2 * before + np.arange(len(before))]
 
-    def _pieces(self, text: str) -> list[str]:
-        """Words that follow a space, after the text's first word, which is marked by a NUL."""
-        spaces = _SPACES if not text.isascii() else _SPACES[:10]
-        if "\0" in text or any(f"{space} " in text for space in spaces):
-            return [f"\0{text}"]
-        pieces = text.split(" ")
-        pieces[0] = f"\0{pieces[0]}"
-        return pieces
+    @staticmethod
+    def _pieces(text: str) -> list[str]:
+        """The text's first word, then all words that follow a space."""
+        if "\0" in text:
+            return [text]
+        return _CUTS.split(text) if _INNER_SPACE.search(text) else text.split(" ")
 
     def _learn(self, fresh: list[str]) -> None:
         """Encode new words: leading letters and the rest apart, as many words share either."""
-        firsts = [word[1:] for word in fresh if word[:1] == "\0"]
-        split = _PARTS.findall("\0".join([word for word in fresh if word[:1] != "\0"] + [""])) if len(firsts) < len(fresh) else []
-        stems = [f" {stem}" if stem else "" for stem, _ in split]
-        tails = [tail if stem else f" {tail}" for stem, tail in split]
-        new = self.parts.add({"", *stems, *tails, *firsts})
-        self.part_ids.extend(*self._encode_parts(new))
-        pairs = np.zeros((len(fresh), 2), dtype=np.int64)
-        first = np.fromiter((word[:1] == "\0" for word in fresh), bool, len(fresh))
-        pairs[first, 0], pairs[first, 1] = self.parts.of(firsts), self.parts[""]
-        pairs[~first, 0], pairs[~first, 1] = self.parts.of(stems), self.parts.of(tails)
+        if not fresh:
+            return
+        stems, tails = zip(*_PARTS.findall(f" {'\0 '.join(fresh)}\0"))
+        stem_numbers, new = _numbers(self.parts, stems)
+        for first in range(0, len(new), 50_000):
+            # Only a word's first token begins with a space, so many words are encoded as one text.
+            some = new[first:first + 50_000]
+            ids, _ = self._flat(["".join(some[a:a + 100]) for a in range(0, len(some), 100)])
+            self.part_ids.extend(ids, np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids)))
+        tail_numbers, new = _numbers(self.parts, tails)
+        self.part_ids.extend(*self._flat(new))
         known = len(self.words) - len(fresh)
         if len(self.words) > len(self.word_parts):
             self.word_parts = np.concatenate([self.word_parts[:known], np.zeros((len(self.words) + known, 2), np.int64)])
-        self.word_parts[known:len(self.words)] = pairs
-
-    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and number of ids of each part; words of letters are encoded many at a time."""
-        sizes = np.zeros(len(parts), dtype=np.int64)
-        is_word = np.fromiter((part[:1] == " " and part[1:].isalpha() for part in parts), bool, len(parts))
-        words, others = np.flatnonzero(is_word).tolist(), np.flatnonzero(~is_word).tolist()
-        joined = ["".join([parts[k] for k in words[a:a + 100]]) for a in range(0, len(words), 100)]
-        word_ids = self._flat(joined)[0]
-        word_ends = np.cumsum(np.fromiter((len(parts[k].encode()) for k in words), np.int64, len(words)))
-        cuts = np.searchsorted(np.cumsum(self.widths[word_ids]), word_ends) + 1
-        sizes[words] = np.diff(cuts, prepend=0)
-        other_ids, sizes[others] = self._flat([parts[k] for k in others])
-        # Back to the order of ``parts``.
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = np.zeros(ends[-1], dtype=np.uint32)
-        for chosen, values in ((words, word_ids), (others, other_ids)):
-            own = sizes[chosen]
-            ids[np.arange(own.sum()) + np.repeat(ends[chosen] - np.cumsum(own) + own, own)] = values
-        return ids, sizes
-
-    def _flat(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
+        self.word_parts[known:len(self.words), 0] = stem_numbers
+        self.word_parts[known:len(self.words), 1] = tail_numbers
+
+    def _flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and how many each text has."""
         ids, sizes = [np.zeros(0, np.uint32)], []
         for first in range(0, len(texts), 500):  # an encoding takes far more memory than its ids
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[first:first + 500], add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
             sizes += map(len, found)
-        return np.concatenate(ids), sizes
+        return np.concatenate(ids), np.array(sizes, dtype=np.int64)
 
 
 _ENCODERS: dict[str, TokenEncoder] = {}
