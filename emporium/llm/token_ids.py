@@ -45,6 +45,13 @@ class _Ids:
         self.ends[self.count + 1:self.count + 1 + len(sizes)] = used + np.cumsum(sizes)
         self.count += len(sizes)
 
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the numbered lists one after another, and the length of each list."""
+        starts = self.ends[numbers]
+        sizes = self.ends[numbers + 1] - starts
+        reached = np.cumsum(sizes)
+        return self.ids[np.arange(sizes.sum()) + np.repeat(starts - reached + sizes, sizes)], sizes
+
 
 class TokenEncoder:
     """Ids of texts by the tokenizer in ``path``; special tokens in a text are ordinary text.
@@ -58,6 +65,7 @@ class TokenEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.tokenizer.model._resize_cache(0)  # words are remembered here
         self.capacity = capacity
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -70,7 +78,7 @@ class TokenEncoder:
         self.part_ids.extend(np.zeros(0, np.uint32), np.zeros(1, np.int64))
 
     def _forget_words(self) -> None:
-        self.words, self.word_parts = defaultdict(count().__next__), np.zeros((0, 2), dtype=np.int64)
+        self.words, self.word_ids = defaultdict(count().__next__), _Ids()
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and where each text begins (one more at the end)."""
@@ -89,15 +97,11 @@ class TokenEncoder:
         numbers, fresh = _numbers(self.words, words)
         self._learn(fresh)
         # The first words have no space before them; they are looked up at the end of the table, then forgotten.
-        known = self.part_ids.count
-        self.part_ids.extend(*self._flat(firsts))
-        parts = np.insert(self.word_parts[numbers].ravel(), 2 * before[:-1], np.arange(known, self.part_ids.count))
-        self.part_ids.count = known
-        starts = self.part_ids.ends[parts]
-        sizes = self.part_ids.ends[parts + 1] - starts
-        reached = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.part_ids.ids[np.arange(reached[-1]) + np.repeat(starts - reached[:-1], sizes)]
-        return ids, reached[2 * before + np.arange(len(before))]
+        known = self.word_ids.count
+        self.word_ids.extend(*self._flat(firsts))
+        ids, sizes = self.word_ids.take(np.insert(numbers, before[:-1], np.arange(known, self.word_ids.count)))
+        self.word_ids.count = known
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[before + np.arange(len(before))]
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
@@ -119,11 +123,8 @@ class TokenEncoder:
             self.part_ids.extend(ids, np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids)))
         tail_numbers, new = _numbers(self.parts, tails)
         self.part_ids.extend(*self._flat(new))
-        known = len(self.words) - len(fresh)
-        if len(self.words) > len(self.word_parts):
-            self.word_parts = np.concatenate([self.word_parts[:known], np.zeros((len(self.words) + known, 2), np.int64)])
-        self.word_parts[known:len(self.words), 0] = stem_numbers
-        self.word_parts[known:len(self.words), 1] = tail_numbers
+        ids, sizes = self.part_ids.take(np.column_stack([stem_numbers, tail_numbers]).ravel())
+        self.word_ids.extend(ids, sizes.reshape(-1, 2).sum(axis=1))
 
     def _flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and how many each text has."""
