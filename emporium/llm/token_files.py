@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,11 +47,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
 
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(lengths)
-    coded = ids.where("part is null").select("doc_id", "ids").mapInArrow(
-        _code(shared), "doc_id long, tokens long, bits binary, marks binary")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = coded.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "bits")
-    blocks = ordered.mapInArrow(_blocks, "part int, before long, doc_ids array<long>, tokens array<long>, "
+    # Ranges are found by reading the rows once more, so the ids are coded after that.
+    ordered = ids.where("part is null").select("doc_id", "ids").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "ids")
+    blocks = ordered.mapInArrow(_blocks(shared), "part int, before long, doc_ids array<long>, tokens array<long>, "
                                          "words array<long>, marks binary, bits binary")
     blocks.write.parquet(f"{path}/blocks")
     spark.createDataFrame([(bytearray(lengths.tobytes()),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
@@ -200,40 +200,29 @@ def token_batches(batches: Iterable[pa.RecordBatch], tokenizer: str, rows: int =
             yield ended, starts + np.arange(len(starts)), part.column("doc_id")
 
 
-def _code(shared):
+def _blocks(shared):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = shared.value
         codes = canonical_codes(lengths)
+        number, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
-                values = [np.frombuffer(x.as_buffer(), "<u2") for x in part.column("ids")]
-                starts = np.concatenate([[0], np.cumsum([len(v) for v in values])])
-                words, first_word, offset = encode(codes, lengths, np.concatenate(values), starts)
-                bits = [words[a:b].tobytes() for a, b in zip(first_word, first_word[1:])]
-                marks = [offset[a:b:MARK].astype("<u4").tobytes() for a, b in zip(starts, starts[1:])]
-                yield pa.record_batch([part.column("doc_id"), pa.array(np.diff(starts)), pa.array(bits, pa.binary()),
-                                       pa.array(marks, pa.binary())], ["doc_id", "tokens", "bits", "marks"])
+            tokens = pc.binary_length(batch.column("ids")).to_numpy().astype(np.int64) // 2
+            reached = np.cumsum(tokens)
+            first = 0
+            while first < batch.num_rows:
+                gone = reached[first - 1] if first else 0
+                stop = max(first + 1, int(np.searchsorted(reached, gone + BLOCK_TOKENS, side="right")))
+                own = batch.slice(first, stop - first)
+                ids = np.frombuffer(b"".join(own.column("ids").to_pylist()), "<u2")
+                starts = np.concatenate([[0], np.cumsum(tokens[first:stop])])
+                bits, first_word, offset = encode(codes, lengths, ids, starts)
+                marks = np.concatenate([offset[a:b:MARK] for a, b in zip(starts, starts[1:])]).astype("<u4")
+                lists = [pa.array([x], pa.list_(pa.int64()))
+                         for x in (own.column("doc_id").to_pylist(), tokens[first:stop], np.diff(first_word))]
+                yield pa.record_batch([pa.array([number], pa.int32()), pa.array([before], pa.int64()), *lists,
+                                       pa.array([marks.tobytes()], pa.binary()), pa.array([bits.tobytes()], pa.binary())],
+                                      ["part", "before", "doc_ids", "tokens", "words", "marks", "bits"])
+                before += len(ids)
+                first = stop
 
     return run
-
-
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number, before = TaskContext.get().partitionId(), 0
-    names = ["part", "before", "doc_ids", "tokens", "words", "marks", "bits"]
-    for batch in batches:
-        tokens = batch.column("tokens").to_numpy()
-        reached = np.cumsum(tokens)
-        first = 0
-        while first < batch.num_rows:
-            gone = reached[first - 1] if first else 0
-            stop = max(first + 1, int(np.searchsorted(reached, gone + BLOCK_TOKENS, side="right")))
-            own = batch.slice(first, stop - first)
-            bits = [x.as_py() for x in own.column("bits")]
-            marks = b"".join(x.as_py() for x in own.column("marks"))
-            lists = [pa.array([x.to_pylist()], pa.list_(pa.int64())) for x in (own.column("doc_id"), own.column("tokens"))]
-            words = pa.array([[len(x) // 4 for x in bits]], pa.list_(pa.int64()))
-            yield pa.record_batch([pa.array([number], pa.int32()), pa.array([before], pa.int64()), *lists, words,
-                                   pa.array([marks], pa.binary()), pa.array([b"".join(bits)], pa.binary())], names)
-            before += int(tokens[first:stop].sum())
-            first = stop
