@@ -28,6 +28,10 @@ def test_plain_and_odd_texts():
            "don't 'll", "a  b", "tab\t c", "x" * 3000, "Été éa9 ₂3"])
 
 
+def test_runs_of_white_space():
+    check(["a   b", "   ", "a  ", "   a", "a \n  b", "a\n \n b   ", "\u3000 \u3000 a", "a \x85  b", "\x1c  \x1c a"])
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.text(st.one_of(st.sampled_from(" \n'sadé²9Ω,. "), st.characters(exclude_categories=["Cs"])), max_size=30), max_size=4))
 def test_any_text(texts):
