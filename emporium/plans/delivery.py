@@ -207,7 +207,8 @@ def cancellation_rate_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seller_delivery_job(spark: SparkSession, root: str) -> DataFrame:
-    return seller_delivery(_lines(spark, root))
+    raw = RawTables(spark, root)
+    return seller_delivery(L.sales_lines_of(raw.order_units, raw.order_headers))
 
 
 def state_late_share_job(spark: SparkSession, root: str) -> DataFrame:
@@ -224,7 +225,10 @@ def order_status_mix_by_category_job(spark: SparkSession, root: str) -> DataFram
 
 
 def lost_revenue_job(spark: SparkSession, root: str) -> DataFrame:
-    return lost_revenue(_lines(spark, root))
+    raw = RawTables(spark, root)
+    # Copies of a header are equal, so the status can be filtered before they are dropped, at the scan.
+    headers = raw.order_headers.where(F.col("order_status").isin(*NON_SALES_STATUSES))
+    return lost_revenue(L.order_lines(raw.order_units, headers))
 
 
 def delivery_by_order_size_job(spark: SparkSession, root: str) -> DataFrame:

@@ -66,6 +66,13 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert units_scan and "shipping_limit_date" not in units_scan[0]
 
 
+def test_lost_revenue_reads_lost_orders_only(spark, sf0001):
+    from emporium.plans.delivery import lost_revenue_job
+
+    plan = _plan(lost_revenue_job(spark, sf0001))
+    assert re.search(r"PushedFilters: \[[^\]]*In\(order_status, \[canceled,\s*unavailable", plan), plan
+
+
 def test_first_orders_limit_each_person_before_the_shuffle(spark, sf0001):
     from emporium.plans.customers import first_two_orders
 
