@@ -58,3 +58,17 @@ def test_longest_rule_wins(spark):
         assert (row.host, row.path, row.rule) == (host, path, max(fits)[1] if fits else None)
         assert row.verdict == max(fits)[2] if fits else row.verdict in ("allow", "block")
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_trust_and_distrust_settle(spark):
+    """In a ring of hosts both fall by the damping with each link and come round again."""
+    size, blocked = 12, 7
+    pages = spark.createDataFrame([(k, f"http://h{k}.com/", f'<a href="http://h{(k + 1) % size}.com/">made up for the test</a>')
+                                   for k in range(size)], "page_id long, url string, html string")
+    found = judge_urls(pages, [("allow", "h0.com/"), ("block", f"h{blocked}.com/")]).collect()
+    assert len(found) == size
+    for row in found:
+        trust, distrust = (0.15 * 0.85 ** links / (1 - 0.85 ** size) for links in (row.page_id, (blocked - row.page_id) % size))
+        assert abs(row.trust - trust) < 0.01 / size and abs(row.distrust - distrust) < 0.01 / size
+        suspect = distrust > 1 / size and distrust > trust
+        assert row.verdict == ("block" if suspect or row.page_id == blocked else "allow")
