@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.byte_text import mix, shingle_sets
@@ -55,11 +55,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75,
     shingle sets always belong together. A null ``doc_id`` is kept and never names a group of
     others; repeated rows give repeated results. An empty table gives an empty result.
     """
+    return _grouped_rows(docs, words, percent, region_shingles).select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped_rows(docs: DataFrame, words: int = 5, percent: int = 75, region_shingles: int = REGION_SHINGLES) -> DataFrame:
+    """The groups with ``text_id``, a hash of the row's text, and ``root``, which differs for each group.
+
+    Groups can share a ``component_id`` where a ``doc_id`` repeats. All texts without shingles have one root.
+    """
     work = Workspace(docs.sparkSession, "jaccard")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_id"))
     counters = min(SKETCH_MOST, max(1 << 16, SKETCH_SHARE * docs.count()))
     profile = work.write(texts.mapInArrow(
-        _profiler(words, counters), "doc_id long, n_shingles long, set_id long, part binary"), "profile")
+        _profiler(words, counters), "doc_id long, text_id long, n_shingles long, set_id long, part binary"), "profile")
     counts = add_up(profile.where("part is not null").select("part"), counters, np.uint32)
     sets = profile.where("part is null").drop("part")
 
@@ -102,24 +110,33 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75,
         all_links = all_links.unionAll(more)
     roots = connected_components(all_links, work).withColumnsRenamed({"node": "set_id"})
     rooted = sets.where("n_shingles > 0").join(roots, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+        "doc_id", "text_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     grouped = rooted.join(smallest, "root").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
-    return grouped.unionAll(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+        "doc_id", "text_id", "n_shingles", "root", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+    return grouped.unionAll(sets.where("n_shingles = 0").select(
+        "doc_id", "text_id", "n_shingles", F.col("set_id").alias("root"), F.col("doc_id").alias("component_id")))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: the smallest ``doc_id`` of each group stays.
 
-    Rows that repeat a ``doc_id`` count as copies of one document, of which one row stays. Rows
-    without a ``doc_id`` all stay.
+    Each row is judged by its own text, so where a ``doc_id`` repeats with different texts, those
+    without a copy all stay. Of copies with the same ``doc_id`` one row stays. Rows without a
+    ``doc_id`` all stay.
     """
-    groups = Workspace(docs.sparkSession, "groups").write(near_duplicate_groups(docs), "groups")
-    gone = groups.where("doc_id != component_id").select("doc_id")
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(gone.union(repeated), "doc_id", "left_anti")
-    return kept.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    groups = Workspace(docs.sparkSession, "groups").write(_grouped_rows(docs), "groups")
+    gone = groups.where("doc_id != component_id").select("doc_id", "text_id")
+    first = groups.where("doc_id = component_id")
+    repeated = first.groupBy("doc_id", "root").agg(F.min("text_id").alias("kept_id"), F.count("*").alias("copies")).where("copies > 1")
+    gone = gone.union(first.join(repeated, ["doc_id", "root"]).select("doc_id", "text_id"))
+    one_each = repeated.select("doc_id", F.col("kept_id").alias("text_id"))
+
+    def same_row(rows: DataFrame) -> Column:
+        return (docs["doc_id"] == rows["doc_id"]) & (F.xxhash64(docs["text"]) == rows["text_id"])
+
+    kept = docs.join(gone, same_row(gone), "left_anti")
+    return kept.unionByName(docs.join(one_each, same_row(one_each), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _with_possible_links(regions: DataFrame, percent: int) -> DataFrame:
@@ -213,7 +230,7 @@ def _head_length(size: int, percent: int) -> int:
 
 def _profiler(words: int, counters: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "set_id", "part"]
+        names = ["doc_id", "text_id", "n_shingles", "set_id", "part"]
         counts = np.zeros(counters, dtype=np.uint32)
         for batch in batches:
             sizes, ids = [], []
@@ -221,9 +238,9 @@ def _profiler(words: int, counters: int):
                 sizes.append(len(shingles))
                 ids.append(_set_id(shingles))
                 np.add.at(counts, shingles % np.uint64(counters), np.uint32(1))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+            yield pa.record_batch([batch.column("doc_id"), batch.column("text_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                                    pa.nulls(len(ids), pa.binary())], names)
-        yield pa.record_batch([pa.nulls(1, pa.int64())] * 3 + [pa.array([packed(counts)], pa.binary())], names)
+        yield pa.record_batch([pa.nulls(1, pa.int64())] * 4 + [pa.array([packed(counts)], pa.binary())], names)
 
     return run
 

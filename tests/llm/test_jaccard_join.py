@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from emporium.llm.jaccard_join import near_duplicate_groups
+from emporium.llm.jaccard_join import keep_one_of_each_group, near_duplicate_groups
 
 
 def expected(rows, words=5, percent=75):
@@ -57,3 +57,13 @@ def test_odd_rows(spark):
     rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (None, None)]
     found = near_duplicate_groups(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(4, 1, 4), (4, 1, 4), (None, 1, None), (None, 0, None)]))
+
+
+def test_repeated_ids_lose_only_copies(spark):
+    """Texts made up for the test: ``near`` is a copy of ``text`` with one more word."""
+    text, other, third = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
+    near = text + " more"
+    rows = [(1, text), (2, near), (2, other), (3, third), (3, third), (3, third + " more"), (3, "alone"), (4, ""), (4, ""), (None, text), (None, text)]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r.doc_id or 0, r.text.removesuffix(" more")) for r in kept)
+    assert found == sorted([(1, text), (2, other), (3, third), (3, "alone"), (4, ""), (0, text), (0, text)])
