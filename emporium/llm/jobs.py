@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.llm.fill_in_middle import fill_in_middle, restored_text
 from emporium.llm.fingerprints import compare_with_edits
 from emporium.llm.jaccard_join import near_duplicate_groups
+from emporium.llm.mixing import cycle_weights, mix_sources, source_sizes, source_targets
 from emporium.llm.nearest import nearest_vectors
 from emporium.llm.packing import pack_documents
 from emporium.llm.pieces import encode_pieces
@@ -108,3 +110,19 @@ def piece_ids_job(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     coded = encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def fill_in_middle_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rearrangement of every document for fill-in-the-middle training, and whether it can be undone."""
+    arranged = fill_in_middle(table(spark, root, "documents"))
+    return arranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from every document, at most each twice."""
+    docs = table(spark, root, "documents")
+    work = Workspace(spark, "mix")
+    sizes = cycle_weights(source_sizes(docs), (3, 1, 2), work)
+    mixed = mix_sources(docs, source_targets(sizes, share=1.5, most=2))
+    return mixed.select("doc_id", "size", F.col("source_size"), "target", (F.col("size") * F.col("copies")).alias("taken"))

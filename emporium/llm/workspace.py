@@ -17,13 +17,17 @@ class Workspace:
     """A fresh folder for one job's intermediate Parquet tables.
 
     It lies under ``spark.checkpoint.dir``, which every executor of a cluster can reach, so a
-    lost executor costs only the tasks it was running. Without that setting (a local session)
-    a temporary folder is used. Tables no longer needed are removed with ``drop``.
+    lost executor costs only the tasks it was running. Without that setting, a local session uses
+    a temporary folder, and a cluster fails at once. Tables no longer needed are removed with ``drop``.
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark = spark
-        root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="emporium-")
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+            root = tempfile.mkdtemp(prefix="emporium-")
         self.path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
         self._made: dict[str, str] = {}
         self._count = 0
