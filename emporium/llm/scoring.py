@@ -27,12 +27,15 @@ def score_documents(docs: DataFrame, model: TextModel) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, model: TextModel, low: float = 0.0, high: float = 1.0) -> DataFrame:
-    """Rows of ``docs``, with all their columns, whose ``text`` scores from ``low`` to ``high``."""
+    """Rows of ``docs``, with all their columns, whose ``text`` scores from ``low`` to ``high``.
+
+    Only texts are sent to Python and only verdicts come back.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = shared.value.score(batch.column("text"))
-            yield batch.filter(pa.array((scores >= low) & (scores <= high)))
+    @F.arrow_udf("boolean")
+    def passes(text: pa.Array) -> pa.Array:
+        scores = shared.value.score(text)
+        return pa.array((scores >= low) & (scores <= high))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(passes("text"))

@@ -54,7 +54,7 @@ class _Ids:
 
 
 class TokenEncoder:
-    """Ids of texts by the tokenizer in ``path``; special tokens in a text are ordinary text.
+    """Ids of texts by the tokenizer in ``path``, the same as its own ``encode`` gives without added tokens.
 
     ``capacity`` bounds the remembered word parts, and half of it the remembered words. Beyond it
     they are forgotten and encoded anew, which costs time but changes no result.
@@ -64,9 +64,10 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.model._resize_cache(0)  # words are remembered here
         self.capacity = capacity
+        #: Names that the tokenizer looks for before anything else; a text with one is encoded whole.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens_word[[number for token, number in vocabulary.items() if token[0] == "Ġ"]] = True  # stands for a space
@@ -103,10 +104,9 @@ class TokenEncoder:
         self.word_ids.count = known
         return ids, np.concatenate([[0], np.cumsum(sizes)])[before + np.arange(len(before))]
 
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
+    def _pieces(self, text: str) -> list[str]:
         """The text's first word, then all words that follow a space."""
-        if "\0" in text:
+        if "\0" in text or any(name in text for name in self.special):
             return [text]
         return _CUTS.split(text) if _INNER_SPACE.search(text) else text.split(" ")
 

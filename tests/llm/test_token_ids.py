@@ -17,7 +17,6 @@ ENCODER = TokenEncoder(PATH, capacity=40) if WHOLE else None
 
 
 def check(texts):
-    WHOLE.encode_special_tokens = True
     ids, starts = ENCODER.encode(texts)
     assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [
         WHOLE.encode(t or "", add_special_tokens=False).ids for t in texts]
