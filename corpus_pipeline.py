@@ -1,4 +1,10 @@
-"""Turns a table of raw documents into packed training sequences, one stored stage after another."""
+"""Turns a table of raw documents into packed training sequences, one stored stage after another.
+
+Each stage works on the rows that the one before it kept, and all but the last return the columns of
+``documents``, whatever further columns there are. Null and empty texts are scored like any other
+text; those that stay take one token in the packed sequences. Repeated rows are near duplicates of each
+other. Rows without a ``doc_id`` are never near duplicates. An empty table gives no sequences.
+"""
 
 from __future__ import annotations
 
@@ -29,10 +35,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of 200 bytes or more that occur elsewhere."""
+    """All documents, without passages of 200 bytes or more that occur elsewhere.
+
+    ``n_chars``, if there is one, is counted anew. Other columns travel in one, so that their names can't clash.
+    """
     others = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
-    cleaned = remove_repeats(docs, carry=others, as_text=True)
-    return cleaned.select("doc_id", F.col("kept").alias("text"), *others, F.char_length("kept").cast("long").alias("n_chars")).select(docs.columns)
+    nested = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("carried"))
+    cleaned = remove_repeats(nested, carry=["carried"], as_text=True)
+    columns = {name: F.col("carried").getField(name) for name in others}
+    columns |= {"doc_id": F.col("doc_id"), "text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
+    return cleaned.select(*[columns[name].alias(name) for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
