@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.token_files import token_batches
+from emporium.llm.token_ids import SharedEncoder
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary")
 
@@ -34,10 +35,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, quadra
     little-endian). Repeated rows are packed each on their own; a null ``doc_id`` stays null.
     """
 
+    shared = docs.sparkSession.sparkContext.broadcast(SharedEncoder(tokenizer))
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 36
         left: list[tuple] = []  # pieces of a task's last, unfilled sequences: (doc_id, start, doc_tokens, ids)
-        for ids, starts, doc_ids in token_batches(batches, tokenizer):
+        for ids, starts, doc_ids in token_batches(batches, shared.value.encoder):
             pieces = left
             rows = []
             for doc_id, a, b in zip(doc_ids.to_pylist(), starts.tolist(), starts[1:].tolist()):

@@ -20,6 +20,9 @@ from emporium.llm.workspace import labelled_sample
 
 TERMS = 1024
 
+#: Texts that are compared with all voters at once.
+BLOCK_ROWS = 256
+
 #: Kind of each byte: lower case, upper case, digit, part of a non-ASCII letter, or itself.
 _KIND = np.arange(256, dtype=np.uint64) + np.uint64(10)
 _KIND[97:123], _KIND[65:91], _KIND[48:58], _KIND[128:] = 1, 2, 3, 4
@@ -44,7 +47,8 @@ class QualityModel:
 
         Null and empty texts resemble nothing and get the vote of some fixed neighbours.
         """
-        return np.concatenate([np.zeros(0), *map(self.vote, term_counts(column))])
+        blocks = (counts[first:first + BLOCK_ROWS] for counts in term_counts(column) for first in range(0, len(counts), BLOCK_ROWS))
+        return np.concatenate([np.zeros(0), *map(self.vote, blocks)])
 
     def vote(self, counts: np.ndarray) -> np.ndarray:
         if not len(self.labels):

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.token_ids import encoder
+from emporium.llm.token_ids import SharedEncoder, TokenEncoder
 from emporium.llm.workspace import Workspace, add_up, packed
 
 #: Longest code in bits; the decoding table has two to this power entries.
@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
     """
     work = Workspace(docs.sparkSession, "tokens")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ids = work.write(texts.mapInArrow(_tokenize(tokenizer), "doc_id long, ids binary, part binary"), "ids")
+    ids = work.write(texts.mapInArrow(_tokenize(docs.sparkSession.sparkContext.broadcast(SharedEncoder(tokenizer))), "doc_id long, ids binary, part binary"), "ids")
     counts = add_up(ids.where("part is not null").select("part"), 1 << 16, np.int64)
     lengths = code_lengths(counts, LONGEST)
 
@@ -176,10 +176,10 @@ def decode(table: tuple[np.ndarray, np.ndarray], words: np.ndarray, marks: np.nd
     return out
 
 
-def _tokenize(tokenizer: str):
+def _tokenize(shared):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << 16, dtype=np.int64)
-        for ids, starts, doc_ids in token_batches(batches, tokenizer):
+        for ids, starts, doc_ids in token_batches(batches, shared.value.encoder):
             counts += np.bincount(ids, minlength=1 << 16)
             short = ids.astype("<u2")
             yield pa.record_batch([doc_ids, pa.array([short[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary()),
@@ -190,12 +190,12 @@ def _tokenize(tokenizer: str):
     return run
 
 
-def token_batches(batches: Iterable[pa.RecordBatch], tokenizer: str, rows: int = 500) -> Iterator[tuple]:
+def token_batches(batches: Iterable[pa.RecordBatch], encoder: TokenEncoder, rows: int = 500) -> Iterator[tuple]:
     """Ids with the end id after each text, where each text begins, and the texts' ``doc_id``."""
     for batch in batches:
         for first in range(0, batch.num_rows, rows):
             part = batch.slice(first, rows)
-            ids, starts = encoder(tokenizer).encode(part.column("text").to_pylist())
+            ids, starts = encoder.encode(part.column("text").to_pylist())
             ended = np.insert(ids, starts[1:], END)
             yield ended, starts + np.arange(len(starts)), part.column("doc_id")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import chain, count, islice
 
 import numpy as np
@@ -136,11 +137,16 @@ class TokenEncoder:
         return np.concatenate(ids), np.array(sizes, dtype=np.int64)
 
 
-_ENCODERS: dict[str, TokenEncoder] = {}
+class SharedEncoder:
+    """A tokenizer file to broadcast; each Python worker builds its encoder when it first needs it.
 
+    A worker keeps the encoder, and the words it has learnt, from task to task, and drops it with the
+    broadcast as soon as it is given other work.
+    """
+
+    def __init__(self, path: str) -> None:
+        self.path = path
 
-def encoder(path: str) -> TokenEncoder:
-    """The encoder of a tokenizer file, kept for as long as the Python worker lives."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = TokenEncoder(path)
-    return _ENCODERS[path]
+    @cached_property
+    def encoder(self) -> TokenEncoder:
+        return TokenEncoder(self.path)
