@@ -50,6 +50,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder or file that the caller wrote earlier in the same run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write a Parquet dataset into a folder that must not exist yet."""
     df.write.mode("errorifexists").parquet(path)
