@@ -4,13 +4,15 @@
 * Q2 ``top_categories``: the two English categories with the highest fact revenue, with units.
 * Q3 ``top_sellers_by_state``: in each seller state, the seller or sellers with the top revenue.
 
-``kpi_answers`` reads a published star, stores Q1 and Q3 as header CSV under ``business_answer/Q1``
-and ``business_answer/Q3`` (a rerun's answers take the place of the last, see
-``emporium.sources.sinks``) and prints Q2 without storing it.
+``kpi_answers`` reads a published star, stores Q1 and Q3 and prints Q2 without storing it. A stored answer
+is one header CSV file, ``business_answer/Q1/answer.csv`` or ``business_answer/Q3/answer.csv``, which any
+program can open. Each run replaces it in a single step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,9 +85,15 @@ def top_sellers_by_state(fact: DataFrame, sellers: DataFrame) -> DataFrame:
         "seller_state", "seller_id", "total_revenue")
 
 
-def answers_folder(root: str) -> str:
-    """Where the stored answers lie under ``root``, one folder for each question."""
-    return f"{root.rstrip('/')}/business_answer"
+def answer_file(root: str, question: str) -> str:
+    """Where the current answer to ``question`` (``Q1`` or ``Q3``) lies under ``root``."""
+    return f"{root.rstrip('/')}/business_answer/{question}/answer.csv"
+
+
+def store_answers(root: str, answers: Mapping[str, DataFrame]) -> None:
+    """Replace the stored answers under ``root``, one for each question."""
+    for question, answer in answers.items():
+        sinks.replace_csv_file(answer, answer_file(root, question))
 
 
 def kpi_answers(spark: SparkSession, star_root: str, answers_root: str) -> DataFrame:
@@ -94,38 +102,42 @@ def kpi_answers(spark: SparkSession, star_root: str, answers_root: str) -> DataF
     q1 = revenue_by_state_month(star["facttable"], star["customers_dim"])
     q2 = top_categories(star["facttable"], star["product_dim"])
     q3 = top_sellers_by_state(star["facttable"], star["sellers_dim"])
-    _, counts = sinks.publish(spark, answers_folder(answers_root), {"Q1": q1, "Q3": q3}, fmt="csv")
+    store_answers(answers_root, {"Q1": q1, "Q3": q3})
     q2_rows = q2.collect()
     for row in q2_rows:
         print(f"Q2 {row['product_category_name_english']}: {row['quantity_sold']} units, revenue {row['total_revenue']}")
     return sinks.row_counts_frame(
-        spark, [("Q1", counts["Q1"]), ("Q2", len(q2_rows)), ("Q3", counts["Q3"])], name_col="answer")
+        spark, [("Q1", read_q1_answer(spark, answers_root).count()), ("Q2", len(q2_rows)),
+                ("Q3", read_q3_answer(spark, answers_root).count())], name_col="answer")
 
 
 def read_q1_answer(spark: SparkSession, answers_root: str) -> DataFrame:
-    """The newest stored Q1 answer, every part file, typed by ``Q1_SCHEMA``."""
-    return sinks.read_published(spark, answers_folder(answers_root), "Q1", fmt="csv", schema=Q1_SCHEMA)
+    """The stored Q1 answer, typed by ``Q1_SCHEMA``."""
+    return sinks.read_csv(spark, answer_file(answers_root, "Q1"), Q1_SCHEMA)
 
 
 def read_q3_answer(spark: SparkSession, answers_root: str) -> DataFrame:
-    """The newest stored Q3 answer, every part file, typed by ``Q3_SCHEMA``."""
-    return sinks.read_published(spark, answers_folder(answers_root), "Q3", fmt="csv", schema=Q3_SCHEMA)
+    """The stored Q3 answer, typed by ``Q3_SCHEMA``."""
+    return sinks.read_csv(spark, answer_file(answers_root, "Q3"), Q3_SCHEMA)
 
 
-def store_q1_answer(spark: SparkSession, root: str) -> str:
-    """Compute Q1 from the raw extracts under ``root``, store it as a CSV answer; return its folder."""
+def store_q1_answer(spark: SparkSession, root: str, answers_root: str | None = None) -> str:
+    """Compute Q1 from the raw extracts under ``root`` and replace the answer under ``answers_root``.
+
+    Without ``answers_root`` the answer goes to a fresh shared folder. Returns the folder.
+    """
     raw = RawTables(spark, root)
     fact = L.fact_order_items(raw.order_units, raw.order_headers)
-    answers_root = sinks.shared_dir(spark, "answers")
-    sinks.publish(spark, answers_folder(answers_root), {"Q1": revenue_by_state_month(fact, raw.buyers)}, fmt="csv")
+    answers_root = answers_root or sinks.shared_dir(spark, "answers")
+    store_answers(answers_root, {"Q1": revenue_by_state_month(fact, raw.buyers)})
     return answers_root
 
 
 # Runners over the raw extracts under ``root``.
 
-def revenue_by_state_month_job(spark: SparkSession, root: str) -> DataFrame:
-    """Store the Q1 answer and return its rows."""
-    return read_q1_answer(spark, store_q1_answer(spark, root))
+def revenue_by_state_month_job(spark: SparkSession, root: str, answers_root: str | None = None) -> DataFrame:
+    """Replace the Q1 answer under ``answers_root`` (by default a fresh shared folder) and return its rows."""
+    return read_q1_answer(spark, store_q1_answer(spark, root, answers_root))
 
 
 def top_categories_job(spark: SparkSession, root: str) -> DataFrame:
@@ -134,12 +146,12 @@ def top_categories_job(spark: SparkSession, root: str) -> DataFrame:
     return top_categories(fact, W.dim_product(raw.products, raw.category_names))
 
 
-def top_sellers_by_state_job(spark: SparkSession, root: str) -> DataFrame:
-    """Store the Q3 answer and return its rows."""
+def top_sellers_by_state_job(spark: SparkSession, root: str, answers_root: str | None = None) -> DataFrame:
+    """Replace the Q3 answer under ``answers_root`` (by default a fresh shared folder) and return its rows."""
     raw = RawTables(spark, root)
     best = top_sellers_by_state(L.fact_order_items(raw.order_units, raw.order_headers), raw.merchants)
-    answers_root = sinks.shared_dir(spark, "answers")
-    sinks.publish(spark, answers_folder(answers_root), {"Q3": best}, fmt="csv")
+    answers_root = answers_root or sinks.shared_dir(spark, "answers")
+    store_answers(answers_root, {"Q3": best})
     return read_q3_answer(spark, answers_root)
 
 

@@ -1,4 +1,4 @@
-"""Review questions: score distribution, delivery against score, and campaign outcomes.
+"""Review questions: score distribution, delivery against score, telling words, and campaign outcomes.
 
 An order's score is the mean ``review_score`` of its distinct reviews (a repeated row counts once,
 null scores are ignored, and a review filed for two orders counts for both). Reviews are reduced
@@ -7,7 +7,7 @@ to one row per order before any join, so joins never multiply order rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.text import clean_code, ratio
@@ -62,6 +62,27 @@ def delivery_review_correlation(rollup: DataFrame, reviews: DataFrame) -> DataFr
     )
 
 
+def review_words(reviews: DataFrame) -> DataFrame:
+    """Every word that customers write: how many reviews use it, and how many of those score two or less.
+
+    A word is a run of letters of any script with their combining marks, in lower case. A review counts
+    once for a word in its title or message. ``lift`` compares a word's share of low scores with that
+    of all reviews with a score, with or without text; it is null if none is low.
+    """
+    scored = reviews.where(F.col("review_score").isNotNull())
+    low = F.count_if(F.col("review_score") <= 2)
+    overall = reviews_once(scored.select("review_id", "order_id", "review_score")).agg(ratio(low, F.count("*"))).first()[0]
+
+    def words(text: str) -> Column:
+        found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0))
+        return F.transform(found, F.lower)
+
+    used = reviews_once(scored).select("review_score", F.explode(F.array_union(words("review_comment_title"), words("review_comment_message"))).alias("word"))
+    return used.groupBy("word").agg(F.count("*").cast("bigint").alias("reviews"), low.cast("bigint").alias("low_reviews")) \
+        .withColumn("low_share", ratio(F.col("low_reviews"), F.col("reviews"))) \
+        .withColumn("lift", ratio(F.col("low_share"), F.lit(overall).cast("double")))
+
+
 def campaign_effectiveness(rollup: DataFrame, reviews: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per campaign: touched sales orders, scored ones, mean score and share followed by another order.
 
@@ -108,3 +129,7 @@ def delivery_review_correlation_job(spark: SparkSession, root: str) -> DataFrame
 def campaign_effectiveness_job(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return campaign_effectiveness(_rollup(spark, root, ts=True), raw.reviews, raw.campaign_orders)
+
+
+def review_words_job(spark: SparkSession, root: str) -> DataFrame:
+    return review_words(RawTables(spark, root).reviews)

@@ -4,14 +4,15 @@ Fields are read as text and bound to the declared columns by the header of their
 with different column orders can be read together. They are then cast with ``try_cast``. A record
 with too few or too many fields, or with a field that its column can't hold exactly, is malformed:
 it goes to the quarantine with its source file instead of failing the job or turning silently into
-nulls. White space is kept as received, and a leading byte-order mark is removed from the first
-column name.
+nulls. White space is kept as received, an empty field is null while quoted empty text stays text, and
+a leading byte-order mark is removed from the first column name.
 """
 
 from __future__ import annotations
 
+import csv
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.sources.schemas import REVIEWS
-from emporium.sources.sinks import stored
+from emporium.sources.sinks import NO_FIELD, stored
 
 _BOM = "\ufeff"
 #: Columns beside the fields: the file of a record, and the record itself if its fields don't fit the header.
@@ -35,9 +36,25 @@ def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
+        .option("nullValue", NO_FIELD)
     )
 
 
+def _header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """Column names in the first record of a file, read without a Spark job; none for an empty file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(file)
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
+    lines = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        text = lines.readLine()
+        while text is not None and text.count('"') % 2:  # a quoted name goes on in the next line
+            text += "\n" + (lines.readLine() or '"')
+    finally:
+        lines.close()
+    names = next(csv.reader([text.lstrip(_BOM)]), []) if text else []
+    return tuple(name or f"_c{place}" for place, name in enumerate(names))
+
+
 def read_text_csv(spark: SparkSession, paths: str | list[str], multi_line: bool = True) -> DataFrame:
     """Header CSV as all-text columns, values as received, parsed once and stored as Parquet.
 
@@ -49,23 +66,24 @@ def read_text_csv(spark: SparkSession, paths: str | list[str], multi_line: bool
     """
     files = [unquote(name) for name in spark.read.text(paths).inputFiles()]
     with ThreadPoolExecutor(16) as pool:
-        headers = list(pool.map(lambda name: tuple(_reader(spark, multi_line).csv(name).columns), files))
+        headers = list(pool.map(partial(_header, spark), files))
     alike: dict[tuple[str, ...], list[str]] = {}
     for name, header in zip(files, headers):
         if header:
             alike.setdefault(header, []).append(name)
     frames = [spark.createDataFrame([], f"{_FILE} string, {_RECORD} string")]
     for header, names in alike.items():
-        schema = T.StructType([T.StructField(name.lstrip(_BOM), T.StringType()) for name in (*header, _RECORD)])
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in (*header, _RECORD)])
         read = _reader(spark, multi_line).schema(schema).option("columnNameOfCorruptRecord", _RECORD).csv(names)
         frames.append(read.withColumn(_FILE, F.input_file_name()))
     return stored(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames), "csv-text")
 
 
 def _typed(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
-    """A text field as ``data_type``, and whether the type can't hold it."""
+    """A text field as ``data_type``, and whether the type can't hold it. Only text can be empty and not null."""
     if isinstance(data_type, T.StringType):
         return raw, F.lit(False)
+    raw = F.nullif(raw, F.lit(""))
     value = raw.try_cast(data_type)
     failed = raw.isNotNull() & value.isNull()
     if isinstance(data_type, T.DecimalType):  # a cast rounds further digits away
@@ -83,7 +101,7 @@ def split_typed(text: DataFrame, schema: T.StructType,
     """
     raw = {f.name: F.col(f.name) if f.name in text.columns else F.lit(None).cast("string") for f in schema.fields}
     typed = {f.name: _typed(raw[f.name], f.dataType) for f in schema.fields}
-    failures = [F.col(_RECORD).isNotNull(), *(failed for _, failed in typed.values()), *(raw[name].isNull() for name in required)]
+    failures = [F.col(_RECORD).isNotNull(), *(failed for _, failed in typed.values()), *(F.coalesce(raw[name], F.lit("")) == "" for name in required)]
     bad = reduce(lambda a, b: a | b, failures)
     good = text.where(~bad).select(*[value.alias(name) for name, (value, _) in typed.items()])
     return good, text.where(bad).select(*[value.alias(name) for name, value in raw.items()], _FILE, _RECORD)

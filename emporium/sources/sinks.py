@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 
 _MARKERS = "complete_runs"
 
+#: A null marker that no CSV field holds. With Spark's default marker, quoted empty text would turn null.
+NO_FIELD = "\x00"
+
 
 def new_run_id() -> str:
     """Sortable, unique run identifier: UTC time then a random suffix."""
@@ -67,10 +70,30 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
+def replace_csv_file(df: DataFrame, path: str) -> None:
+    """Make ``path`` one header CSV file with all rows of ``df``, which must be small enough for one file.
+
+    The file is written elsewhere first and then takes the place of the one before it in a single step,
+    so a program that opens ``path`` finds a whole result at any time, the last one if this run stops.
+    """
+    spark, (folder, _, name) = df.sparkSession, path.rpartition("/")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    written = f"{folder.rpartition('/')[0]}/_{name}-{new_run_id()}"
+    write_csv(df.coalesce(1), written)
+    here, target = hadoop.Path(written), hadoop.Path(path)
+    files = here.getFileSystem(spark._jsc.hadoopConfiguration())
+    part = next(s.getPath() for s in files.listStatus(here) if s.getPath().getName().endswith(".csv"))
+    files.mkdirs(target.getParent())
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    options[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration()).rename(
+        files.makeQualified(part), files.makeQualified(target), options)
+    remove_made(spark, written)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read what ``write_csv`` wrote: quoted empty text stays text, an empty field is null."""
-    # Any null marker that no field holds will do; with the default, empty text would turn null.
-    reader = spark.read.option("header", "true").option("nullValue", "\x00")
+    reader = spark.read.option("header", "true").option("nullValue", NO_FIELD)
     return (reader.option("inferSchema", "true") if schema is None else reader.schema(schema)).csv(path)
 
 

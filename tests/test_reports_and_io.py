@@ -274,7 +274,7 @@ def test_answer_job_replaces_its_answers(spark, sf0001):
     assert sorted(map(str, answers.read_q1_answer(spark, out).collect())) == q1
     assert {r.answer: r.row_count for r in first} == {
         "Q1": len(q1), "Q2": 2, "Q3": answers.read_q3_answer(spark, out).count()}
-    assert sorted(os.listdir(f"{out}/business_answer")) == ["Q1", "Q3", "complete_runs"]
+    assert sorted(os.listdir(f"{out}/business_answer")) == ["Q1", "Q3"]
 
 
 def test_rebuild_names_empty_inputs(spark, sf0001):
