@@ -22,6 +22,7 @@ from emporium.operators import lines as L
 from emporium.operators.ranking import best_per_group, top_k
 from emporium.plans import warehouse as W
 from emporium.sources import sinks
+from emporium.sources.landing import file_manifest
 from emporium.sources.tables import RawTables, buyers_once
 
 # Column types of the stored Q1 answer, used to read it back without inference.
@@ -121,6 +122,18 @@ def read_q3_answer(spark: SparkSession, answers_root: str) -> DataFrame:
     return sinks.read_csv(spark, answer_file(answers_root, "Q3"), Q3_SCHEMA)
 
 
+def stored_answer_summary(spark: SparkSession, answers_root: str) -> DataFrame:
+    """For each stored answer, the CSV files in its folder, its rows and its total revenue."""
+    found = []
+    for question, schema in (("Q1", Q1_SCHEMA), ("Q3", Q3_SCHEMA)):
+        folder = answer_file(answers_root, question).rpartition("/")[0]
+        files = file_manifest(spark, folder).where(F.col("path").endswith(".csv")).count()
+        found.append(sinks.read_csv(spark, folder, schema).agg(
+            F.lit(question).alias("answer"), F.lit(files).cast("bigint").alias("csv_files"), F.count("*").alias("row_count"),
+            F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(18,2)").alias("total_revenue")))
+    return found[0].unionAll(found[1])
+
+
 def store_q1_answer(spark: SparkSession, root: str, answers_root: str | None = None) -> str:
     """Compute Q1 from the raw extracts under ``root`` and replace the answer under ``answers_root``.
 

@@ -51,9 +51,11 @@ def compose(name: str, sources: dict[str, str]) -> str:
     return f"WITH {ctes}\n{body}"
 
 
-def _load() -> dict[str, str]:
-    sources = {p.stem: _body(p.read_text(encoding="utf-8")) for p in sorted(_PLANS.glob("*.sql"))}
-    return {name: compose(name, sources) for name in sources}
+def load(*folders: Path) -> dict[str, str]:
+    """The SQL of every ``<query>.sql`` file in ``folders``, with the shared grains it uses."""
+    grains = {name: _body((_PLANS / f"{name}.sql").read_text(encoding="utf-8")) for name in _GRAINS}
+    own = {path.stem: _body(path.read_text(encoding="utf-8")) for folder in folders for path in sorted(folder.glob("*.sql"))}
+    return {name: compose(name, grains | own) for name in own}
 
 
-ORACLE_SQL: dict[str, str] = _load()
+ORACLE_SQL: dict[str, str] = load(_PLANS)
