@@ -11,8 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes hashed at once; a single longer text is still processed whole.
-SLICE_BYTES = 2_000_000
+#: Bytes hashed at once, few enough for their hashes to stay in the processor's cache; a single longer text is still processed whole.
+SLICE_BYTES = 250_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
