@@ -15,6 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.sources.sinks import stored
+
+#: A value is frequent if it holds more than one in so many rows.
+TIED_SHARE = 1000
+
 
 def rank_bounded(value: str, descending: bool = True, partition_by: Sequence[str] = ()) -> Column:
     """Competition rank (1 + rows with a better value) by a window, for bounded row sets."""
@@ -27,14 +32,15 @@ def rank_distributed(df: DataFrame, value: str, rank_col: str, descending: bool
                      buckets: int = 256, accuracy: int = 10000) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows whose ``value`` is strictly better.
 
-    Equal values share a rank; null values get a null rank. Work per task is bounded by the
+    ``df`` is computed once and stored. Equal values share a rank; null values get a null rank. Work per task is bounded by the
     number of distinct values in one bucket, whatever the number of rows or ties.
     """
+    df = stored(df, "ranked")
     v = F.col(value)
     counts = df.where(v.isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts_row = counts.agg(F.percentile_approx(value, probs, accuracy).alias("c")).first()
-    cuts = sorted(set(cuts_row["c"] or [])) if cuts_row is not None else []
+    profile = counts.agg(F.percentile_approx(value, probs, accuracy).alias("c"), F.coalesce(F.sum("_n"), F.lit(0)).alias("n")).first()
+    cuts = sorted(set(profile["c"] or []))
     cut_array = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast(f"array<{df.schema[value].dataType.simpleString()}>")
     # Bucket b holds values in (cuts[b-1], cuts[b]]; higher buckets hold larger values.
     bucketed = counts.withColumn("_b", F.size(F.filter(cut_array, lambda c: c < v)))
@@ -46,13 +52,16 @@ def rank_distributed(df: DataFrame, value: str, rank_col: str, descending: bool
         .select("_b", "_off")
     )
     in_bucket = Window.partitionBy("_b").orderBy(v.desc() if descending else v.asc())
-    ranked_values = (
-        bucketed.join(F.broadcast(offsets), "_b")
-        .withColumn("_within", F.coalesce(
-            F.sum("_n").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .select(value, (F.col("_off") + F.col("_within") + 1).cast("int").alias(rank_col))
-    )
-    return df.join(ranked_values, df[value].eqNullSafe(ranked_values[value]), "left").drop(ranked_values[value])
+    within = F.coalesce(F.sum("_n").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranks = bucketed.join(F.broadcast(offsets), "_b").select(value, "_n", (F.col("_off") + within + 1).cast("int").alias(rank_col))
+    # A value that many rows share must not send them all to one task. Fewer than TIED_SHARE values can
+    # be that frequent, so their ranks are broadcast.
+    tied = F.col("_n") * TIED_SHARE > profile["n"]
+    frequent = F.broadcast(ranks.where(tied).drop("_n"))
+    others = df.join(frequent, value, "left_anti").where(v.isNotNull()).join(ranks.where(~tied).drop("_n"), value)
+    columns = [*df.columns, rank_col]
+    return df.join(frequent, value).select(columns).unionAll(others.select(columns)).unionAll(
+        df.where(v.isNull()).withColumn(rank_col, F.lit(None).cast("int")).select(columns))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, position_col: str = "position") -> DataFrame:

@@ -17,6 +17,7 @@ from emporium.functions.text import normalize_city, ratio
 from emporium.operators import lines as L
 from emporium.operators.quantiles import exact_cuts, approx_cuts, count_below
 from emporium.operators.ranking import rank_bounded, rank_distributed
+from emporium.sources.sinks import stored
 from emporium.sources.tables import RawTables, buyers_once, headers_once
 
 # Default identity of a person: buyer records get a fresh customer_id per order, so repeat buying
@@ -194,7 +195,7 @@ def rfm_segments(rollup: DataFrame, as_of=None, person: str = PERSON) -> DataFra
     score alike and tied cuts skip scores. Segments, first match wins: champion, at_risk, recent,
     lapsed, regular.
     """
-    m = rfm_measures(rollup, as_of, person=person)
+    m = stored(rfm_measures(rollup, as_of, person=person), "rfm")  # read for the cuts, then for the scores
     cuts = exact_cuts(m, ["recency", "frequency", "monetary"], RFM_QUANTILES)
     r = (5 - count_below(F.col("recency"), cuts["recency"])).cast("int")
     f = (1 + count_below(F.col("frequency"), cuts["frequency"])).cast("int")

@@ -6,10 +6,10 @@ Status mixes read the order headers directly, so orders without units count too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.text import NON_SALES_STATUSES, ratio
+from emporium.functions.text import NON_SALES_STATUSES, is_sale, ratio
 from emporium.operators import lines as L
 from emporium.operators.categories import with_category
 from emporium.operators.quantiles import count_below, exact_cuts
@@ -73,6 +73,62 @@ def cancellation_rate(headers: DataFrame) -> DataFrame:
     ).withColumn("cancellation_rate", ratio(F.col("canceled_orders"), F.col("orders")))
 
 
+def late_delivery_causes(units: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per seller, late deliveries split into those handed over too late and those lost in transport.
+
+    Each delivered sales order counts once for every seller in it, against the latest shipping limit of
+    that seller's units. A late order whose seller kept the limit is put down to transport.
+    """
+    limits = units.groupBy("order_id", "seller_id").agg(F.max("shipping_limit_date").alias("limit"))
+    sent = headers_once(headers.where(is_sale(F.col("order_status")) & F.col("order_delivered_customer_date").isNotNull()
+                                      & F.col("order_delivered_carrier_date").isNotNull())).select(
+        "order_id", F.col("order_delivered_carrier_date").alias("handed_over"),
+        (F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")).alias("late"))
+    missed = F.col("handed_over") > F.col("limit")
+    return limits.join(sent, "order_id").groupBy("seller_id").agg(
+        F.count("*").cast("bigint").alias("orders"), F.count_if(missed).cast("bigint").alias("missed_limit"),
+        F.count_if("late").cast("bigint").alias("late_orders"),
+        F.count_if(F.col("late") & missed).cast("bigint").alias("late_by_seller"),
+        F.count_if(F.col("late") & ~missed).cast("bigint").alias("late_by_transport"),
+    ).withColumn("seller_share", ratio(F.col("late_by_seller"), F.col("late_orders")))
+
+
+def order_backlog_daily(headers: DataFrame) -> DataFrame:
+    """Open orders at the end of each day by stage, and how many of them are overdue.
+
+    An order is open from its purchase until the day it is delivered, in transit once the carrier has it,
+    before that approved or placed. Orders without a known end (canceled, unavailable, or delivered without
+    a date) are left out. Each order adds one where it enters a stage and takes one away where it leaves
+    it, so the work doesn't depend on how long orders stay open.
+    """
+    never = F.to_date(F.lit("9999-12-31"))
+    orders = headers_once(headers.where(is_sale(F.col("order_status")) & (
+        (F.col("order_status") != "delivered") | F.col("order_delivered_customer_date").isNotNull()))).select(
+        F.to_date("order_purchase_timestamp").alias("bought"), F.date_add(F.to_date("order_estimated_delivery_date"), 1).alias("overdue"),
+        *[F.coalesce(F.to_date(name), never).alias(alias) for name, alias in (
+            ("order_approved_at", "approved"), ("order_delivered_carrier_date", "sent"), ("order_delivered_customer_date", "received"))])
+    stays = {"placed": (F.col("bought"), F.least("approved", "sent", "received")),
+             "approved": (F.greatest("bought", "approved"), F.least("sent", "received")),
+             "in_transit": (F.greatest("bought", "sent"), F.col("received"))}
+
+    def steps(stage: str, start: Column, stop: Column) -> list[Column]:
+        late = F.greatest(start, F.col("overdue"))
+        changes = [(start, start < stop, 1, 0), (stop, start < stop, -1, 0), (late, late < stop, 0, 1), (stop, late < stop, 0, -1)]
+        return [F.when(counts, F.struct(day.alias("day"), F.lit(stage).alias("stage"), F.lit(a).alias("opened"), F.lit(b).alias("delayed")))
+                for day, counts, a, b in changes]
+
+    every = [step for stage, (start, stop) in stays.items() for step in steps(stage, start, stop)]
+    changes = orders.select(F.explode(F.array_compact(F.array(*every))).alias("step")).select("step.*") \
+        .groupBy("day", "stage").agg(F.sum("opened").alias("opened"), F.sum("delayed").alias("delayed"))
+    span = orders.agg(F.min("bought").alias("first"), F.max("bought").alias("last")).where("first is not null")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day")) \
+        .select("day", F.explode(F.array(*map(F.lit, stays))).alias("stage"))
+    upto = Window.partitionBy("stage").orderBy("day")  # one row for each day
+    return days.join(changes, ["day", "stage"], "left").select(
+        "day", "stage", F.coalesce(F.sum("opened").over(upto), F.lit(0)).cast("bigint").alias("open_orders"),
+        F.coalesce(F.sum("delayed").over(upto), F.lit(0)).cast("bigint").alias("overdue_orders"))
+
+
 def seller_delivery(lines: DataFrame) -> DataFrame:
     """Per seller, mean delay and delivery days over delivered sales orders it took part in.
 
@@ -237,3 +293,12 @@ def delivery_by_order_size_job(spark: SparkSession, root: str) -> DataFrame:
 
 def freight_by_state_job(spark: SparkSession, root: str) -> DataFrame:
     return freight_by_state(_rollup(spark, root))
+
+
+def late_delivery_causes_job(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return late_delivery_causes(raw.order_units, raw.order_headers)
+
+
+def order_backlog_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return order_backlog_daily(RawTables(spark, root).order_headers)

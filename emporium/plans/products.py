@@ -107,12 +107,17 @@ def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
 
 def category_return_rate(sales: DataFrame, products: DataFrame, categories: DataFrame,
                          returns: DataFrame) -> DataFrame:
-    """Per category: delivered (order, product, seller) triples, returned ones, rate and revenue."""
-    triples = returned_triples(sales, returns)
-    return with_category(triples, products, categories).groupBy("category").agg(
-        F.count(F.lit(1)).cast("bigint").alias("delivered_lines"),
-        F.count_if("returned").cast("bigint").alias("returned_lines"),
-        F.sum(F.when(F.col("returned"), F.col("revenue"))).alias("_rr"),
+    """Per category: delivered (order, product, seller) triples, returned ones, rate and revenue.
+
+    Triples are added up per product before products meet their category, so a dominant product is one row there.
+    """
+    per_product = returned_triples(sales, returns).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("delivered"), F.count_if("returned").alias("asked"),
+        F.sum(F.when(F.col("returned"), F.col("revenue"))).alias("revenue"))
+    return with_category(per_product, products, categories).groupBy("category").agg(
+        F.sum("delivered").cast("bigint").alias("delivered_lines"),
+        F.sum("asked").cast("bigint").alias("returned_lines"),
+        F.sum("revenue").alias("_rr"),
     ).select(
         "category", "delivered_lines", "returned_lines",
         ratio(F.col("returned_lines"), F.col("delivered_lines")).alias("return_rate"),

@@ -88,17 +88,18 @@ def campaign_effectiveness(rollup: DataFrame, reviews: DataFrame, campaigns: Dat
 
     A touched order is followed when its person has a sales order with a strictly later purchase
     time; each person's latest purchase time is a grouped aggregate joined back, so a person
-    with very many orders is combined map-side. Descriptive, not causal.
+    with very many orders is combined map-side. Orders without a person take no part in that join.
+    Descriptive, not causal.
     """
     touches = campaigns.select("order_id", clean_code(F.col("campaign")).alias("campaign")) \
         .where(F.col("campaign").isNotNull()).distinct()
     orders = rollup.select("order_id", "customer_unique_id", "order_purchase_timestamp")
-    latest = orders.where(F.col("customer_unique_id").isNotNull()).groupBy("customer_unique_id") \
-        .agg(F.max("order_purchase_timestamp").alias("_latest"))
-    followed = orders.join(latest, "customer_unique_id", "left").select(
-        "order_id",
-        F.coalesce(F.col("order_purchase_timestamp") < F.col("_latest"), F.lit(False)).alias("followed"))
-    touched = touches.join(followed, "order_id").join(order_scores(reviews), "order_id", "left")
+    known = orders.where(F.col("customer_unique_id").isNotNull())
+    latest = known.groupBy("customer_unique_id").agg(F.max("order_purchase_timestamp").alias("_latest"))
+    followed = known.join(latest, "customer_unique_id").where(F.col("order_purchase_timestamp") < F.col("_latest")) \
+        .select("order_id", F.lit(True).alias("followed"))
+    touched = touches.join(orders.select("order_id"), "order_id").join(followed, "order_id", "left") \
+        .join(order_scores(reviews), "order_id", "left")
     return touched.groupBy("campaign").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.count("score").cast("bigint").alias("scored_orders"),

@@ -7,7 +7,7 @@ aggregate (combined map-side) rather than a window partitioned by seller, and di
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.text import normalize_city, ratio
@@ -16,6 +16,7 @@ from emporium.operators.quantiles import exact_cuts
 from emporium.operators.ranking import best_per_group, top_k
 from emporium.plans.products import returned_triples
 from emporium.plans.reviews import order_scores
+from emporium.sources.sinks import stored
 from emporium.sources.tables import RawTables, buyers_once
 
 _DEC = "decimal(18,2)"
@@ -126,6 +127,31 @@ def seller_review_trend(sales: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def seller_statements(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """Monthly account of every seller: delivered sales credited, returned lines deducted, balance carried on.
+
+    A sale counts in the month of its delivery. A returned (order, product, seller) is deducted once, in the
+    month of its first request, with all that was credited for it. Each seller has a row for every month
+    from the first with an entry up to the last of any seller.
+    """
+    keys = ["order_id", "product_id", "seller_id"]
+    money = "decimal(18,2)"
+    delivered = sales.where(F.col("delivery_date").isNotNull())
+    asked = returns.groupBy(*keys).agg(F.min("requested_at").alias("requested_at"))
+    zero = F.lit(0).cast(money)
+    credits = delivered.select("seller_id", F.trunc("delivery_date", "month").alias("month"), F.col("revenue").alias("credited"), zero.alias("returned"))
+    debits = delivered.select(*keys, "revenue").join(asked, keys).select(
+        "seller_id", F.trunc("requested_at", "month").alias("month"), zero.alias("credited"), F.col("revenue").alias("returned"))
+    entries = stored(credits.unionAll(debits).groupBy("seller_id", "month").agg(
+        F.sum("credited").cast(money).alias("credited"), F.sum("returned").cast(money).alias("returned")), "statements")
+    latest = entries.agg(F.max("month")).first()[0]
+    months = entries.groupBy("seller_id").agg(F.min("month").alias("first")).select(
+        "seller_id", F.explode(F.sequence("first", F.lit(latest).cast("date"), F.expr("interval 1 month"))).alias("month"))
+    upto = Window.partitionBy("seller_id").orderBy("month")  # one row for each month
+    return months.join(entries, ["seller_id", "month"], "left").fillna(0, ["credited", "returned"]).withColumn(
+        "balance", F.sum(F.col("credited") - F.col("returned")).over(upto).cast(money))
+
+
 # Runners over the raw extracts under ``root``.
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
@@ -163,3 +189,8 @@ def seller_state_risk_job(spark: SparkSession, root: str) -> DataFrame:
 
 def top_sellers_by_city_job(spark: SparkSession, root: str) -> DataFrame:
     return top_sellers_by_city(_sales(spark, root), RawTables(spark, root).merchants)
+
+
+def seller_statements_job(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return seller_statements(L.sales_lines_of(raw.order_units, raw.order_headers), raw.return_requests)

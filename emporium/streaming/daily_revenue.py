@@ -6,7 +6,7 @@ Design, for a stream that replays, repeats and delivers late rows:
   non-sales statuses drop) and de-duplicates them by (order_id, order_item_id).
 * A *unit ledger* (Parquet, partitioned by purchase month) holds the keys of every unit counted so
   far. New units are those that earlier batches did not put in the ledger partitions of the batch's
-  months (the semi-join on the partition column lets Spark prune to those months).
+  months (Spark opens no other partitions).
 * What the new units add to each day's orders, units and revenue is appended to a result log. The
   current result is the sum of all additions, so a batch costs no more as the history grows, but
   for the lookup of its keys.
@@ -56,6 +56,11 @@ def day_additions(new_units: DataFrame, known_orders: DataFrame) -> DataFrame:
     )
 
 
+def counted_before(ledger: DataFrame, months: list[str], batch_id: int) -> DataFrame:
+    """Units of ``months`` that earlier batches counted; no other partition of the ledger is read."""
+    return ledger.where(F.col("order_month").isin(months) & (F.col("batch_id") < batch_id))
+
+
 def _append_once(rows: DataFrame, batch_id: int, path: str, schema: str, partition: list[str]) -> None:
     """Append a batch's rows unless an earlier try of the same batch has done so."""
     written = read_if_written(rows.sparkSession.read.schema(schema).parquet, path)
@@ -74,8 +79,8 @@ def process_batch(batch: DataFrame, batch_id: int, orders: DataFrame, ledger_pat
         ledger = read_if_written(spark.read.schema(LEDGER).parquet, ledger_path)
         if ledger is None:
             ledger = spark.createDataFrame([], LEDGER)
-        months = fresh.select("order_month").distinct()
-        counted = ledger.where(F.col("batch_id") < batch_id).join(F.broadcast(months), "order_month", "left_semi")
+        months = [row.order_month for row in fresh.select("order_month").distinct().collect()]
+        counted = counted_before(ledger, months, batch_id)
         new_units = fresh.join(counted, ["order_id", "order_item_id"], "left_anti")
         # The additions come first: they are computed from earlier batches, whatever this one has stored.
         _append_once(day_additions(new_units, counted), batch_id, result_path, ADDITIONS, [])

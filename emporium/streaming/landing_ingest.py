@@ -4,8 +4,8 @@ The stream delivers the names of landed files; each micro-batch reads its files
 CSV (see ``emporium.sources.csv_files``), every file bound by its own header. Malformed rows and
 rows without an order id go to a quarantine with their source file. Good rows are reduced
 to one per order_id and appended to the order table only when the order is not there yet; the
-table is partitioned by purchase month, and the lookup semi-joins on that column so Spark reads
-only the months the batch touches. The stream checkpoint records processed files, so a restart
+table is partitioned by purchase month, and the lookup names the months that the batch touches, so
+Spark opens only those. The stream checkpoint records processed files, so a restart
 resumes where it stopped and each file is processed once; a replayed batch finds its orders
 and its malformed rows already stored and appends nothing.
 """
@@ -49,8 +49,9 @@ def process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_p
     try:
         stored = read_if_written(spark.read.schema(rows.schema).parquet, table_path)
         if stored is not None:
-            months = rows.select("purchase_month").distinct()
-            seen = stored.join(F.broadcast(months), "purchase_month", "left_semi").select("order_id")
+            months = [row.purchase_month for row in rows.select("purchase_month").distinct().collect()]
+            seen = stored.where(F.col("purchase_month").isin([m for m in months if m])
+                                | (F.col("purchase_month").isNull() if None in months else F.lit(False))).select("order_id")
             rows_new = rows.join(seen, "order_id", "left_anti")
         else:
             rows_new = rows
