@@ -52,6 +52,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, carry: Sequence[str] = ()
     bodies = runs.groupBy("anchor", "body").agg(F.count("*").alias("times"), F.min("place").alias("place"), F.max("sample").alias("sample"))
     bodies = work.write(bodies, "bodies")
     whole = bodies.where("times > 1").select("anchor", "body", F.lit(0).alias("from"), F.lit(None).cast("int").alias("upto"))
+    whole = work.write(whole, "whole")
 
     differing = bodies.where("sample is not null")
     sides = differing.select("anchor", "body", "place", "sample").mapInArrow(_sides(window), "anchor long, body long")
@@ -59,6 +60,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, carry: Sequence[str] = ()
     known_sides = docs.sparkSession.sparkContext.broadcast(_filters(sides.select("anchor", F.lit(False).alias("differ")))[0])
     windows = work.write(differing.mapInArrow(
         _windows(window, known_sides), "anchor long, body long, times long, at int, digit long"), "windows")
+    work.drop("bodies")
     repeated = windows.groupBy("anchor", "digit").agg(F.sum("times").alias("total")).where("total > 1")
     single = (windows.where("times = 1").join(repeated, ["anchor", "digit"])
               .select("anchor", "body", F.col("at").alias("from"), (F.col("at") + window).alias("upto")))
@@ -67,7 +69,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, carry: Sequence[str] = ()
                .select("text_id", (F.col("start") + F.col("from")).alias("a"),
                        F.coalesce(F.col("start") + F.col("upto"), "stop").alias("b")).distinct())
     cuts = work.write(covered.groupBy("text_id").agg(F.collect_list(F.struct("a", "b")).alias("cuts")), "cuts")
-    work.drop("anchors", "runs", "bodies", "windows")
+    work.drop("runs", "whole", "windows")
     others = texts.schema["others"].dataType.simpleString()
     schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}, others {others}"
     cleaned = texts.join(cuts, "text_id", "left").select("doc_id", "text", "cuts", "others").mapInArrow(_cut(as_text), schema)
@@ -85,8 +87,9 @@ def _repeated_anchors(texts: DataFrame, window: int, work: Workspace) -> tuple[n
     anchors = texts.where(F.octet_length("text") >= window).select("text").mapInArrow(run, "anchor long, body long")
     shared = (anchors.groupBy("anchor").agg(F.count("*").alias("times"), F.min("body").alias("low"), F.max("body").alias("high"))
               .where("times > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")))
-    shared = work.write(shared, "anchors")
-    return _filters(shared)
+    filters = _filters(work.write(shared, "anchors"))
+    work.drop("anchors")
+    return filters
 
 
 def _filters(anchors: DataFrame) -> tuple[np.ndarray, np.ndarray]:

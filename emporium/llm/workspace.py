@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: A key is frequent if it holds more than one row in this many.
+FREQUENT = 1000
+#: Spark's switch for removing the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Workspace:
     """A fresh folder for one job's intermediate Parquet tables.
 
@@ -33,10 +39,18 @@ class Workspace:
         self._count = 0
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as Parquet and return the stored table, with its lineage cut."""
+        """Write ``df`` as Parquet and return the stored table, with its lineage cut.
+
+        Nothing reads the shuffles behind a stored table again, so their files are removed at once.
+        """
         self._count += 1
         path = f"{self.path}/{name}-{self._count}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         self._made[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -47,6 +61,27 @@ class Workspace:
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def frequent_keys(counts: DataFrame, keys: Sequence[str], rows: str) -> DataFrame:
+    """Keys that hold more than one in ``FREQUENT`` of all rows, so at most ``FREQUENT`` of them.
+
+    ``counts`` has one row per key, with its number of rows in column ``rows``.
+    """
+    total = counts.agg(F.sum(rows)).first()[0] or 0
+    return counts.where(F.col(rows) * FREQUENT > total).select(*keys)
+
+
+def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str], frequent: DataFrame) -> DataFrame:
+    """Inner join where a few keys may hold most rows of ``left``.
+
+    Rows with ``frequent`` keys stay where they are and get their few partners by broadcast. All
+    others are shuffled. ``right`` must hold a bounded number of rows for each key.
+    """
+    frequent = F.broadcast(frequent)
+    partners = F.broadcast(right.join(frequent, list(keys), "left_semi"))
+    return left.join(partners, list(keys)).unionByName(
+        left.join(frequent, list(keys), "left_anti").join(right, list(keys)))
+
+
 def packed(array: np.ndarray) -> bytes:
     """An array as a value for ``add_up``; compressed, because many of them meet in one batch of rows."""
     return zlib.compress(array.tobytes(), 1)
