@@ -3,8 +3,8 @@
 A text is cut into short passages at places that its own words determine, so an edit changes only
 the passages around it. Every passage digest is added to three cells of a small table. Subtracting
 two tables leaves only the digests that differ, and peeling cells that hold a single digest
-recovers them. If that gets stuck, the tables were too small for the difference, and larger ones
-are built from the texts.
+recovers them. The stored tables are compared first. If that gets stuck, they were too small for
+the difference, and larger ones are built from the texts.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from emporium.llm.byte_text import mix, prefix_hashes, span_hashes, utf8_slices, word_spans
 
-#: Cells of the fingerprint that is stored; larger tables are only built to compare.
-CELLS = 12
+#: Cells of the fingerprint that is stored, enough for about 30 differing passages.
+CELLS = 48
 HASHES = 3
 #: A passage ends after one word in this many, and at the end of the text.
-PASSAGE_WORDS = 6
+PASSAGE_WORDS = 8
 
 SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
           "near_edited double, near_next double")
@@ -77,9 +77,11 @@ def _describe(pairs: list[tuple]) -> pa.RecordBatch:
     doc_ids, texts, after = map(list, zip(*pairs))
     edited = [text[:len(text) - len(text) // 3] + nxt[:len(text) // 3] for text, nxt in zip(texts, after)]
     own, changed, following = (passages(pa.array(t, pa.large_string())) for t in (texts, edited, after))
+    tables, changed_tables, next_tables = map(stored_tables, (own, changed, following))
     columns = [pa.array(doc_ids, pa.int64()), pa.array(list(map(len, texts)), pa.int64()),
                pa.array([hashlib.sha256(text.encode()).hexdigest() for text in edited]),
-               pa.array(fingerprints(own)), pa.array(fingerprints(changed)), pa.array(likeness(own, changed)), pa.array(likeness(own, following))]
+               pa.array(fingerprints(tables)), pa.array(fingerprints(changed_tables)),
+               pa.array(likeness(own, changed, tables.minus(changed_tables))), pa.array(likeness(own, following, tables.minus(next_tables)))]
     return pa.record_batch(columns, ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
 
@@ -121,6 +123,12 @@ class Tables:
             np.add.at(self.sums, slot, digests * factor)
             np.add.at(self.checks, slot, mix(~digests) * factor)
 
+    def minus(self, other: Tables) -> Tables:
+        """What is left of each table without the digests of the other's."""
+        left = Tables(0, self.width)
+        left.counts, left.sums, left.checks = self.counts - other.counts, self.sums - other.sums, self.checks - other.checks
+        return left
+
     def peel(self, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Digests only in the first and only in the second text, and which texts were solved."""
         only = np.zeros((2, count), np.int64)
@@ -141,33 +149,54 @@ class Tables:
         return only[0], only[1], ~left.reshape(count, self.width).any(axis=1)
 
 
-def fingerprints(own: tuple[np.ndarray, np.ndarray]) -> list[str]:
-    """The stored table of each text in base64: cell counts, sums and checks."""
+def stored_tables(own: tuple[np.ndarray, np.ndarray]) -> Tables:
+    """The table that each text's fingerprint holds."""
     digests, starts = own
     count = len(starts) - 1
     tables = Tables(count, CELLS)
     tables.add(np.repeat(np.arange(count), np.diff(starts)), digests, np.ones(len(digests), np.int64))
-    parts = [x.reshape(count, -1) for x in (tables.counts.astype("<u4").view(np.uint8), tables.sums.astype("<u8").view(np.uint8),
-                                            (tables.checks >> np.uint64(32)).astype("<u4").view(np.uint8))]
+    return tables
+
+
+def fingerprints(tables: Tables) -> list[str]:
+    """The table of each text in base64: cell counts, sums and checks, all of which can be subtracted."""
+    parts = [x.view(np.uint8).reshape(-1, tables.width * x.itemsize)
+             for x in (tables.counts.astype("<u4"), tables.sums.astype("<u8"), tables.checks.astype("<u8"))]
     return [base64.b64encode(row.tobytes()).decode() for row in np.concatenate(parts, axis=1)]
 
 
-def likeness(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Common passages as a share of all passages of each pair of texts."""
+def read_fingerprints(found: list[str]) -> Tables:
+    """The tables that ``fingerprints`` wrote."""
+    tables = Tables(len(found), CELLS)
+    cells = np.frombuffer(b"".join(map(base64.b64decode, found)), np.uint8).reshape(len(found), tables.width * 20)
+    counts, sums, checks = np.split(cells, [tables.width * 4, tables.width * 12], axis=1)
+    tables.counts = np.ascontiguousarray(counts).view("<u4").ravel().astype(np.int64)
+    tables.sums, tables.checks = (np.ascontiguousarray(x).view("<u8").ravel() for x in (sums, checks))
+    return tables
+
+
+def likeness(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray],
+             difference: Tables) -> np.ndarray:
+    """Common passages as a share of all passages of each pair of texts.
+
+    ``difference`` holds the first texts' stored tables less the second ones'. Only pairs that differ
+    in more passages than these can tell get larger tables, built from the passages.
+    """
     sizes = np.stack([np.diff(first[1]), np.diff(second[1])])
     result = np.ones(sizes.shape[1])
-    open_ = np.flatnonzero(sizes.sum(axis=0))
-    cells = 3 * CELLS
-    while len(open_):
-        tables = Tables(len(open_), cells)
-        for (digests, starts), sign in ((first, 1), (second, -1)):
-            own = np.diff(starts)[open_]
-            at = np.arange(own.sum()) + np.repeat(starts[open_] - np.cumsum(own) + own, own)
-            tables.add(np.repeat(np.arange(len(open_)), own), digests[at], np.full(len(at), sign, np.int64))
-        gone, _, solved = tables.peel(len(open_))
+    open_, cells = np.arange(sizes.shape[1]), CELLS
+    while True:
+        gone, _, solved = difference.peel(len(open_))
         done = open_[solved]
         common = sizes[0, done] - gone[solved]
-        result[done] = common / (sizes[:, done].sum(axis=0) - common)
+        together = sizes[:, done].sum(axis=0) - common
+        result[done] = np.where(together, common / np.maximum(together, 1), 1)
         open_ = open_[~solved]
+        if not len(open_):
+            return result
         cells *= 4
-    return result
+        difference = Tables(len(open_), cells)
+        for (digests, starts), sign in ((first, 1), (second, -1)):
+            own = np.diff(starts)[open_]
+            at = np.arange(own.sum()) + np.repeat(starts[open_] - np.cumsum(own) + own, own)
+            difference.add(np.repeat(np.arange(len(open_)), own), digests[at], np.full(len(at), sign, np.int64))

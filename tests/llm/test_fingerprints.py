@@ -5,7 +5,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 
-from emporium.llm.fingerprints import compare_with_edits, likeness, passages
+from emporium.llm.fingerprints import compare_with_edits, fingerprints, likeness, passages, read_fingerprints, stored_tables
 
 
 def test_peeling_finds_the_exact_likeness():
@@ -13,12 +13,26 @@ def test_peeling_finds_the_exact_likeness():
     texts = [" ".join(draw.choice(["a", "bb", "ccc", "dé", "e"], n)) for n in (0, 1, 5, 80, 900, 4000)] + ["x x x x " * 50]
     left = passages(pa.array(texts * len(texts), pa.large_string()))
     right = passages(pa.array([t for t in texts for _ in texts], pa.large_string()))
-    for got, a, b, c, d in zip(likeness(left, right), left[1], left[1][1:], right[1], right[1][1:]):
+    difference = stored_tables(left).minus(stored_tables(right))
+    for got, a, b, c, d in zip(likeness(left, right, difference), left[1], left[1][1:], right[1], right[1][1:]):
         one, two = set(left[0][a:b].tolist()), set(right[0][c:d].tolist())
         assert len(one) == b - a
         assert abs(got - (len(one & two) / len(one | two) if one | two else 1)) < 1e-12
 
 
+def test_stored_fingerprints_tell_how_texts_differ():
+    words = [f"w{k}" for k in range(300)]
+    texts = [" ".join(words[:200] + words[cut:cut + 100]) for cut in range(200)]
+    found = passages(pa.array(texts, pa.large_string()))
+    first = passages(pa.array(texts[:1] * len(texts), pa.large_string()))
+    left, right = (read_fingerprints(fingerprints(stored_tables(x))) for x in (first, found))
+    gone, added, solved = left.minus(right).peel(len(texts))
+    assert solved.mean() > 0.9
+    sets = [set(found[0][a:b].tolist()) for a, b in zip(found[1], found[1][1:])]
+    for k in np.flatnonzero(solved):
+        assert (gone[k], added[k]) == (len(sets[0] - sets[k]), len(sets[k] - sets[0]))
+
+
 def test_next_text_and_edits(spark):
     texts = {k: f"text {k} é " * (k % 9) + f"end of {k % 4}" for k in range(0, 300, 3)} | {5: None, 7: "", 8: "same as this", 10: "same as this"}
     docs = spark.createDataFrame([(k, t, 1) for k, t in texts.items()], "doc_id long, text string, range int").repartition(5)
