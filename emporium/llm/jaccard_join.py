@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.byte_text import mix, shingle_sets
 from emporium.llm.components import connected_components
-from emporium.llm.workspace import Workspace, add_up, packed
+from emporium.llm.workspace import Workspace, add_up, frequent_keys, join_spread, packed
 
 #: Counters of the shingle frequency sketch (4 bytes each) for each document, and their most. The
 #: fewer shingles share a counter, the fewer frequent ones head a list and have to be joined.
@@ -89,31 +89,33 @@ def _grouped_rows(docs: DataFrame, words: int = 5, percent: int = 75, region_shi
     shingles = texts.select("text").mapInArrow(_sets(words, wanted), "set_id long, shingles binary")
     shingles = work.write(shingles.groupBy("set_id").agg(F.first("shingles").alias("shingles")), "shingles")
 
-    links = []
+    links, level = [], 0
     while True:
+        level += 1
         load = regions.groupBy("region").agg(F.sum("size").alias("load"), F.count("*").alias("members"))
         large = load.where((F.col("load") > region_shingles) & (F.col("members") > 2))
         small = regions.join(large.select("region"), "region", "left_anti").join(shingles, "set_id")
         links.append(work.write(small.select("region", "set_id", "shingles").groupBy("region")
-                                .applyInArrow(_join_region(percent), "a long, b long"), f"links{len(links)}"))
-        regions = work.write(regions.join(large.select("region"), "region"), f"large{len(links)}")
+                                .applyInArrow(_join_region(percent), "a long, b long"), f"links{level}"))
+        regions = work.write(regions.join(large.select("region"), "region"), f"large{level}")
         if regions.isEmpty():
             break
-        if len(links) <= RING_LEVELS:
-            found, regions = _cut_into_rings(regions, shingles, percent, work, len(links))
+        if level <= RING_LEVELS:
+            found, regions = _cut_into_rings(regions, shingles, percent, work, level)
             links.append(found)
         else:
-            regions = _cut_into_blocks(regions, region_shingles, work, len(links))
+            regions = _cut_into_blocks(regions, region_shingles, work, level)
+    work.drop("shingles")
 
     all_links = links[0]
     for more in links[1:]:
         all_links = all_links.unionAll(more)
     roots = connected_components(all_links, work).withColumnsRenamed({"node": "set_id"})
-    rooted = sets.where("n_shingles > 0").join(roots, "set_id", "left").select(
-        "doc_id", "text_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    grouped = rooted.join(smallest, "root").select(
-        "doc_id", "text_id", "n_shingles", "root", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+    rooted = work.write(sets.where("n_shingles > 0").join(roots, "set_id", "left").select(
+        "doc_id", "text_id", "n_shingles", F.coalesce("root", "set_id").alias("root")), "rooted")
+    smallest = work.write(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("rows")), "smallest")
+    grouped = join_spread(rooted, smallest.drop("rows"), ["root"], frequent_keys(smallest, ["root"], "rows")).select(
+        "doc_id","text_id", "n_shingles", "root", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
     return grouped.unionAll(sets.where("n_shingles = 0").select(
         "doc_id", "text_id", "n_shingles", F.col("set_id").alias("root"), F.col("doc_id").alias("component_id")))
 
