@@ -1,8 +1,8 @@
 """Text quality by a vote of the most similar labelled texts.
 
-Texts are compared by how they are written, not by what they are about: the terms are word forms
-(case, closing marks, digits, immediate repetition). Counts are weighted by rarity and reduced to
-a few latent dimensions. The labelled vectors, a bounded number of them, are broadcast; every
+The terms are the words of a text, hashed, and their forms (case, closing marks, digits, immediate
+repetition), which tell how it is written. Counts are weighted by rarity and reduced to a few
+latent dimensions. The labelled vectors, a bounded number of them, are broadcast; every
 document is compared with all of them in blocks of exact cosine products.
 """
 
@@ -18,7 +18,11 @@ from pyspark.sql import DataFrame
 from emporium.llm.byte_text import FOLDED_VALUES, mix, prefix_hashes, span_hashes, utf8_slices, word_spans
 from emporium.llm.workspace import labelled_sample
 
+#: Terms that are counted; the first ``FORMS`` are word forms, the others hashed words.
 TERMS = 1024
+FORMS = 512
+#: Weight of a word against a word form; subjects differ more than styles and would outvote them.
+WORD_WEIGHT = 0.2
 
 #: Texts that are compared with all voters at once.
 BLOCK_ROWS = 256
@@ -80,6 +84,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, d
     counts = np.frombuffer(b"".join(x.as_py() for x in found.column("counts")), dtype=np.float32).reshape(-1, TERMS)
     seen = (counts > 0).sum(axis=0)
     rarity = np.log((1 + len(counts)) / (1 + seen))
+    rarity[FORMS:] *= WORD_WEIGHT
     weighted = np.log1p(counts) * rarity
     _, vectors = np.linalg.eigh(weighted.T @ weighted)
     projection = vectors[:, ::-1][:, :dimensions]
@@ -88,7 +93,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, d
 
 
 def term_counts(column: pa.Array) -> Iterator[np.ndarray]:
-    """Counts of word forms, one row per text, in blocks."""
+    """Counts of word forms and of hashed words, one row per text, in blocks."""
     for first, stop, data, bounds in utf8_slices(column):
         starts, ends, first_word = word_spans(data, bounds)
         rows = np.repeat(np.arange(stop - first), np.diff(first_word))
@@ -98,5 +103,7 @@ def term_counts(column: pa.Array) -> Iterator[np.ndarray]:
         words = span_hashes(prefix_hashes(data, FOLDED_VALUES), starts, ends)
         again = np.zeros(len(words), dtype=bool)
         again[1:] = (words[1:] == words[:-1]) & (rows[1:] == rows[:-1])
-        slot = np.where(again, 0, 1 + form % np.uint64(TERMS - 1)).astype(np.int64)
-        yield np.bincount(rows * TERMS + slot, minlength=(stop - first) * TERMS).reshape(-1, TERMS)
+        shape = np.where(again, 0, 1 + form % np.uint64(FORMS - 1)).astype(np.int64)
+        word = FORMS + (mix(words) % np.uint64(TERMS - FORMS)).astype(np.int64)
+        slots = np.concatenate([rows * TERMS + shape, rows * TERMS + word])
+        yield np.bincount(slots, minlength=(stop - first) * TERMS).reshape(-1, TERMS)

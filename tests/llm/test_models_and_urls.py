@@ -3,7 +3,9 @@
 import random
 from urllib.parse import urlsplit
 
-from emporium.llm.quality import train_quality
+import numpy as np
+
+from emporium.llm.quality import TERMS, QualityModel, train_quality
 from emporium.llm.scoring import keep_documents, score_documents
 from emporium.llm.toxicity import train_toxicity
 from emporium.llm.url_filter import judge_urls
@@ -34,6 +36,19 @@ def test_models_on_held_out_rows(spark):
         assert score_documents(odd.limit(0), model).count() == 0
 
 
+def test_vote_equals_a_plain_search():
+    draw = np.random.default_rng(5)
+    voters, counts = draw.poisson(0.3, (60, TERMS)), draw.poisson(0.3, (25, TERMS))
+    empty = QualityModel(draw.random(TERMS), draw.standard_normal((TERMS, 6)), np.zeros((0, 6)), np.zeros(0), 7)
+    model = QualityModel(empty.rarity, empty.projection, empty.project(voters), draw.integers(0, 2, 60).astype(float), 7)
+    for got, one in zip(model.vote(counts), counts):
+        vector = (np.log1p(one) * model.rarity) @ model.projection
+        cosines = [float(vector @ other / np.sqrt(vector @ vector) / np.sqrt(other @ other)) for other in model.vectors]
+        near = sorted(range(60), key=lambda k: -cosines[k])[:7]
+        weights = [max(cosines[k], 1e-6) ** 8 for k in near]
+        assert abs(got - sum(w * model.labels[k] for w, k in zip(weights, near)) / sum(weights)) < 1e-9
+
+
 def test_models_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None, 7)], "doc_id long, toxic int, quality int")
