@@ -5,7 +5,9 @@ other document around that pivot. The join works in three steps:
 
 1. Documents are placed around pivots. Two similar documents must share one of the few shingles
    that head their lists when shingles are ordered from rare to frequent. Documents with a
-   heading shingle in common belong to the region of the smallest of them, the pivot.
+   heading shingle in common belong to the region of the smallest of them, the pivot. Nearly all
+   heading shingles occur in one document only, so short digests of them are counted first, and
+   only those that occur again are moved together with the names of their documents.
 2. A region that is too large for one task is cut into rings by distance to its pivot. Linked
    documents lie in the same or in neighbouring rings, so each ring also receives copies of the
    documents of the ring inside it. Rings choose new pivots and are cut again.
@@ -33,8 +35,11 @@ from emporium.llm.workspace import Workspace, add_up, frequent_keys, join_spread
 #: fewer shingles share a counter, the fewer frequent ones head a list and have to be joined.
 SKETCH_SHARE = 32
 SKETCH_MOST = 1 << 24
-#: Bits of the filter that picks the shingle sets a later pass needs (4 MB).
-FILTER_BITS = 25
+#: Least and most bits, as powers of two, of the filters that pick what a later pass needs (at most 32 MB).
+FILTER_BITS = (20, 28)
+#: Digests of heading shingles that one task compares, and that one task holds before it sends them.
+DIGESTS_COMPARED = 500_000
+DIGESTS_HELD = 4_000_000
 #: Hash buckets of a set's outline, one byte each.
 OUTLINE = 256
 #: Regions of more documents are not thinned out by outlines.
@@ -72,20 +77,27 @@ def _grouped_rows(docs: DataFrame, words: int = 5, percent: int = 75, region_shi
     sets = profile.where("part is null").drop("part")
 
     frequency = docs.sparkSession.sparkContext.broadcast(counts)
+    expected = (sets.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent) // 100
+    group_bits = min(24, max(4, (expected // DIGESTS_COMPARED).bit_length()))
+    filter_bits = min(FILTER_BITS[1], max(FILTER_BITS[0], expected.bit_length()))
+    repeated = texts.select("text").mapInArrow(
+        _digests(words, percent, frequency, group_bits), "digests_from long, digests binary").groupBy("digests_from").applyInArrow(
+        _repeated_digests, "digest long")
     heads = work.write(texts.select("text").mapInArrow(
-        _heads(words, percent, frequency), "head long, set_id long, size long, outline binary"), "heads")
+        _heads(words, percent, frequency, group_bits, _filter_of(repeated, filter_bits)),
+        "head long, set_id long, size long, outline binary"), "heads")
     pivots = work.write(heads.where("head is not null").groupBy("head")
                         .agg(F.min("set_id").alias("region"), F.max("set_id").alias("other"))
                         .where("region != other").select("head", "region"), "pivots")
-    # Most heads occur in one set only; a filter of fixed size spares nearly all of them the join.
+    # Heads of exact copies occur again, but in one set only; a filter spares them the join.
     shared = heads.where("head is not null").select("head", "set_id").mapInArrow(
-        _in_filter(_filter_of(pivots.select("head"))), "head long, set_id long")
+        _in_filter(_filter_of(pivots.select("head"), filter_bits)), "head long, set_id long")
     outlines = heads.where("head is null").groupBy("set_id").agg(F.first("size").alias("size"), F.first("outline").alias("outline"))
     regions = shared.join(pivots, "head").select("region", "set_id").distinct().join(outlines, "set_id")
     regions = work.write(_with_possible_links(regions, percent), "regions")
     work.drop("heads", "pivots")
 
-    wanted = _filter_of(regions.select("set_id"))
+    wanted = _filter_of(regions.select("set_id"), filter_bits)
     shingles = texts.select("text").mapInArrow(_sets(words, wanted), "set_id long, shingles binary")
     shingles = work.write(shingles.groupBy("set_id").agg(F.first("shingles").alias("shingles")), "shingles")
 
@@ -174,9 +186,9 @@ def _thin_out(percent: int):
     return run
 
 
-def _filter_of(keys: DataFrame):
-    """Broadcast bitmap that holds the hashes of all keys, and of few others."""
-    bits = add_up(keys.mapInArrow(_filter_bits, "part binary"), 1 << (FILTER_BITS - 3), np.uint8, np.bitwise_or)
+def _filter_of(keys: DataFrame, size: int):
+    """Broadcast bitmap of two to the power ``size`` bits that holds the hashes of all keys, and of few others."""
+    bits = add_up(keys.mapInArrow(_filter_bits(size), "part binary"), 1 << (size - 3), np.uint8, np.bitwise_or)
     return keys.sparkSession.sparkContext.broadcast(bits)
 
 
@@ -247,27 +259,75 @@ def _profiler(words: int, counters: int):
     return run
 
 
-def _heads(words: int, percent: int, frequency):
+def _headings(column: pa.Array, words: int, percent: int, counts: np.ndarray,
+              seen: set[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Identity, shingles and heading shingles of every set that is not in ``seen`` yet."""
+    for shingles in shingle_sets(column, words):
+        name = _set_id(shingles) if len(shingles) else None
+        if name is None or name in seen:
+            continue
+        if len(seen) > 500_000:
+            seen.clear()
+        seen.add(name)
+        common = counts[shingles % np.uint64(len(counts))]
+        yield name, shingles, shingles[np.argsort(common, kind="stable")[:_head_length(len(shingles), percent)]]
+
+
+def _digest(heads: np.ndarray, group_bits: int) -> np.ndarray:
+    """The leading bits of each hash: those that choose the group, and 32 more."""
+    return heads >> np.uint64(32 - group_bits)
+
+
+def _digests(words: int, percent: int, frequency, group_bits: int):
+    """Digests of all heading shingles, 4 bytes each, in one value for each group that is compared together.
+
+    A digest is sent at most twice for all sets held at once, so a shingle of very many sets stays small.
+    """
+    def sent(held: list[np.ndarray]) -> pa.RecordBatch:
+        digests = np.sort(_digest(np.concatenate([np.zeros(0, np.uint64), *held]), group_bits))
+        digests = digests[np.concatenate([np.ones(min(2, len(digests)), bool), digests[2:] != digests[:-2]])]
+        groups = (digests >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(groups, prepend=-1))
+        short = digests.astype("<u4")
+        values = [short[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(short)])]
+        return pa.record_batch([pa.array(groups[starts]), pa.array(values, pa.binary())], ["digests_from", "digests"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count, seen = [], 0, set()
+        for batch in batches:
+            for _, _, heads in _headings(batch.column("text"), words, percent, frequency.value, seen):
+                held.append(heads)
+                count += len(heads)
+                if count > DIGESTS_HELD:
+                    yield sent(held)
+                    held, count = [], 0
+        yield sent(held)
+
+    return run
+
+
+def _repeated_digests(group: pa.Table) -> pa.Table:
+    digests = np.sort(np.frombuffer(b"".join(x.as_py() for x in group.column("digests")), "<u4"))
+    again = np.unique(digests[1:][digests[1:] == digests[:-1]]).astype(np.int64)
+    return pa.table({"digest": pa.array(again + (group.column("digests_from")[0].as_py() << 32))})
+
+
+def _heads(words: int, percent: int, frequency, group_bits: int, repeated):
+    """Heading shingles whose digests are ``repeated``, and outlines of the sets that have any."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = frequency.value
         seen: set[int] = set()
         for batch in batches:
             heads, ids, sizes, lengths, outlines = [], [], [], [], []
-            for shingles in shingle_sets(batch.column("text"), words):
-                name = _set_id(shingles) if len(shingles) else None
-                if name is None or name in seen:
+            for name, shingles, own in _headings(batch.column("text"), words, percent, frequency.value, seen):
+                own = own[_held(repeated.value, _digest(own, group_bits))]
+                if not len(own):
                     continue
-                seen.add(name)
-                size = _head_length(len(shingles), percent)
-                common = counts[shingles % np.uint64(len(counts))]
-                heads.append(shingles[np.argsort(common, kind="stable")[:size]])
+                heads.append(own)
                 ids.append(name)
                 sizes.append(len(shingles))
-                lengths.append(size)
+                lengths.append(len(own))
                 buckets = np.bincount((shingles & np.uint64(OUTLINE - 1)).astype(np.int64), minlength=OUTLINE)
                 outlines.append(np.minimum(buckets, 255).astype(np.uint8).tobytes())
-            if len(seen) > 500_000:
-                seen.clear()
             if heads:
                 names, rows = ["head", "set_id", "size", "outline"], sum(lengths)
                 yield pa.record_batch([pa.array(np.concatenate(heads).view(np.int64)), pa.array(np.repeat(np.array(ids), lengths)),
@@ -277,22 +337,31 @@ def _heads(words: int, percent: int, frequency):
     return run
 
 
-def _filter_slots(ids: np.ndarray) -> np.ndarray:
-    return mix(ids.view(np.uint64)) >> np.uint64(64 - FILTER_BITS)
+def _filter_slots(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Byte of a filter with ``size`` bytes, and bit in it, for each id."""
+    slots = mix(ids.view(np.uint64)) >> np.uint64(62 - size.bit_length())
+    return (slots >> np.uint64(3)).astype(np.int64), np.uint8(1) << (slots & np.uint64(7)).astype(np.uint8)
 
 
-def _filter_bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = np.zeros(1 << FILTER_BITS, dtype=bool)
-    for batch in batches:
-        bits[_filter_slots(np.asarray(batch.column(0)))] = True
-    yield pa.record_batch([pa.array([packed(np.packbits(bits, bitorder="little"))], pa.binary())], ["part"])
+def _held(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    places, masks = _filter_slots(ids, len(bits))
+    return bits[places] & masks != 0
+
+
+def _filter_bits(size: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(1 << (size - 3), dtype=np.uint8)
+        for batch in batches:
+            np.bitwise_or.at(bits, *_filter_slots(np.asarray(batch.column(0)), len(bits)))
+        yield pa.record_batch([pa.array([packed(bits)], pa.binary())], ["part"])
+
+    return run
 
 
 def _in_filter(wanted):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = _filter_slots(np.asarray(batch.column(0))).astype(np.int64)
-            yield batch.filter(pa.array((wanted.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)))
+            yield batch.filter(pa.array(_held(wanted.value, np.asarray(batch.column(0)))))
 
     return run
 
@@ -305,8 +374,7 @@ def _sets(words: int, wanted):
             ids, values = [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 name = _set_id(shingles)
-                slot = int(_filter_slots(np.array([name]))[0])
-                if len(shingles) and name not in seen and bits[slot >> 3] >> (slot & 7) & 1:
+                if len(shingles) and name not in seen and _held(bits, np.array([name]))[0]:
                     seen.add(name)
                     ids.append(name)
                     values.append(shingles.tobytes())
