@@ -48,6 +48,8 @@ OUTLINED_MEMBERS = 2000
 REGION_SHINGLES = 400_000
 #: Times a large region is cut by distance before it is cut into blocks.
 RING_LEVELS = 2
+#: Turns in which small regions are joined, so that only a part of the copied shingle sets is on disk at once.
+JOIN_TURNS = 2
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75,
@@ -80,9 +82,9 @@ def _grouped_rows(docs: DataFrame, words: int = 5, percent: int = 75, region_shi
     expected = (sets.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent) // 100
     group_bits = min(24, max(4, (expected // DIGESTS_COMPARED).bit_length()))
     filter_bits = min(FILTER_BITS[1], max(FILTER_BITS[0], expected.bit_length()))
-    repeated = texts.select("text").mapInArrow(
+    repeated = work.write(texts.select("text").mapInArrow(
         _digests(words, percent, frequency, group_bits), "digests_from long, digests binary").groupBy("digests_from").applyInArrow(
-        _repeated_digests, "digest long")
+        _repeated_digests, "digest long"), "repeated")
     heads = work.write(texts.select("text").mapInArrow(
         _heads(words, percent, frequency, group_bits, _filter_of(repeated, filter_bits)),
         "head long, set_id long, size long, outline binary"), "heads")
@@ -95,7 +97,8 @@ def _grouped_rows(docs: DataFrame, words: int = 5, percent: int = 75, region_shi
     outlines = heads.where("head is null").groupBy("set_id").agg(F.first("size").alias("size"), F.first("outline").alias("outline"))
     regions = shared.join(pivots, "head").select("region", "set_id").distinct().join(outlines, "set_id")
     regions = work.write(_with_possible_links(regions, percent), "regions")
-    work.drop("heads", "pivots")
+    work.drop("repeated", "heads", "pivots")
+    regions = work.write(_outermost(regions), "outermost")
 
     wanted = _filter_of(regions.select("set_id"), filter_bits)
     shingles = texts.select("text").mapInArrow(_sets(words, wanted), "set_id long, shingles binary")
@@ -106,9 +109,11 @@ def _grouped_rows(docs: DataFrame, words: int = 5, percent: int = 75, region_shi
         level += 1
         load = regions.groupBy("region").agg(F.sum("size").alias("load"), F.count("*").alias("members"))
         large = load.where((F.col("load") > region_shingles) & (F.col("members") > 2))
-        small = regions.join(large.select("region"), "region", "left_anti").join(shingles, "set_id")
-        links.append(work.write(small.select("region", "set_id", "shingles").groupBy("region")
-                                .applyInArrow(_join_region(percent), "a long, b long"), f"links{level}"))
+        small = regions.join(large.select("region"), "region", "left_anti").select("region", "set_id")
+        for turn in range(JOIN_TURNS):
+            sets_now = small.where(F.pmod(F.xxhash64("region"), F.lit(JOIN_TURNS)) == turn).join(shingles, "set_id")
+            links.append(work.write(sets_now.select("region", "set_id", "shingles").groupBy("region")
+                                    .applyInArrow(_join_region(percent), "a long, b long"), f"links{level}-{turn}"))
         regions = work.write(regions.join(large.select("region"), "region"), f"large{level}")
         if regions.isEmpty():
             break
@@ -167,6 +172,17 @@ def _with_possible_links(regions: DataFrame, percent: int) -> DataFrame:
     return thinned.unionAll(placed.where(F.col("members") > OUTLINED_MEMBERS).select("region", "set_id", "size"))
 
 
+def _outermost(regions: DataFrame) -> DataFrame:
+    """Leave out regions that lie wholly inside another one, which finds their links too.
+
+    If the smallest region of all members is the same one, it holds them all.
+    """
+    homes = regions.groupBy("set_id").agg(F.min("region").alias("home"))
+    inner = (regions.join(homes, "set_id").groupBy("region").agg(F.min("home").alias("first"), F.max("home").alias("last"))
+             .where("first = last AND first != region").select("region"))
+    return regions.join(inner, "region", "left_anti")
+
+
 def _thin_out(percent: int):
     def run(region: pa.Table) -> pa.Table:
         sizes = region.column("size").to_numpy()
