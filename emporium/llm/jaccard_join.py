@@ -109,7 +109,8 @@ def _grouped_rows(docs: DataFrame, words: int = 5, percent: int = 75, region_shi
         level += 1
         load = regions.groupBy("region").agg(F.sum("size").alias("load"), F.count("*").alias("members"))
         large = load.where((F.col("load") > region_shingles) & (F.col("members") > 2))
-        small = regions.join(large.select("region"), "region", "left_anti").select("region", "set_id")
+        # Stored, so that Spark knows its size: while it is small enough to broadcast, the sets aren't shuffled to meet it.
+        small = work.write(regions.join(large.select("region"), "region", "left_anti").select("region", "set_id"), f"small{level}")
         for turn in range(JOIN_TURNS):
             sets_now = small.where(F.pmod(F.xxhash64("region"), F.lit(JOIN_TURNS)) == turn).join(shingles, "set_id")
             links.append(work.write(sets_now.select("region", "set_id", "shingles").groupBy("region")
