@@ -1,8 +1,8 @@
 """Keeps the order dimension and the warehouse fact current from daily deliveries.
 
-A delivery brings new or changed order headers and units sold, in any order and with repeats. Only
-orders that it names are computed again, and only the purchase months they lie in are written again, so
-a day's work depends on the day's orders, not on the length of the history.
+A delivery brings new or changed order headers and units sold, in any order and with repeats. Only the
+purchase months of the orders that it names are computed and written again. Of all other months no more
+is read than which orders lie in them.
 
 * An order's newest delivered header replaces the one before. It enters the fact once it has a delivery
   date, by the same rules as a full rebuild (``operators.lines.fact_order_items``).
@@ -21,14 +21,14 @@ from emporium.operators.lines import fact_order_items
 from emporium.sources.schemas import ORDER_HEADERS, ORDER_UNITS
 from emporium.sources.sinks import remove_made, shared_dir, write_parquet
 from emporium.sources.tables import units_once
-from emporium.sources.versions import VersionedTables
+from emporium.sources.versions import Version, VersionedTables
 
 ORDERS, FACT, UNITS, WAITING = "orders_dim", "facttable", "order_units", "waiting_units"
 
 
 def month_of(day: str) -> Column:
     """Month of a purchase, which an order keeps; it names the partition of all that belongs to the order."""
-    return F.date_format(day, "yyyy-MM")
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
 
 
 class DailyWarehouse:
@@ -51,35 +51,38 @@ class DailyWarehouse:
         if delivery in before.deliveries:
             return False
         scratch = shared_dir(spark, "delivery")
-
-        def kept(df: DataFrame, name: str) -> DataFrame:
-            write_parquet(df, f"{scratch}/{name}")
-            return spark.read.schema(df.schema).parquet(f"{scratch}/{name}")
-
-        arrived = kept(newest_headers(headers.where("order_id is not null")), "headers")
-        sold = units_once(units.where("order_id is not null").select(*ORDER_UNITS.names).unionByName(tables.read(WAITING, before)))
-        sold = kept(sold, "units")
-        named = arrived.select("order_id").unionAll(sold.select("order_id")).distinct()
-
-        # Two narrow columns tell in which months the named orders lie; all else is read from those months only.
-        known = tables.read(ORDERS, before).select("order_id", "order_purchase_timestamp").join(named, "order_id", "left_semi")
-        purchases = known.select("order_purchase_timestamp").unionAll(arrived.select("order_purchase_timestamp"))
-        months = {r[0] for r in purchases.select(month_of("order_purchase_timestamp")).distinct().collect()}
-        old_orders = tables.read(ORDERS, before, months)
-        orders = old_orders.join(arrived, "order_id", "left_anti").unionByName(arrived)
-        named_orders = kept(orders.join(named, "order_id", "left_semi"), "orders")
-
-        placed = sold.join(named_orders.select("order_id", "order_purchase_timestamp"), "order_id")
-        named_units = tables.read(UNITS, before, months).join(named_orders, "order_id", "left_semi").unionByName(placed.drop("order_purchase_timestamp"))
-        fact = tables.read(FACT, before, months).join(named_orders, "order_id", "left_anti") \
-            .unionByName(fact_order_items(named_units, named_orders, self.start, self.end))
-
-        folders = {key: paths for key, paths in before.folders.items() if key[0] == UNITS or (key[0] != WAITING and key[1] not in months)}
+        write_parquet(newest_headers(headers.where("order_id is not null")), f"{scratch}/headers")
+        arrived = spark.read.schema(ORDER_HEADERS).parquet(f"{scratch}/headers")
+        arrived_in = arrived.select("order_id", month_of("order_purchase_timestamp").alias("new_month"))
+        known_in = tables.read(ORDERS, before).select("order_id", month_of("order_purchase_timestamp").alias("old_month"))
+
+        # An order whose purchase date was corrected leaves its month and takes its earlier units along.
+        moved = known_in.join(arrived_in, "order_id").where("old_month != new_month")
+        left = {r[0] for r in moved.select("old_month").distinct().collect()}
+        sold = units.where("order_id is not null").select(*ORDER_UNITS.names).unionByName(tables.read(WAITING, before))
+        if left:
+            sold = sold.unionByName(tables.read(UNITS, before, left).join(moved, "order_id", "left_semi"))
+
+        # One pass puts every unit into the month of its order, or with those that wait.
+        placed = units_once(sold).join(arrived_in, "order_id", "left").join(known_in, "order_id", "left")
+        added = tables.write(UNITS, placed, F.coalesce("new_month", "old_month", F.lit(WAITING)))
+        waiting = added.pop((UNITS, WAITING), ())
+        renewed = left | {r[0] for r in arrived_in.select("new_month").distinct().collect()}
+        months = renewed | {month for _, month in added}
+
+        folders = {key: paths for key, paths in before.folders.items()
+                   if key[0] == UNITS or (key[0] == ORDERS and key[1] not in renewed) or (key[0] == FACT and key[1] not in months)}
+        folders |= {key: (*folders.get(key, ()), *paths) for key, paths in added.items()}
+        if waiting:
+            folders[WAITING, "all"] = waiting
+        orders = tables.read(ORDERS, before, renewed).join(arrived, "order_id", "left_anti").unionByName(arrived)
         folders |= tables.write(ORDERS, orders, month_of("order_purchase_timestamp"))
+
+        # Stored units hold few copies, so they can meet by order at once; all further steps of the fact find them in place.
+        now = Version(folders=folders)
+        sold_then = tables.read(UNITS, now, months).repartition("order_id")
+        fact = fact_order_items(sold_then, tables.read(ORDERS, now, months), self.start, self.end)
         folders |= tables.write(FACT, fact, month_of("order_date"))
-        folders |= tables.write(WAITING, sold.join(named_orders, "order_id", "left_anti"), F.lit("all"))
-        for key, paths in tables.write(UNITS, placed, month_of("order_purchase_timestamp")).items():
-            folders[key] = (*folders.get(key, ()), *paths)
         tables.publish(before, folders, delivery)
         remove_made(spark, scratch)
         return True

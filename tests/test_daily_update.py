@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from emporium.operators.lines import fact_order_items
-from emporium.plans.daily_update import FACT, ORDERS, WAITING, DailyWarehouse
+from emporium.plans.daily_update import FACT, ORDERS, UNITS, WAITING, DailyWarehouse
 from emporium.sources import versions
 from emporium.sources.schemas import ORDER_HEADERS, ORDER_UNITS
 
@@ -90,3 +90,32 @@ def test_superseded_folders_are_removed(spark, tmp_path):
     assert len([p for p in (tmp_path / ORDERS).iterdir() if p.is_dir()]) == 2  # the current version and the one before
     retired = {r.folder for r in warehouse.tables.retired_folders().collect()}
     assert retired and not retired & warehouse.tables.current().paths()
+
+
+def test_a_corrected_purchase_month_takes_the_units_along(spark, tmp_path):
+    warehouse = DailyWarehouse(spark, str(tmp_path))
+    warehouse.apply("one", *frames(spark, [header("a", 1), header("b", 1)], [unit("a", 1), unit("b", 1)]))
+    warehouse.apply("two", *frames(spark, [header("a", 2)], []))
+    warehouse.apply("three", *frames(spark, [], [unit("a", 2)]))
+    whole = frames(spark, [header("a", 2), header("b", 1)], [unit("a", 1), unit("a", 2), unit("b", 1)])
+    assert rows(warehouse.fact()) == rows(fact_order_items(whole[1], whole[0]))
+    assert warehouse.star()[ORDERS].count() == 2
+
+
+def test_each_table_is_shuffled_once_to_meet_the_others(spark, tmp_path, monkeypatch):
+    warehouse, shuffles, write = DailyWarehouse(spark, str(tmp_path)), {}, versions.VersionedTables.write
+    warehouse.apply("one", *frames(spark, [header("a", 1)], [unit("a", 1), unit("b", 1)]))
+
+    def counted(tables, table, rows, part):
+        shuffles[table] = rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        return write(tables, table, rows, part)
+
+    monkeypatch.setattr(versions.VersionedTables, "write", counted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        warehouse.apply("two", *frames(spark, [header("b", 1)], [unit("a", 2)]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Units are also shuffled by their own key first, which removes copies.
+    assert shuffles == {UNITS: 4, ORDERS: 2, FACT: 2}
