@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.text import is_sale
 from emporium.sources.sinks import read_if_written, stored
-from emporium.sources.tables import headers_once
+from emporium.sources.tables import headers_once, units_once
 
 #: Columns of the unit ledger.
 LEDGER = "order_id string, order_item_id int, batch_id bigint, order_month string"
@@ -33,26 +33,38 @@ ADDITIONS = "order_date date, orders bigint, units bigint, revenue decimal(18,2)
 
 
 def sales_orders(headers: DataFrame) -> DataFrame:
-    """(order_id, order_date, order_month) of every sales order, one row per order."""
+    """(order_id, order_date) of every sales order, one row per order."""
     return headers.where(is_sale(F.col("order_status"))).transform(headers_once).select(
-        "order_id",
-        F.to_date("order_purchase_timestamp").alias("order_date"),
-        F.date_format("order_purchase_timestamp", "yyyy-MM").alias("order_month"))
+        "order_id", F.to_date("order_purchase_timestamp").alias("order_date"))
 
 
 def sales_units(units: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct units of known sales orders with the order's purchase date and month."""
-    return units.select("order_id", "order_item_id", "price", "freight_value") \
-        .dropDuplicates(["order_id", "order_item_id"]).join(orders, "order_id")
-
-
-def day_additions(new_units: DataFrame, known_orders: DataFrame) -> DataFrame:
-    """What new units add to the orders, units and revenue of each day; known orders count no more."""
-    known = known_orders.select("order_id").distinct().withColumn("known", F.lit(True))
-    return new_units.join(known, "order_id", "left").groupBy("order_date").agg(
-        F.countDistinct(F.when(F.col("known").isNull(), F.col("order_id"))).cast("bigint").alias("orders"),
-        F.count(F.lit(1)).cast("bigint").alias("units"),
-        F.sum(F.col("price") + F.col("freight_value")).cast("decimal(18,2)").alias("revenue"),
+    """Distinct units of known sales orders with their value and the order's purchase date."""
+    return units_once(units).select("order_id", "order_item_id", (F.col("price") + F.col("freight_value")).alias("revenue")) \
+        .join(orders, "order_id")
+
+
+def with_counted(fresh: DataFrame, counted: DataFrame) -> DataFrame:
+    """Units of a batch and those counted before, one row per unit; ``counted`` tells which were.
+
+    All units of an order end up in one partition, so what follows per unit or order moves no rows.
+    """
+    both = fresh.withColumn("counted", F.lit(False)).unionByName(
+        counted.select("order_id", "order_item_id", F.lit(True).alias("counted")), allowMissingColumns=True)
+    return both.repartition("order_id").groupBy("order_id", "order_item_id").agg(
+        F.max("order_date").alias("order_date"), F.max("revenue").alias("revenue"), F.max("counted").alias("counted"))
+
+
+def day_additions(units: DataFrame) -> DataFrame:
+    """What the new ones of ``with_counted`` add to the orders, units and revenue of each day; orders counted before count no more."""
+    new = ~F.col("counted")
+    per_order = units.groupBy("order_id").agg(
+        F.max(F.when(new, F.col("order_date"))).alias("order_date"), F.count_if(new).alias("units"),
+        F.sum(F.when(new, F.col("revenue"))).alias("revenue"), F.max("counted").alias("known"))
+    return per_order.where("units > 0").groupBy("order_date").agg(
+        F.count_if(~F.col("known")).cast("bigint").alias("orders"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
     )
 
 
@@ -74,17 +86,21 @@ def process_batch(batch: DataFrame, batch_id: int, orders: DataFrame, ledger_pat
     ``orders`` is the sales-order lookup of ``sales_orders``.
     """
     spark = batch.sparkSession
+    month = F.date_format("order_date", "yyyy-MM").alias("order_month")
     fresh = sales_units(batch, orders).persist()
     try:
         ledger = read_if_written(spark.read.schema(LEDGER).parquet, ledger_path)
         if ledger is None:
             ledger = spark.createDataFrame([], LEDGER)
-        months = [row.order_month for row in fresh.select("order_month").distinct().collect()]
-        counted = counted_before(ledger, months, batch_id)
-        new_units = fresh.join(counted, ["order_id", "order_item_id"], "left_anti")
-        # The additions come first: they are computed from earlier batches, whatever this one has stored.
-        _append_once(day_additions(new_units, counted), batch_id, result_path, ADDITIONS, [])
-        _append_once(new_units.select("order_id", "order_item_id", "order_month"), batch_id, ledger_path, LEDGER, ["order_month"])
+        months = [row.order_month for row in fresh.select(month).distinct().collect()]
+        units = with_counted(fresh, counted_before(ledger, months, batch_id)).persist()
+        try:
+            # The additions come first: they are computed from earlier batches, whatever this one has stored.
+            _append_once(day_additions(units), batch_id, result_path, ADDITIONS, [])
+            new_units = units.where(~F.col("counted")).select("order_id", "order_item_id", month)
+            _append_once(new_units, batch_id, ledger_path, LEDGER, ["order_month"])
+        finally:
+            units.unpersist()
     finally:
         fresh.unpersist()
 
