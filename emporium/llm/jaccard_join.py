@@ -100,22 +100,21 @@ def _grouped_rows(docs: DataFrame, words: int = 5, percent: int = 75, region_shi
     work.drop("repeated", "heads", "pivots")
     regions = work.write(_outermost(regions), "outermost")
 
+    small, large = _by_size(regions, region_shingles)
+    # Each set is stored with the regions that one task can join, so that it goes straight to them.
+    places = small.groupBy("set_id").agg(F.collect_list("region").alias("regions"))
     wanted = _filter_of(regions.select("set_id"), filter_bits)
     shingles = texts.select("text").mapInArrow(_sets(words, wanted), "set_id long, shingles binary")
-    shingles = work.write(shingles.groupBy("set_id").agg(F.first("shingles").alias("shingles")), "shingles")
+    shingles = work.write(shingles.groupBy("set_id").agg(F.first("shingles").alias("shingles")).join(places, "set_id", "left"), "shingles")
+    placed = shingles.select(F.explode("regions").alias("region"), "set_id", "shingles")
+    shingles = shingles.drop("regions")
 
-    links, level = [], 0
+    links, level = [], 1
     while True:
-        level += 1
-        load = regions.groupBy("region").agg(F.sum("size").alias("load"), F.count("*").alias("members"))
-        large = load.where((F.col("load") > region_shingles) & (F.col("members") > 2))
-        # Stored, so that Spark knows its size: while it is small enough to broadcast, the sets aren't shuffled to meet it.
-        small = work.write(regions.join(large.select("region"), "region", "left_anti").select("region", "set_id"), f"small{level}")
         for turn in range(JOIN_TURNS):
-            sets_now = small.where(F.pmod(F.xxhash64("region"), F.lit(JOIN_TURNS)) == turn).join(shingles, "set_id")
-            links.append(work.write(sets_now.select("region", "set_id", "shingles").groupBy("region")
-                                    .applyInArrow(_join_region(percent), "a long, b long"), f"links{level}-{turn}"))
-        regions = work.write(regions.join(large.select("region"), "region"), f"large{level}")
+            sets_now = placed.where(F.pmod(F.xxhash64("region"), F.lit(JOIN_TURNS)) == turn)
+            links.append(work.write(sets_now.groupBy("region").applyInArrow(_join_region(percent), "a long, b long"), f"links{level}-{turn}"))
+        regions = work.write(large, f"large{level}")
         if regions.isEmpty():
             break
         if level <= RING_LEVELS:
@@ -123,6 +122,10 @@ def _grouped_rows(docs: DataFrame, words: int = 5, percent: int = 75, region_shi
             links.append(found)
         else:
             regions = _cut_into_blocks(regions, region_shingles, work, level)
+        level += 1
+        small, large = _by_size(regions, region_shingles)
+        # Stored, so that Spark knows its size: while it is small enough to broadcast, the sets aren't shuffled to meet it.
+        placed = work.write(small, f"small{level}").join(shingles, "set_id").select("region", "set_id", "shingles")
     work.drop("shingles")
 
     all_links = links[0]
@@ -159,6 +162,13 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     return kept.unionByName(docs.join(one_each, same_row(one_each), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
+def _by_size(regions: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The members of regions that one task can join, and those of regions that have to be cut."""
+    load = regions.groupBy("region").agg(F.sum("size").alias("load"), F.count("*").alias("members"))
+    large = load.where((F.col("load") > limit) & (F.col("members") > 2)).select("region")
+    return regions.join(large, "region", "left_anti").select("region", "set_id"), regions.join(large, "region")
+
+
 def _with_possible_links(regions: DataFrame, percent: int) -> DataFrame:
     """Leave out documents that can't be linked with any other of their region.
 

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from emporium.llm.jaccard_join import keep_one_of_each_group, near_duplicate_groups
+from emporium.llm.workspace import Workspace
 
 
 def expected(rows, words=5, percent=75):
@@ -67,3 +68,16 @@ def test_repeated_ids_lose_only_copies(spark):
     kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     found = sorted((r.doc_id or 0, r.text.removesuffix(" more")) for r in kept)
     assert found == sorted([(1, text), (2, other), (3, third), (3, "alone"), (4, ""), (0, text), (0, text)])
+
+
+def test_stored_sets_are_shuffled_to_their_regions_only(spark, monkeypatch):
+    plans, write = {}, Workspace.write
+
+    def noted(self, df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(self, df, name)
+
+    monkeypatch.setattr(Workspace, "write", noted)
+    docs = spark.createDataFrame([(1, "a b c d e f g h"), (2, "a b c d e f g h i")], "doc_id long, text string")
+    near_duplicate_groups(docs)
+    assert plans["links1-0"].count("Exchange") == 1
