@@ -64,12 +64,15 @@ def remove_repeats(docs: DataFrame, window: int = 200, carry: Sequence[str] = ()
     repeated = windows.groupBy("anchor", "digit").agg(F.sum("times").alias("total")).where("total > 1")
     single = (windows.where("times = 1").join(repeated, ["anchor", "digit"])
               .select("anchor", "body", F.col("at").alias("from"), (F.col("at") + window).alias("upto")))
+    # Stored, so that the shuffles of all windows are gone before the runs are shuffled.
+    single = work.write(single, "single")
+    work.drop("windows")
 
     covered = (runs.select("text_id", "start", "stop", "anchor", "body").join(whole.unionAll(single), ["anchor", "body"])
                .select("text_id", (F.col("start") + F.col("from")).alias("a"),
                        F.coalesce(F.col("start") + F.col("upto"), "stop").alias("b")).distinct())
     cuts = work.write(covered.groupBy("text_id").agg(F.collect_list(F.struct("a", "b")).alias("cuts")), "cuts")
-    work.drop("runs", "whole", "windows")
+    work.drop("runs", "whole", "single")
     others = texts.schema["others"].dataType.simpleString()
     schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}, others {others}"
     cleaned = texts.join(cuts, "text_id", "left").select("doc_id", "text", "cuts", "others").mapInArrow(_cut(as_text), schema)

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from emporium.llm.repeated_spans import remove_repeats
+from emporium.llm.workspace import Workspace
 
 
 def expected(texts, window):
@@ -46,3 +47,15 @@ def test_odd_rows(spark):
     assert remove_repeats(spark.createDataFrame([], schema)).count() == 0
     twice = spark.createDataFrame([(None, "z" * 250), (1, "k" * 199 + "m"), (1, "k" * 199 + "m")], schema)
     assert sorted(r.n_removed for r in remove_repeats(twice).collect()) == [200, 200, 250]
+
+
+def test_windows_are_not_shuffled_together_with_runs(spark, monkeypatch):
+    plans, write = {}, Workspace.write
+
+    def noted(self, df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(self, df, name)
+
+    monkeypatch.setattr(Workspace, "write", noted)
+    remove_repeats(spark.createDataFrame([(1, "k" * 90), (2, "k" * 80 + "m")], "doc_id long, text string"), window=40)
+    assert "anchor" in plans["cuts"] and "digit" not in plans["cuts"]
