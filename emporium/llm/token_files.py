@@ -30,6 +30,8 @@ LONGEST = 18
 MARK = 128
 BLOCK_TOKENS = 1 << 17
 END = 0
+#: Portions of texts that are encoded at once, so that a word they share is looked up once.
+ENCODED_TOGETHER = 4
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
@@ -191,13 +193,15 @@ def _tokenize(shared):
 
 
 def token_batches(batches: Iterable[pa.RecordBatch], encoder: TokenEncoder, rows: int = 500) -> Iterator[tuple]:
-    """Ids with the end id after each text, where each text begins, and the texts' ``doc_id``."""
+    """Ids with the end id after each text, where each text begins, and the texts' ``doc_id``, for ``rows`` texts at a time."""
     for batch in batches:
-        for first in range(0, batch.num_rows, rows):
-            part = batch.slice(first, rows)
-            ids, starts = encoder.encode(part.column("text").to_pylist())
-            ended = np.insert(ids, starts[1:], END)
-            yield ended, starts + np.arange(len(starts)), part.column("doc_id")
+        for first in range(0, batch.num_rows, ENCODED_TOGETHER * rows):
+            some = batch.slice(first, ENCODED_TOGETHER * rows)
+            ids, starts = encoder.encode(some.column("text"))
+            for row in range(0, some.num_rows, rows):
+                own = starts[row:row + rows + 1]
+                ended = np.insert(ids[own[0]:own[-1]], own[1:] - own[0], END)
+                yield ended, own - own[0] + np.arange(len(own)), some.column("doc_id").slice(row, rows)
 
 
 def _blocks(shared):

@@ -2,25 +2,43 @@
 
 Text is encoded word by word: the tokenizer never joins what stands before a space to what
 follows, so each distinct word needs encoding only once and whole texts are put together from
-remembered ids.
+the ids of their words. Arrow finds the distinct words of many texts at once; only these are
+looked up among the word parts met before.
 """
 
 from __future__ import annotations
 
-import re
+import os
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import chain, count, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: A space inside a run of white space, which is encoded as one piece.
-_INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-#: Spaces at which a text can be cut: white space runs are cut only where they begin and before their last space.
-_CUTS = re.compile(r"(?<=\S) | (?=\S)")
-#: Leading letters of a word with its space, if a non-letter or nothing follows them, and the rest.
-_PARTS = re.compile("((?: [A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\0-@\\[-`{-\x7f]))?)([^\0]*)\0")
+from emporium.llm.byte_text import utf8_slices
+
+#: Bytes of text whose distinct words are found together; a single longer text is still taken whole.
+TEXT_BYTES = 6_000_000
+SPACE = 32
+#: First and last bytes of white space characters; other characters can share them.
+_WHITE = [char.encode() for char in map(chr, range(0x3001)) if char.isspace()]
+MAY_BEGIN_WHITE, MAY_END_WHITE = np.zeros((2, 256), dtype=bool)
+MAY_BEGIN_WHITE[[char[0] for char in _WHITE]] = True
+MAY_END_WHITE[[char[-1] for char in _WHITE]] = True
+#: A-Z and a-z, and the bytes that make a letter (À to ÿ) after the byte ``ACCENT``.
+IS_LETTER, IS_ACCENTED = np.zeros((2, 256), dtype=bool)
+IS_LETTER[65:91] = IS_LETTER[97:123] = True
+IS_ACCENTED[0x80:0xC0] = True
+IS_ACCENTED[[0x97, 0xB7]] = False  # × and ÷
+ACCENT = 0xC3
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray:
+    """The strings between neighbouring offsets into UTF-8 bytes, without copying them."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
 def _numbers(table: defaultdict[str, int], keys: Sequence[str]) -> tuple[np.ndarray, list[str]]:
@@ -57,11 +75,11 @@ class _Ids:
 class TokenEncoder:
     """Ids of texts by the tokenizer in ``path``, the same as its own ``encode`` gives without added tokens.
 
-    ``capacity`` bounds the remembered word parts, and half of it the remembered words. Beyond it
+    ``capacity`` bounds the remembered word parts, and eight times as many their ids. Beyond it
     they are forgotten and encoded anew, which costs time but changes no result.
     """
 
-    def __init__(self, path: str, capacity: int = 400_000) -> None:
+    def __init__(self, path: str, capacity: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -75,57 +93,63 @@ class TokenEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._forget_words()
         self.parts, self.part_ids = defaultdict(count(1).__next__, {"": 0}), _Ids()
         self.part_ids.extend(np.zeros(0, np.uint32), np.zeros(1, np.int64))
 
-    def _forget_words(self) -> None:
-        self.words, self.word_ids = defaultdict(count().__next__), _Ids()
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array | Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and where each text begins (one more at the end)."""
-        if len(self.parts) > self.capacity:
+        column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        ids, starts = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        for _, _, data, bounds in utf8_slices(column, TEXT_BYTES):
+            found, reached = self._encode(data, bounds)
+            ids.append(found)
+            starts.append(starts[-1][-1] + reached[1:])
+        return np.concatenate(ids), np.concatenate(starts)
+
+    def _encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
+        if len(self.parts) > self.capacity or self.part_ids.ends[self.part_ids.count] > 8 * self.capacity:
             self._forget()
-        elif len(self.words) > self.capacity // 2:
-            self._forget_words()
-        firsts, words = [], []
-        before = np.zeros(len(texts) + 1, dtype=np.int64)
-        for k, text in enumerate(texts):
-            pieces = self._pieces(text or "")
-            firsts.append(pieces[0])
-            del pieces[0]
-            words += pieces
-            before[k + 1] = len(words)
-        numbers, fresh = _numbers(self.words, words)
-        self._learn(fresh)
-        # The first words have no space before them; they are looked up at the end of the table, then forgotten.
-        known = self.word_ids.count
-        self.word_ids.extend(*self._flat(firsts))
-        ids, sizes = self.word_ids.take(np.insert(numbers, before[:-1], np.arange(known, self.word_ids.count)))
-        self.word_ids.count = known
-        return ids, np.concatenate([[0], np.cumsum(sizes)])[before + np.arange(len(before))]
-
-    def _pieces(self, text: str) -> list[str]:
-        """The text's first word, then all words that follow a space."""
-        if "\0" in text or any(name in text for name in self.special):
-            return [text]
-        return _CUTS.split(text) if _INNER_SPACE.search(text) else text.split(" ")
-
-    def _learn(self, fresh: list[str]) -> None:
-        """Encode new words: leading letters and the rest apart, as many words share either."""
-        if not fresh:
-            return
-        stems, tails = zip(*_PARTS.findall(f" {'\0 '.join(fresh)}\0"))
-        stem_numbers, new = _numbers(self.parts, stems)
+        whole = self._with_names(_strings(data, bounds))
+        offsets = _word_offsets(data, bounds, whole)
+        words = _strings(data, offsets).dictionary_encode()
+        ids, sizes = self._word_ids(words.dictionary, whole.any())
+        ends = np.concatenate([[0], np.cumsum(4 * sizes)])
+        coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+        _, reached, joined = coded.take(words.indices).buffers()
+        reached = np.frombuffer(reached, np.int64)[np.searchsorted(offsets, bounds)] // 4
+        return np.frombuffer(joined, np.uint32)[:reached[-1]], reached
+
+    def _with_names(self, strings: pa.Array) -> np.ndarray:
+        """Which strings hold a name that the tokenizer looks for before anything else."""
+        found = np.zeros(len(strings), dtype=bool)
+        for name in self.special:
+            found |= pc.match_substring(strings, name).to_numpy(zero_copy_only=False)
+        return found
+
+    def _word_ids(self, words: pa.Array, named: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words: leading letters and the rest apart, as many words share either."""
+        _, offsets, data = words.buffers()
+        offsets, data = np.frombuffer(offsets, np.int64)[:len(words) + 1], np.frombuffer(data, np.uint8)
+        stems = _stem_ends(data, offsets)
+        if named:
+            stems = np.where(self._with_names(words), offsets[:-1], stems)
+        parts = _strings(data, np.append(np.column_stack([offsets[:-1], stems]).ravel(), offsets[-1])).dictionary_encode()
+        places, parts = parts.indices.to_numpy().reshape(-1, 2), parts.dictionary
+        is_stem = np.zeros(len(parts), dtype=bool)
+        is_stem[places[:, 0]] = True
+        numbers = np.zeros(len(parts), dtype=np.int64)
+        numbers[is_stem], new = _numbers(self.parts, parts.filter(pa.array(is_stem)).to_numpy(zero_copy_only=False))
         for first in range(0, len(new), 50_000):
             # Only a word's first token begins with a space, so many words are encoded as one text.
             some = new[first:first + 50_000]
             ids, _ = self._flat(["".join(some[a:a + 100]) for a in range(0, len(some), 100)])
             self.part_ids.extend(ids, np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids)))
-        tail_numbers, new = _numbers(self.parts, tails)
+        numbers[~is_stem], new = _numbers(self.parts, parts.filter(pa.array(~is_stem)).to_numpy(zero_copy_only=False))
         self.part_ids.extend(*self._flat(new))
-        ids, sizes = self.part_ids.take(np.column_stack([stem_numbers, tail_numbers]).ravel())
-        self.word_ids.extend(ids, sizes.reshape(-1, 2).sum(axis=1))
+        ids, sizes = self.part_ids.take(numbers[places.ravel()])
+        return ids, sizes.reshape(-1, 2).sum(axis=1)
 
     def _flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and how many each text has."""
@@ -137,6 +161,35 @@ class TokenEncoder:
         return np.concatenate(ids), np.array(sizes, dtype=np.int64)
 
 
+def _word_offsets(data: np.ndarray, bounds: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Where words begin, each with the space before it, and the end of the last; ``whole`` texts are one word.
+
+    White space runs are cut only where they begin and before their last space. Where bytes leave
+    open whether a character is white space, the text is not cut, which is always right.
+    """
+    begins = np.zeros(len(data) + 1, dtype=bool)
+    begins[bounds] = True
+    spaces = np.flatnonzero(data == SPACE)
+    after = np.minimum(spaces + 1, len(data) - 1)
+    begins[spaces[~MAY_END_WHITE[data[spaces - 1]] | ~(MAY_BEGIN_WHITE[data[after]] | begins[spaces + 1])]] = True
+    for row in np.flatnonzero(whole):
+        begins[bounds[row] + 1:bounds[row + 1]] = False
+    return np.flatnonzero(begins)
+
+
+def _stem_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """End of each word's space and leading letters, if an ASCII character or nothing follows them; else its start."""
+    letters = IS_LETTER[data]
+    accents = np.flatnonzero(data[:-1] == ACCENT)
+    accents = accents[IS_ACCENTED[data[accents + 1]]]
+    letters[accents] = letters[accents + 1] = True
+    stops = np.append(np.flatnonzero(~letters), len(data))
+    starts, ends = offsets[:-1], offsets[1:]
+    stems = np.minimum(stops[np.searchsorted(stops, starts + 1)], ends)
+    plain = (stems == ends) | (data[np.minimum(stems, len(data) - 1)] < 128)
+    return np.where((data[starts] == SPACE) & (stems > starts + 1) & plain, stems, starts)
+
+
 class SharedEncoder:
     """A tokenizer file to broadcast; each Python worker builds its encoder when it first needs it.
 
@@ -149,4 +202,5 @@ class SharedEncoder:
 
     @cached_property
     def encoder(self) -> TokenEncoder:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads would take those of other tasks
         return TokenEncoder(self.path)
