@@ -76,7 +76,9 @@ def _grouped_rows(docs: DataFrame, words: int = 5, percent: int = 75, region_shi
     profile = work.write(texts.mapInArrow(
         _profiler(words, counters), "doc_id long, text_id long, n_shingles long, set_id long, part binary"), "profile")
     counts = add_up(profile.where("part is not null").select("part"), counters, np.uint32)
-    sets = profile.where("part is null").drop("part")
+    # The sketches of all tasks take far more room than the rows, which are needed to the end.
+    sets = work.write(profile.where("part is null").drop("part"), "sets")
+    work.drop("profile")
 
     frequency = docs.sparkSession.sparkContext.broadcast(counts)
     expected = (sets.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent) // 100
