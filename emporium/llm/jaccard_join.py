@@ -111,7 +111,7 @@ def _grouped_rows(docs: DataFrame, words: int = 5, percent: int = 75, region_shi
     placed = shingles.select(F.explode("regions").alias("region"), "set_id", "shingles")
     shingles = shingles.drop("regions")
 
-    links, level = [], 1
+    links, level, stored = [], 1, "shingles"
     while True:
         for turn in range(JOIN_TURNS):
             sets_now = placed.where(F.pmod(F.xxhash64("region"), F.lit(JOIN_TURNS)) == turn)
@@ -119,6 +119,11 @@ def _grouped_rows(docs: DataFrame, words: int = 5, percent: int = 75, region_shi
         regions = work.write(large, f"large{level}")
         if regions.isEmpty():
             break
+        # Only sets of large regions are needed from here on, so the others aren't shuffled to meet them.
+        wanted = _filter_of(regions.select("set_id"), filter_bits)
+        shingles = work.write(shingles.mapInArrow(_in_filter(wanted), "set_id long, shingles binary"), f"shingles{level}")
+        work.drop(stored)
+        stored = f"shingles{level}"
         if level <= RING_LEVELS:
             found, regions = _cut_into_rings(regions, shingles, percent, work, level)
             links.append(found)
@@ -128,7 +133,7 @@ def _grouped_rows(docs: DataFrame, words: int = 5, percent: int = 75, region_shi
         small, large = _by_size(regions, region_shingles)
         # Stored, so that Spark knows its size: while it is small enough to broadcast, the sets aren't shuffled to meet it.
         placed = work.write(small, f"small{level}").join(shingles, "set_id").select("region", "set_id", "shingles")
-    work.drop("shingles")
+    work.drop(stored)
 
     all_links = links[0]
     for more in links[1:]:

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from emporium.llm import jaccard_join
 from emporium.llm.jaccard_join import keep_one_of_each_group, near_duplicate_groups
 from emporium.llm.workspace import Workspace
 
@@ -81,3 +82,18 @@ def test_stored_sets_are_shuffled_to_their_regions_only(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a b c d e f g h"), (2, "a b c d e f g h i")], "doc_id long, text string")
     near_duplicate_groups(docs)
     assert plans["links1-0"].count("Exchange") == 1
+
+
+def test_tables_shrink_to_what_is_needed(spark, monkeypatch):
+    """The sketches go once they are added up, and only sets of large regions are kept to cut these."""
+    dropped, kept = [], []
+    drop, cut = Workspace.drop, jaccard_join._cut_into_rings
+    monkeypatch.setattr(Workspace, "drop", lambda self, *names: dropped.extend(names) or drop(self, *names))
+    monkeypatch.setattr(jaccard_join, "_cut_into_rings",
+                        lambda regions, shingles, *more: kept.append(shingles.count()) or cut(regions, shingles, *more))
+    large, small = (" ".join(f"{name}{k}" for k in range(60)) for name in "ab")
+    rows = [(k, f"{large} {k}") for k in range(6)] + [(k, f"{small} {k}") for k in (6, 7)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), region_shingles=200)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict.fromkeys(range(6), 0) | {6: 6, 7: 6}
+    assert "profile" in dropped
+    assert kept[0] == 6
